@@ -41,9 +41,13 @@ def flight_date(year: str | Column = "Year", month: str | Column = "Month",
 
 
 def hhmm_minutes(c: str | Column) -> Column:
-    """Minutes after midnight of an hhmm clock value (2400 gives 1440)."""
+    """Minutes after midnight of an hhmm clock value (2400 gives 1440).
+
+    Hours are hhmm divided by 100 truncated toward zero, minutes its remainder, as in SQL.
+    """
     col = _col(c)
-    return (F.floor(col / 100) * 60 + F.pmod(col, F.lit(100))).cast("int")
+    rest = col % 100
+    return ((col - rest) / 100 * 60 + rest).cast("int")
 
 
 def scheduled_departure(date: Column, hhmm: str | Column = "CRSDepTime") -> Column:
@@ -68,3 +72,17 @@ def truncate_label(c: str | Column, width: int = 28) -> Column:
     return F.when(
         F.length(col) > width, F.concat(F.substring(col, 1, width - 3), F.lit("..."))
     ).otherwise(col)
+
+
+# The same rules in DuckDB's SQL dialect, for the reference SQL the queries are tested against.
+# Each is a template over one column name (``{c}``) or the three date parts.
+MEASURE_SQL = "(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
+DATE_SQL = ("(try_strptime(printf('%04d-%02d-%02d', Year, Month, DayofMonth), '%Y-%m-%d')"
+            "::DATE)")
+BLANK_SQL = r"regexp_full_match(coalesce({c}, ''), '[\x00-\x20]*')"
+TRUNCATE_SQL = "(CASE WHEN length({c}) > 28 THEN substr({c}, 1, 25) || '...' ELSE {c} END)"
+MINUTES_SQL = "(({c} // 100) * 60 + {c} % 100)"
+
+
+def measure_sql(c: str) -> str:
+    return MEASURE_SQL.format(c=c)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import flight_date, hhmm_minutes, measure
+from contrail.functions.text import DATE_SQL, MINUTES_SQL, measure_sql
 
 ON_TIME_MINUTES = 15
 
@@ -75,7 +76,7 @@ def delay_cause_minutes_by_carrier(flights: DataFrame) -> DataFrame:
 def departure_hour_delay_profile(flights: DataFrame) -> DataFrame:
     """Per scheduled departure hour: flights, cancellations, mean delay, share delayed 15+."""
     dep = measure("DepDelay")
-    return (flights.withColumn("hour", F.floor(F.col("CRSDepTime") / 100).cast("int"))
+    return (flights.withColumn("hour", F.expr("CRSDepTime div 100").cast("int"))
             .groupBy("hour").agg(
                 F.count(F.lit(1)).alias("flights"),
                 F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
@@ -226,3 +227,151 @@ def carrier_year_over_year_growth(flights: DataFrame, base_year: int = 2014,
                   F.count_if(F.col("Year") == next_year).alias(nxt)))
     return counts.withColumn(
         "growth", _ratio(F.col(nxt) - F.col(base), F.col(base)))
+
+
+# --- reference SQL (DuckDB) over the view ``flight_legs``, used to test the functions above ---
+
+_ARR = measure_sql("ArrDelay")
+_DEP = measure_sql("DepDelay")
+_OPERATED = "Cancelled = 0 AND Diverted = 0"
+
+FLIGHTS_PER_CARRIER_MONTH_SQL = """
+SELECT UniqueCarrier, Year, Month, count(*)::BIGINT AS flights,
+       count_if(Cancelled = 1)::BIGINT AS cancelled
+FROM flight_legs GROUP BY UniqueCarrier, Year, Month
+"""
+
+CARRIER_ON_TIME_RATE_SQL = f"""
+WITH t AS (SELECT UniqueCarrier, ({_OPERATED}) AND {_ARR} IS NOT NULL AS counted, {_ARR} AS arr
+           FROM flight_legs)
+SELECT UniqueCarrier, count(*)::BIGINT AS flights, count_if(counted)::BIGINT AS operated,
+       count_if(counted AND arr < 15)::BIGINT AS on_time,
+       (CASE WHEN count_if(counted) > 0
+             THEN count_if(counted AND arr < 15) / count_if(counted) END)::DOUBLE AS on_time_rate,
+       avg(CASE WHEN counted THEN arr END)::DOUBLE AS mean_arr_delay
+FROM t GROUP BY UniqueCarrier
+"""
+
+CANCELLATIONS_BY_CARRIER_AND_CAUSE_SQL = """
+WITH c AS (SELECT UniqueCarrier, count(*) AS n FROM flight_legs GROUP BY UniqueCarrier)
+SELECT f.UniqueCarrier, f.CancellationCode, count(*)::BIGINT AS cancelled,
+       (count(*) / any_value(c.n))::DOUBLE AS share
+FROM flight_legs f JOIN c ON f.UniqueCarrier IS NOT DISTINCT FROM c.UniqueCarrier
+WHERE f.Cancelled = 1
+GROUP BY f.UniqueCarrier, f.CancellationCode
+"""
+
+DELAY_CAUSE_MINUTES_BY_CARRIER_SQL = f"""
+SELECT UniqueCarrier, count({measure_sql("CarrierDelay")})::BIGINT AS delayed,
+       coalesce(sum({measure_sql("CarrierDelay")}), 0)::BIGINT AS carrier_min,
+       coalesce(sum({measure_sql("WeatherDelay")}), 0)::BIGINT AS weather_min,
+       coalesce(sum({measure_sql("NASDelay")}), 0)::BIGINT AS nas_min,
+       coalesce(sum({measure_sql("SecurityDelay")}), 0)::BIGINT AS security_min,
+       coalesce(sum({measure_sql("LateAircraftDelay")}), 0)::BIGINT AS late_aircraft_min
+FROM flight_legs GROUP BY UniqueCarrier
+"""
+
+DEPARTURE_HOUR_DELAY_PROFILE_SQL = f"""
+WITH t AS (SELECT (CRSDepTime // 100)::INTEGER AS hour, Cancelled, {_DEP} AS dep FROM flight_legs)
+SELECT hour, count(*)::BIGINT AS flights, count_if(Cancelled = 1)::BIGINT AS cancelled,
+       avg(dep)::DOUBLE AS mean_dep_delay,
+       (CASE WHEN count(dep) > 0 THEN count_if(dep >= 15) / count(dep) END)::DOUBLE AS delayed_share
+FROM t GROUP BY hour
+"""
+
+DELAY_BY_DAY_OF_WEEK_SQL = f"""
+WITH t AS (SELECT UniqueCarrier, DayOfWeek, {_ARR} AS arr FROM flight_legs WHERE {_OPERATED})
+SELECT UniqueCarrier, DayOfWeek, count(*)::BIGINT AS flights, avg(arr)::DOUBLE AS mean_arr_delay,
+       (count_if(arr >= 15) / count(*))::DOUBLE AS p_late
+FROM t WHERE arr IS NOT NULL GROUP BY UniqueCarrier, DayOfWeek
+"""
+
+AIRPORT_DAILY_DEPARTURES_SQL = f"""
+WITH t AS (SELECT Origin, {DATE_SQL} AS flight_date, Cancelled FROM flight_legs)
+SELECT Origin, flight_date, count(*)::BIGINT AS departures,
+       count_if(Cancelled = 1)::BIGINT AS cancelled
+FROM t WHERE flight_date IS NOT NULL GROUP BY Origin, flight_date
+"""
+
+TAIL_DAILY_UTILISATION_SQL = f"""
+WITH t AS (SELECT TailNum, {DATE_SQL} AS flight_date, Cancelled, {measure_sql("AirTime")} AS air,
+                  UniqueCarrier
+           FROM flight_legs WHERE TailNum IS NOT NULL)
+SELECT TailNum, flight_date, count_if(Cancelled = 0)::BIGINT AS legs,
+       coalesce(sum(CASE WHEN Cancelled = 0 THEN air END), 0)::BIGINT AS air_minutes,
+       count(DISTINCT UniqueCarrier)::BIGINT AS carriers
+FROM t WHERE flight_date IS NOT NULL GROUP BY TailNum, flight_date
+"""
+
+AIRCRAFT_TURNAROUND_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM flight_legs WHERE Cancelled = 0 AND TailNum IS NOT NULL),
+t AS (SELECT *, {DATE_SQL} AS flight_date FROM d),
+s AS (SELECT TailNum, flight_date, Origin, CRSDepTime,
+             row_number() OVER w AS leg_no, lag(Dest) OVER w AS prev_dest,
+             lag(CRSArrTime) OVER w AS prev_arr
+      FROM t WHERE flight_date IS NOT NULL
+      WINDOW w AS (PARTITION BY TailNum, flight_date
+                   ORDER BY CRSDepTime, Origin, Dest, FlightNum, Year, Month, DayofMonth,
+                            DayOfWeek, DepTime, ArrTime, CRSArrTime, UniqueCarrier, TailNum,
+                            ActualElapsedTime, CRSElapsedTime, AirTime, ArrDelay, DepDelay,
+                            Distance, TaxiIn, TaxiOut, Cancelled, CancellationCode, Diverted,
+                            CarrierDelay, WeatherDelay, NASDelay, SecurityDelay,
+                            LateAircraftDelay))
+SELECT TailNum, flight_date, leg_no::INTEGER AS leg_no, prev_dest, Origin,
+       ({MINUTES_SQL.format(c="CRSDepTime")} - {MINUTES_SQL.format(c="prev_arr")})::INTEGER
+           AS gap_minutes,
+       prev_dest = Origin AS same_airport
+FROM s WHERE leg_no >= 2
+"""
+
+_OPERATED_ARRIVALS_SQL = f"""
+SELECT Year, Month, UniqueCarrier, {DATE_SQL} AS flight_date, {_ARR} AS arr FROM flight_legs
+WHERE {_OPERATED} AND UniqueCarrier IS NOT NULL AND {_ARR} IS NOT NULL
+"""
+
+CARRIER_MONTHLY_DELAY_RANK_SQL = f"""
+WITH t AS ({_OPERATED_ARRIVALS_SQL}),
+g AS (SELECT Year, Month, UniqueCarrier, count(*) AS flights, avg(arr) AS mean_arr_delay
+      FROM t GROUP BY Year, Month, UniqueCarrier)
+SELECT Year, Month, UniqueCarrier, flights::BIGINT AS flights, mean_arr_delay::DOUBLE AS mean_arr_delay,
+       (rank() OVER (PARTITION BY Year, Month ORDER BY mean_arr_delay DESC))::INTEGER AS rank
+FROM g
+"""
+
+CARRIER_ON_TIME_ROLLING_7DAY_SQL = f"""
+WITH t AS ({_OPERATED_ARRIVALS_SQL}),
+d AS (SELECT UniqueCarrier, flight_date, count(*) AS n, count_if(arr < 15) AS ot
+      FROM t WHERE flight_date IS NOT NULL GROUP BY UniqueCarrier, flight_date)
+SELECT UniqueCarrier, flight_date, (sum(n) OVER w)::BIGINT AS flights_7d,
+       (sum(ot) OVER w)::BIGINT AS on_time_7d, (sum(ot) OVER w / sum(n) OVER w)::DOUBLE AS rate_7d
+FROM d
+WINDOW w AS (PARTITION BY UniqueCarrier ORDER BY flight_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+CARRIER_DELAY_ANOMALY_DAYS_SQL = f"""
+WITH t AS ({_OPERATED_ARRIVALS_SQL}),
+d AS (SELECT UniqueCarrier, flight_date, count(*) AS n, avg(arr) AS mean_delay
+      FROM t WHERE flight_date IS NOT NULL GROUP BY UniqueCarrier, flight_date),
+s AS (SELECT *, avg(mean_delay) OVER (PARTITION BY UniqueCarrier) AS mu,
+             stddev_pop(mean_delay) OVER (PARTITION BY UniqueCarrier) AS sigma FROM d)
+SELECT UniqueCarrier, flight_date, n::BIGINT AS flights, mean_delay::DOUBLE AS mean_delay,
+       ((mean_delay - mu) / sigma)::DOUBLE AS z
+FROM s WHERE n >= 5 AND sigma > 0 AND (mean_delay - mu) / sigma >= 3
+"""
+
+FLIGHTS_ROLLUP_BY_YEAR_MONTH_CARRIER_SQL = """
+SELECT (3 - grouping(Year) - grouping(Month) - grouping(UniqueCarrier))::INTEGER AS level,
+       Year, Month, UniqueCarrier, count(*)::BIGINT AS flights
+FROM flight_legs GROUP BY ROLLUP (Year, Month, UniqueCarrier)
+"""
+
+CARRIER_YEAR_OVER_YEAR_GROWTH_SQL = """
+SELECT UniqueCarrier, count_if(Year = 2014)::BIGINT AS flights_2014,
+       count_if(Year = 2015)::BIGINT AS flights_2015,
+       (CASE WHEN count_if(Year = 2014) > 0
+             THEN (count_if(Year = 2015) - count_if(Year = 2014)) / count_if(Year = 2014)
+        END)::DOUBLE AS growth
+FROM flight_legs WHERE UniqueCarrier IS NOT NULL AND Year IN (2014, 2015)
+GROUP BY UniqueCarrier
+"""

@@ -154,3 +154,33 @@ def min_hops(flights: DataFrame, source: DataFrame | None = None,
                                     added=F.count(F.lit(1)))
         visited = steps.materialize(visited.unionByName(frontier))
     return visited.select(F.col("id").alias("airport"), F.col("hops").cast("int"))
+
+
+# --- reference SQL (DuckDB) over the view ``flight_legs``: brute-force reachability ---
+
+_EDGES_SQL = """
+SELECT DISTINCT Origin AS a, Dest AS b FROM flight_legs
+WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND Origin <> Dest
+"""
+
+_NODES_SQL = """
+SELECT Origin AS id FROM flight_legs WHERE Origin IS NOT NULL
+UNION SELECT Dest FROM flight_legs WHERE Dest IS NOT NULL
+"""
+
+ROUTE_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT a, b FROM ({_EDGES_SQL}) UNION SELECT b, a FROM ({_EDGES_SQL})),
+n AS ({_NODES_SQL}),
+reach(src, id) AS (SELECT id, id FROM n UNION SELECT r.src, e.b FROM reach r JOIN e ON e.a = r.id)
+SELECT src AS airport, min(id) AS component, count(*)::BIGINT AS size FROM reach GROUP BY src
+"""
+
+MIN_HOPS_FROM_BUSIEST_HUB_SQL = f"""
+WITH RECURSIVE e AS ({_EDGES_SQL}),
+hub AS (SELECT Origin AS id FROM flight_legs WHERE Origin IS NOT NULL
+        GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1),
+bfs(id, hops) AS (SELECT id, 0 FROM hub
+                  UNION SELECT e.b, min(bfs.hops) + 1 FROM bfs JOIN e ON e.a = bfs.id
+                        WHERE bfs.hops < 64 GROUP BY e.b)
+SELECT id AS airport, min(hops)::INTEGER AS hops FROM bfs GROUP BY id
+"""

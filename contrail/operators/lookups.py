@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import is_blank, truncate_label
+from contrail.functions.text import BLANK_SQL, TRUNCATE_SQL
 from contrail.operators.enrich import small_side
 
 
@@ -62,3 +63,39 @@ def truncate_labels(lookup: DataFrame, label: str = "Description", width: int =
                     out: str = "short_name") -> DataFrame:
     """Every lookup row with the label shortened to ``width`` code points for display."""
     return lookup.withColumn(out, truncate_label(label, width))
+
+
+# --- reference SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
+
+DUPLICATE_CARRIER_CODES_SQL = """
+SELECT Code, count(*)::BIGINT AS copies, count(DISTINCT Description)::BIGINT AS distinct_names
+FROM carrier_codes WHERE Code IS NOT NULL GROUP BY Code HAVING count(*) >= 2
+"""
+
+UNMATCHED_CARRIER_CODES_SQL = """
+SELECT UniqueCarrier, count(*)::BIGINT AS flights FROM flight_legs f
+WHERE NOT EXISTS (SELECT 1 FROM carrier_codes c WHERE c.Code = f.UniqueCarrier)
+GROUP BY UniqueCarrier
+"""
+
+JOIN_FANOUT_BY_CODE_SQL = """
+WITH d AS (SELECT Code, count(*) AS copies FROM carrier_codes WHERE Code IS NOT NULL
+           GROUP BY Code HAVING count(*) >= 2),
+f AS (SELECT UniqueCarrier, count(*) AS flights FROM flight_legs GROUP BY UniqueCarrier)
+SELECT d.Code, f.flights::BIGINT AS flights, d.copies::BIGINT AS copies,
+       (f.flights * (d.copies - 1))::BIGINT AS extra_rows
+FROM d JOIN f ON f.UniqueCarrier = d.Code
+"""
+
+UNUSED_CARRIER_CODES_SQL = """
+SELECT Code, Description FROM carrier_codes c
+WHERE NOT EXISTS (SELECT 1 FROM flight_legs f WHERE f.UniqueCarrier = c.Code)
+"""
+
+FLAG_BLANK_CARRIER_NAMES_SQL = f"""
+SELECT Code, Description, {BLANK_SQL.format(c="Description")} AS blank FROM carrier_codes
+"""
+
+TRUNCATE_CARRIER_NAMES_SQL = f"""
+SELECT Code, Description, {TRUNCATE_SQL.format(c="Description")} AS short_name FROM carrier_codes
+"""

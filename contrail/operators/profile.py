@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import flight_date, is_integer_text
+from contrail.functions.text import DATE_SQL
 from contrail.operators.enrich import small_side
 from contrail.tables import MEASURE_COLUMNS
 
@@ -83,3 +84,42 @@ def rule_failure_counts(checked: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row: all columns equal, null equal to null, text exact."""
     return df.dropDuplicates()
+
+
+# --- reference SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
+
+_INT_COLUMNS = ["Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
+                "FlightNum", "Cancelled", "Diverted"]
+
+FLIGHT_COLUMN_PROFILE_SQL = f"""
+WITH t AS (SELECT COLUMNS(*)::VARCHAR FROM flight_legs),
+u AS (FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+k AS (SELECT *, column_name NOT IN ({", ".join(repr(c) for c in _INT_COLUMNS)}) AS is_text FROM u)
+SELECT column_name, count(*)::BIGINT AS rows, count_if(value IS NULL)::BIGINT AS nulls,
+       count_if(is_text AND value = 'NA')::BIGINT AS na_text,
+       count_if(is_text AND value IS NOT NULL AND NOT regexp_full_match(value, '-?[0-9]+'))::BIGINT
+           AS non_numeric,
+       count(DISTINCT value)::BIGINT AS distinct_values
+FROM k GROUP BY column_name
+"""
+
+_MEASURES_OK_SQL = " AND ".join(
+    f"({c} = 'NA' OR regexp_full_match({c}, '-?[0-9]+'))" for c in MEASURE_COLUMNS)
+
+VALIDATE_AND_QUARANTINE_FLIGHTS_SQL = f"""
+WITH t AS (
+  SELECT coalesce({DATE_SQL} IS NOT NULL, false) AS valid_date,
+         coalesce(UniqueCarrier IN (SELECT Code FROM carrier_codes WHERE Code IS NOT NULL), false)
+             AS carrier_known,
+         coalesce(Origin IS NOT NULL AND Dest IS NOT NULL AND Origin <> Dest, false)
+             AS airports_present,
+         coalesce(CRSDepTime BETWEEN 0 AND 2400 AND CRSDepTime % 100 < 60
+                  AND CRSArrTime BETWEEN 0 AND 2400 AND CRSArrTime % 100 < 60, false) AS times_hhmm,
+         coalesce({_MEASURES_OK_SQL}, false) AS measures_numeric
+  FROM flight_legs)
+SELECT 'valid_date' AS rule, count_if(NOT valid_date)::BIGINT AS failed FROM t
+UNION ALL SELECT 'carrier_known', count_if(NOT carrier_known)::BIGINT FROM t
+UNION ALL SELECT 'airports_present', count_if(NOT airports_present)::BIGINT FROM t
+UNION ALL SELECT 'times_hhmm', count_if(NOT times_hhmm)::BIGINT FROM t
+UNION ALL SELECT 'measures_numeric', count_if(NOT measures_numeric)::BIGINT FROM t
+"""

@@ -22,6 +22,7 @@ from contrail.tables import (
     AIRPORTS, CARRIERS, EVENT_LOG, FACT_KEY, FLIGHT_COLUMNS, FLIGHTS, LABEL, LOOKUP_KEY,
     LOOKUP_LABEL, read_table, table_path,
 )
+from contrail.functions.text import BLANK_SQL, TRUNCATE_SQL
 from contrail.workspace import fresh_dir
 
 
@@ -353,3 +354,111 @@ def task_failures_per_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.incomplete_event_logs(_events(spark, folder))
+
+
+# --- reference SQL (DuckDB) over views named like the tables, used to test the queries above ---
+
+ENRICH_INNER_SQL = """
+SELECT f.*, c.Description AS AirlineName
+FROM flight_legs f JOIN carrier_codes c ON f.UniqueCarrier = c.Code
+"""
+
+ENRICH_LEFT_SQL = """
+SELECT f.*, c.Description AS AirlineName
+FROM flight_legs f LEFT JOIN carrier_codes c ON f.UniqueCarrier = c.Code
+"""
+
+ENRICH_WITH_AIRPORTS_SQL = """
+SELECT f.*, c.Description AS AirlineName, o.airport AS origin_airport, o.state AS origin_state,
+       d.airport AS dest_airport, d.state AS dest_state
+FROM flight_legs f
+LEFT JOIN carrier_codes c ON f.UniqueCarrier = c.Code
+LEFT JOIN airports o ON f.Origin = o.iata
+LEFT JOIN airports d ON f.Dest = d.iata
+"""
+
+ENRICH_OUTPUT_EQUIVALENCE_SQL = f"""
+WITH a AS ({ENRICH_INNER_SQL}), b AS ({ENRICH_LEFT_SQL}),
+oa AS (SELECT count(*) AS n FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)),
+ob AS (SELECT count(*) AS n FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a))
+SELECT (SELECT count(*) FROM a)::BIGINT AS rows_a, (SELECT count(*) FROM b)::BIGINT AS rows_b,
+       oa.n::BIGINT AS only_a, ob.n::BIGINT AS only_b, oa.n = 0 AND ob.n = 0 AS identical
+FROM oa, ob
+"""
+
+TOP_CARRIERS_REPORT_SQL = f"""
+WITH g AS (SELECT AirlineName, count(*) AS flights FROM ({ENRICH_INNER_SQL})
+           GROUP BY AirlineName ORDER BY flights DESC, AirlineName ASC NULLS LAST LIMIT 5)
+SELECT (row_number() OVER (ORDER BY flights DESC, AirlineName ASC NULLS LAST))::INTEGER AS rank,
+       {TRUNCATE_SQL.format(c="AirlineName")} AS airline_name, flights::BIGINT AS flights
+FROM g
+"""
+
+FLIGHTS_PER_AIRLINE_NAME_SQL = f"""
+SELECT AirlineName, count(*)::BIGINT AS flights FROM ({ENRICH_LEFT_SQL}) GROUP BY AirlineName
+"""
+
+DISTINCT_AIRLINE_NAMES_SQL = f"SELECT DISTINCT AirlineName FROM ({ENRICH_LEFT_SQL})"
+
+AIRLINE_NAME_PREVIEW_SQL = f"""
+WITH d AS (SELECT DISTINCT AirlineName FROM ({ENRICH_INNER_SQL})
+           ORDER BY AirlineName ASC NULLS FIRST LIMIT 5)
+SELECT (row_number() OVER (ORDER BY AirlineName ASC NULLS FIRST))::INTEGER AS position, AirlineName
+FROM d
+"""
+
+UNMATCHED_FLIGHTS_SQL = f"SELECT * FROM ({ENRICH_LEFT_SQL}) WHERE AirlineName IS NULL"
+
+CHECK_ENRICH_PRESERVES_ROWS_SQL = f"""
+WITH e AS (SELECT count(*) AS n FROM ({ENRICH_INNER_SQL})),
+f AS (SELECT count(*) AS n FROM flight_legs)
+SELECT 'join_preserves_rows' AS check_name, 'enriched' AS subject, e.n::BIGINT AS observed,
+       '= ' || f.n AS expected, e.n = f.n AS passed
+FROM e, f
+"""
+
+CHECK_ENRICHED_SCHEMA_SQL = f"""
+WITH cols AS (SELECT column_name FROM (DESCRIBE {ENRICH_INNER_SQL})),
+rules AS (SELECT * FROM (VALUES ('has_column', 'UniqueCarrier', 1), ('has_column', 'AirlineName', 1),
+                                ('lacks_column', 'Code', 2)) AS r(check_name, subject, kind))
+SELECT check_name, subject,
+       (SELECT count(*) FROM cols WHERE column_name = subject)::BIGINT AS observed,
+       CASE WHEN kind = 1 THEN 'present' ELSE 'absent' END AS expected,
+       CASE WHEN kind = 1 THEN (SELECT count(*) FROM cols WHERE column_name = subject) = 1
+            ELSE (SELECT count(*) FROM cols WHERE column_name = subject) = 0 END AS passed
+FROM rules
+"""
+
+CHECK_ENRICHED_NOT_NULL_SQL = f"""
+WITH e AS ({ENRICH_LEFT_SQL}),
+n AS (SELECT count_if(UniqueCarrier IS NULL) AS k, count_if(AirlineName IS NULL) AS l FROM e)
+SELECT 'not_null' AS check_name, 'UniqueCarrier' AS subject, k::BIGINT AS observed,
+       '= 0' AS expected, k = 0 AS passed FROM n
+UNION ALL
+SELECT 'not_null', 'AirlineName', l::BIGINT, '= 0', l = 0 FROM n
+"""
+
+CHECK_AIRLINE_NAMES_NOT_BLANK_SQL = f"""
+WITH s AS (SELECT DISTINCT AirlineName FROM ({ENRICH_INNER_SQL})
+           ORDER BY AirlineName ASC NULLS FIRST LIMIT 5),
+c AS (SELECT count(*) AS n, count_if({BLANK_SQL.format(c="AirlineName")}) AS b FROM s)
+SELECT 'sample_not_empty' AS check_name, 'AirlineName' AS subject, n::BIGINT AS observed,
+       '> 0' AS expected, n > 0 AS passed FROM c
+UNION ALL
+SELECT 'no_blank_names', 'AirlineName', b::BIGINT, '= 0', b = 0 FROM c
+"""
+
+CHECK_ROW_COUNT_BOUNDS_SQL = f"""
+WITH c AS (SELECT count(*) AS n FROM ({ENRICH_INNER_SQL}))
+SELECT 'row_count_bounds' AS check_name, 'enriched' AS subject, n::BIGINT AS observed,
+       '> 1000000 and < 200000000' AS expected, n > 1000000 AND n < 200000000 AS passed
+FROM c
+"""
+
+SQL_FLIGHTS_PER_CARRIER_SQL = """
+SELECT UniqueCarrier, count(*)::BIGINT AS flights FROM flight_legs GROUP BY UniqueCarrier
+"""
+
+ALL_FLIGHTS_SQL = "SELECT * FROM flight_legs"
+
+DISTINCT_FLIGHTS_SQL = "SELECT DISTINCT * FROM flight_legs"

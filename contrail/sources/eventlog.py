@@ -82,3 +82,24 @@ def task_events(parsed: DataFrame) -> DataFrame:
                 metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"].alias("shuffle_bytes"),
                 metrics["Output Metrics"]["Records Written"].alias("records_written"),
             ))
+
+
+# --- reference SQL (DuckDB) over the view ``job_event_log`` ---
+
+TASK_EVENTS_SQL = """
+SELECT log_path, line_no,
+       json_extract(line, '$."Stage ID"')::INTEGER AS stage_id,
+       json_extract(line, '$."Task Info"."Task ID"')::BIGINT AS task_id,
+       json_extract(line, '$."Task Info".Attempt')::INTEGER AS attempt,
+       json_extract(line, '$."Task Info"."Launch Time"')::BIGINT AS launch_ms,
+       json_extract(line, '$."Task Info"."Finish Time"')::BIGINT AS finish_ms,
+       json_extract(line, '$."Task Info".Failed')::BOOLEAN AS failed,
+       json_extract_string(line, '$."Task End Reason".Reason') AS reason,
+       json_extract(line, '$."Task Metrics"."Peak Execution Memory"')::BIGINT AS peak_memory,
+       json_extract(line, '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"')::BIGINT
+           AS shuffle_bytes,
+       json_extract(line, '$."Task Metrics"."Output Metrics"."Records Written"')::BIGINT
+           AS records_written
+FROM job_event_log
+WHERE json_valid(line) AND json_extract_string(line, '$.Event') = 'SparkListenerTaskEnd'
+"""
