@@ -18,6 +18,9 @@ from contrail.operators.report import distinct_values, group_count, numbered_pre
 from contrail.plans import jobs
 from contrail.sources.eventlog import parse_events, task_events
 from contrail.sources.parquet import sql_on_path, write_overwrite
+from contrail.streaming import flights as streams
+from contrail.streaming import runs as stream_runs
+from contrail.streaming.common import parquet_stream
 from contrail.tables import (
     AIRPORTS, CARRIERS, EVENT_LOG, FACT_KEY, FLIGHT_COLUMNS, FLIGHTS, LABEL, LOOKUP_KEY,
     LOOKUP_LABEL, read_table, table_path,
@@ -462,3 +465,53 @@ SELECT UniqueCarrier, count(*)::BIGINT AS flights FROM flight_legs GROUP BY Uniq
 ALL_FLIGHTS_SQL = "SELECT * FROM flight_legs"
 
 DISTINCT_FLIGHTS_SQL = "SELECT DISTINCT * FROM flight_legs"
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
+    path = table_path(folder, FLIGHTS)
+    return parquet_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def streaming_enrich_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights streamed through the carrier enrichment into an append-only Parquet table."""
+    base = fresh_dir(spark, "stream-enrich")
+    streams.enrich_stream(_flight_stream(spark, folder), _carriers(spark, folder),
+                          f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_carrier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-carrier-counts")
+    streams.carrier_counts_stream(_flight_stream(spark, folder), f"{base}/out",
+                                  f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_daily_departures_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-daily-departures")
+    streams.daily_departures_stream(_flight_stream(spark, folder), f"{base}/out",
+                                    f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_dedup_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-dedup")
+    streams.dedup_stream(_flight_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_unmatched_code_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-unmatched")
+    streams.unmatched_codes_stream(_flight_stream(spark, folder), _carriers(spark, folder),
+                                   f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    path = table_path(folder, EVENT_LOG)
+    lines = parquet_stream(spark, path, spark.read.parquet(path).schema)
+    base = fresh_dir(spark, "stream-run-metrics")
+    stream_runs.run_metrics_stream(lines, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")

@@ -1,6 +1,6 @@
 """Readers and writers: CSV, Parquet, SQL on a path, and Spark event logs."""
 
-from contrail.sources.csv import read_csv_inferred, read_csv_text, write_csv
+from contrail.sources.csv import inferred_types, read_csv_inferred, read_csv_text, write_csv
 from contrail.sources.eventlog import EVENT_SCHEMA, parse_events, task_events
 from contrail.sources.parquet import (
     check_output_path,
@@ -11,6 +11,7 @@ from contrail.sources.parquet import (
 
 __all__ = [
     "EVENT_SCHEMA",
+    "inferred_types",
     "check_output_path",
     "parse_events",
     "read_csv_inferred",

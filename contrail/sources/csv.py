@@ -45,3 +45,20 @@ def write_csv(df: DataFrame, path: str, *, files: int | None = None) -> None:
      .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
               **_QUOTING)
      .csv(path))
+
+
+def inferred_types(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """The type header-based inference gives each column of a CSV, in header order.
+
+    Reported as 'int' (32-bit integers), 'bigint' (64-bit), 'double' (other numbers) or
+    'string' (anything else, including one 'NA' among numbers). Only the schema is returned;
+    inference itself reads the file once.
+    """
+    names = {"int": "int", "bigint": "bigint", "double": "double", "float": "double"}
+    schema = read_csv_inferred(spark, path, multi_line=multi_line).schema
+    rows = []
+    for i, f in enumerate(schema.fields, start=1):
+        simple = f.dataType.simpleString()
+        kind = "double" if simple.startswith("decimal") else names.get(simple, "string")
+        rows.append((i, f.name, kind))
+    return spark.createDataFrame(rows, "position int, column_name string, inferred_type string")
