@@ -375,3 +375,10 @@ SELECT UniqueCarrier, count_if(Year = 2014)::BIGINT AS flights_2014,
 FROM flight_legs WHERE UniqueCarrier IS NOT NULL AND Year IN (2014, 2015)
 GROUP BY UniqueCarrier
 """
+
+DAILY_DEPARTURE_WINDOWS_SQL = f"""
+WITH t AS (SELECT Origin, {DATE_SQL} AS d, {MINUTES_SQL.format(c="CRSDepTime")} AS m FROM flight_legs),
+e AS (SELECT Origin, d::TIMESTAMP + to_minutes(m::BIGINT) AS event_time FROM t WHERE d IS NOT NULL)
+SELECT Origin, date_trunc('day', event_time)::TIMESTAMP AS window_start, count(*)::BIGINT AS departures
+FROM e WHERE event_time IS NOT NULL GROUP BY Origin, date_trunc('day', event_time)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import approx, compare, flights as fl, graph, lookups, profile
 from contrail.operators import quality as q
-from contrail.operators import routes, runs
+from contrail.operators import models, planning, routes, runs
 from contrail.operators.enrich import enrich
 from contrail.operators.report import distinct_values, group_count, numbered_preview, top_k_report
 from contrail.plans import jobs
@@ -515,3 +515,29 @@ def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_dir(spark, "stream-run-metrics")
     stream_runs.run_metrics_stream(lines, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
+
+
+# --- models and planning -----------------------------------------------------------------------
+
+def arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on 2014, score 2015: exact example counts and the test AUC; the model is saved."""
+    path = fresh_dir(spark, "delay-classifier")
+    r = models.train_delay_classifier(_flights(spark, folder), model_path=path)
+    return spark.createDataFrame([(r.n_train, r.n_test, r.auc)],
+                                 "n_train bigint, n_test bigint, auc double")
+
+
+def arrival_delay_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on 2014, test on 2015: example counts, MAE and the constant-median MAE."""
+    path = fresh_dir(spark, "delay-regressor")
+    r = models.train_delay_regressor(_flights(spark, folder), model_path=path)
+    return spark.createDataFrame([(r.n_train, r.n_test, r.mae, r.baseline_mae)],
+                                 "n_train bigint, n_test bigint, mae double, baseline_mae double")
+
+
+def daily_departures_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.daily_departures_forecast(_flights(spark, folder))
+
+
+def airport_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.airport_traffic_clusters(_flights(spark, folder))
