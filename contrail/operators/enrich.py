@@ -41,12 +41,16 @@ class LookupSize:
 
 def measure_lookup(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> LookupSize:
-    """Count the lookup's rows and serialized bytes, reading at most ``max_rows + 1`` rows."""
-    probe = lookup.limit(max_rows + 1)
-    row = probe.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))), F.lit(0))
-        .alias("bytes"),
+    """Count the lookup's rows and value bytes, reading at most ``max_rows + 1`` rows.
+
+    One small job: the limit stops the scan as soon as the budget is exceeded, so measuring
+    a table that turns out to be large costs no more than reading the budget's worth of rows.
+    """
+    widths = [F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
+              for f in lookup.schema.fields]
+    row_bytes = sum(widths, F.lit(0)) if widths else F.lit(0)
+    row = lookup.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
     ).first()
     rows, size = int(row["rows"]), int(row["bytes"])
     return LookupSize(rows, size, rows <= max_rows and size <= max_bytes)

@@ -69,9 +69,15 @@ def enrich_to_parquet(spark: SparkSession, fact_path: str, lookup_path: str, out
     fact = spark.read.parquet(fact_path)
     lookup = spark.read.parquet(lookup_path)
     rename = rename if rename is not None else {LOOKUP_LABEL: LABEL}
-    joined = enrich(fact, lookup, fact_key, lookup_key, how=how, strategy=strategy, rename=rename)
+    fact_obs = Observation("fact_rows")
+    counted_fact = fact.observe(fact_obs, F.count(F.lit(1)).alias("rows"))
+    joined = enrich(counted_fact, lookup, fact_key, lookup_key, how=how, strategy=strategy,
+                    rename=rename)
     out_rows = _write_counted(joined, output, inputs=(fact_path, lookup_path), name="enriched")
-    return EnrichReport(fact.count(), lookup.count(), out_rows, strategy, how)
+    report = EnrichReport(int(fact_obs.get["rows"]), lookup.count(), out_rows, strategy, how)
+    log.info("enriched %s by %s (%s join): %d facts, %d lookup rows, %d output rows",
+             fact_path, strategy, how, report.fact_rows, report.lookup_rows, report.output_rows)
+    return report
 
 
 @dataclass(frozen=True)
@@ -93,26 +99,44 @@ def deduplicate_to_parquet(spark: SparkSession, source: str, target: str) -> Ded
     return DedupReport(int(src_obs.get["rows"]), written)
 
 
+@dataclass
+class ValidationResult:
+    rule_counts: DataFrame
+    valid_rows: int
+    quarantined_rows: int
+    valid_path: str
+    quarantine_path: str
+
+
 def validate_and_quarantine(spark: SparkSession, flights: DataFrame, carriers: DataFrame,
-                            valid_path: str, quarantine_path: str) -> DataFrame:
+                            target: str, inputs: tuple[str, ...] = ()) -> ValidationResult:
     """Split flight rows into a valid table and a quarantine table that names the failed rules.
 
-    Returns one row per rule with the number of rows failing it. Both writes recompute the
-    checked rows from the sources (a scan and a broadcast join, no shuffle) instead of holding
-    the whole table in memory; the per-rule counts are observed during the quarantine write.
+    One pass writes both, as the ``status=valid`` and ``status=quarantined`` folders of
+    ``target``; the quarantine rows carry ``failed_rules``. Row and per-rule failure counts are
+    observed during that write. Valid plus quarantined rows equal the input rows.
     """
     checked = with_rule_failures(flights, carriers)
     ok = F.size("failed_rules") == 0
-    valid_rows = _write_counted(checked.filter(ok).drop("failed_rules"), valid_path,
-                                name="valid")
-    obs = Observation("quarantine")
-    bad = checked.filter(~ok).observe(
-        obs, F.count(F.lit(1)).alias("rows"),
+    labelled = checked.withColumn("status", F.when(ok, "valid").otherwise("quarantined"))
+    obs = Observation("validation")
+    observed = labelled.observe(
+        obs, F.count_if(ok).alias("valid"), F.count_if(~ok).alias("quarantined"),
         *[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in RULES])
-    write_overwrite(bad, quarantine_path)
+    check_output_path(target, inputs)
+    observed.write.mode("overwrite").partitionBy("status").parquet(target)
     counts = obs.get
-    log.info("validated flights: %d valid, %d quarantined", valid_rows, counts["rows"])
-    return spark.createDataFrame([(r, int(counts[r])) for r in RULES], "rule string, failed bigint")
+    log.info("validated flights: %d valid, %d quarantined", counts["valid"],
+             counts["quarantined"])
+    rule_counts = spark.createDataFrame([(r, int(counts[r])) for r in RULES],
+                                        "rule string, failed bigint")
+    return ValidationResult(rule_counts, int(counts["valid"]), int(counts["quarantined"]),
+                            f"{target}/status=valid", f"{target}/status=quarantined")
+
+
+def read_valid(spark: SparkSession, result: ValidationResult) -> DataFrame:
+    """The valid rows with their original columns."""
+    return spark.read.parquet(result.valid_path).drop("failed_rules")
 
 
 def enrich_by_month(spark: SparkSession, flights: DataFrame, carriers: DataFrame, target: str,

@@ -96,9 +96,12 @@ def enrich_flights_partitioned_by_month(spark: SparkSession, folder: str) -> Dat
 
 
 def enrich_output_equivalence(spark: SparkSession, folder: str) -> DataFrame:
-    """Multiset comparison of the broadcast (inner) and shuffle (left) outputs."""
-    return compare.join_equivalence(enrich_flights_broadcast(spark, folder),
-                                    enrich_flights_shuffle(spark, folder))
+    """Multiset comparison of the broadcast (inner) and shuffle (left) outputs.
+
+    Both joins feed the comparison directly; writing them first would only add two passes.
+    """
+    return compare.join_equivalence(enriched_broadcast(spark, folder),
+                                    enriched_shuffle(spark, folder))
 
 
 # --- reports on the enriched output ----------------------------------------------------------
@@ -208,9 +211,9 @@ def deduplicate_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_and_quarantine_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each basic field rule; valid and quarantined rows are written apart."""
-    base = fresh_dir(spark, "flights-validated")
+    target = fresh_dir(spark, "flights-validated")
     return jobs.validate_and_quarantine(spark, _flights(spark, folder), _carriers(spark, folder),
-                                        f"{base}/valid", f"{base}/quarantine")
+                                        target).rule_counts
 
 
 def flight_column_profile(spark: SparkSession, folder: str) -> DataFrame:
