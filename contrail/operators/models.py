@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import measure
+from contrail.workspace import fresh_dir
 
 # Fields known before departure; the only ones a model may read.
 PRE_DEPARTURE = ["Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime", "UniqueCarrier",
@@ -59,6 +60,17 @@ def _feature_stages() -> list:
     return [idx, ohe, asm]
 
 
+def _saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save the fitted model and return it as loaded back from ``path``.
+
+    Scoring uses the loaded copy: it holds only the fitted parameters, while the in-memory
+    model keeps a training summary tied to the session, which can fail to serialize once the
+    session has used observed metrics.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 @dataclass
 class ClassifierResult:
     model: PipelineModel
@@ -69,15 +81,17 @@ class ClassifierResult:
 
 def train_delay_classifier(flights: DataFrame, train_year: int = 2014, test_year: int = 2015,
                            model_path: str | None = None) -> ClassifierResult:
-    """Logistic regression for P(arrival delay >= 15 minutes); AUC measured on ``test_year``."""
+    """Logistic regression for P(arrival delay >= 15 minutes); AUC measured on ``test_year``.
+
+    The model is saved to ``model_path`` (default a fresh folder under the work root).
+    """
     ex = delay_examples(flights)
     train = ex.filter(F.col("Year") == train_year)
     test = ex.filter(F.col("Year") == test_year)
     lr = LogisticRegression(featuresCol="features", labelCol="late", maxIter=60, regParam=0.01,
                             elasticNetParam=0.0, standardization=True)
-    model = Pipeline(stages=_feature_stages() + [lr]).fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    fitted = Pipeline(stages=_feature_stages() + [lr]).fit(train)
+    model = _saved(fitted, model_path or fresh_dir(flights.sparkSession, "delay-classifier"))
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
@@ -107,15 +121,15 @@ def train_delay_regressor(flights: DataFrame, train_year: int = 2014, test_year:
     test = ex.filter(F.col("Year") == test_year)
     lin = LinearRegression(featuresCol="features", labelCol="arr_delay", loss="huber",
                            epsilon=1.01, maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    fitted = Pipeline(stages=_feature_stages() + [lin]).fit(train)
+    fitted = _saved(Pipeline(stages=_feature_stages() + [lin]).fit(train),
+                    fresh_dir(flights.sparkSession, "delay-regressor-fit"))
     offset = (fitted.transform(train)
               .agg(F.percentile_approx(F.col("arr_delay") - F.col("prediction"), 0.5, 10000))
               .first()[0])
     shift = SQLTransformer(statement=f"SELECT *, prediction + ({float(offset)!r}) AS delay_pred "
                                      "FROM __THIS__")
-    model = PipelineModel(stages=fitted.stages + [shift])
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = _saved(PipelineModel(stages=fitted.stages + [shift]),
+                   model_path or fresh_dir(flights.sparkSession, "delay-regressor"))
     median = train.agg(F.percentile_approx("arr_delay", 0.5, 10000)).first()[0]
     errors = model.transform(test).agg(
         F.count(F.lit(1)).alias("n"),
