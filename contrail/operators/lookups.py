@@ -7,7 +7,7 @@ lookup, so the joins here move at most one row per distinct code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import is_blank, truncate_label
@@ -65,6 +65,42 @@ def truncate_labels(lookup: DataFrame, label: str = "Description", width: int =
     return lookup.withColumn(out, truncate_label(label, width))
 
 
+def join_key_skew(fact: DataFrame, lookup: DataFrame, partitions: int,
+                  fact_key: str = "UniqueCarrier", key: str = "Code") -> DataFrame:
+    """How hot each fact join key is, to decide on salting before a shuffle join.
+
+    Per fact code: its rows, share of all fact rows, the lookup rows it matches, and
+    ``fair_shares`` = rows / (all rows / ``partitions``), the number of partitions' worth of
+    rows a plain hash partitioning would put in one task. Keys above 1 need splitting.
+    """
+    per_code = fact_code_counts(fact, fact_key)
+    copies = (lookup.filter(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("lookup_rows")))
+    total = F.sum("flights").over(Window.partitionBy())
+    joined = per_code.join(small_side(copies), per_code[fact_key] == copies[key], "left")
+    return joined.select(
+        fact_key, F.col("flights").cast("bigint"),
+        (F.col("flights") / total).cast("double").alias("share"),
+        F.coalesce("lookup_rows", F.lit(0)).cast("bigint").alias("lookup_rows"),
+        (F.col("flights") * F.lit(partitions) / total).cast("double").alias("fair_shares"))
+
+
+def near_miss_codes(fact: DataFrame, lookup: DataFrame, fact_key: str = "UniqueCarrier",
+                    key: str = "Code") -> DataFrame:
+    """Unmatched fact codes that would match a lookup code after trimming and upper-casing.
+
+    One row per (fact code, lookup code) pair with the fact code's row count: candidates for a
+    cleaning rule, since exact matching drops or nulls these flights.
+    """
+    unmatched = unmatched_codes(fact, lookup, fact_key, key).filter(F.col(fact_key).isNotNull())
+    norm = lambda c: F.upper(F.trim(c))
+    codes = (lookup.select(F.col(key).alias("match")).filter(F.col("match").isNotNull()).distinct()
+             .withColumn("__norm", norm(F.col("match"))))
+    return (unmatched.withColumn("__norm", norm(F.col(fact_key)))
+            .join(small_side(codes), "__norm")
+            .select(fact_key, F.col("match").alias(key), F.col("flights").cast("bigint")))
+
+
 # --- reference SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
 
 DUPLICATE_CARRIER_CODES_SQL = """
@@ -99,3 +135,23 @@ SELECT Code, Description, {BLANK_SQL.format(c="Description")} AS blank FROM carr
 TRUNCATE_CARRIER_NAMES_SQL = f"""
 SELECT Code, Description, {TRUNCATE_SQL.format(c="Description")} AS short_name FROM carrier_codes
 """
+
+JOIN_KEY_SKEW_SQL = """
+WITH f AS (SELECT UniqueCarrier, count(*) AS flights FROM flight_legs GROUP BY UniqueCarrier),
+c AS (SELECT Code, count(*) AS lookup_rows FROM carrier_codes WHERE Code IS NOT NULL GROUP BY Code)
+SELECT f.UniqueCarrier, f.flights::BIGINT AS flights,
+       (f.flights / sum(f.flights) OVER ())::DOUBLE AS share,
+       coalesce(c.lookup_rows, 0)::BIGINT AS lookup_rows,
+       (f.flights * 200 / sum(f.flights) OVER ())::DOUBLE AS fair_shares
+FROM f LEFT JOIN c ON f.UniqueCarrier = c.Code
+"""
+
+NEAR_MISS_CARRIER_CODES_SQL = """
+WITH u AS (SELECT UniqueCarrier, count(*) AS flights FROM flight_legs f
+           WHERE UniqueCarrier IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM carrier_codes c WHERE c.Code = f.UniqueCarrier)
+           GROUP BY UniqueCarrier),
+c AS (SELECT DISTINCT Code FROM carrier_codes WHERE Code IS NOT NULL)
+SELECT u.UniqueCarrier, c.Code, u.flights::BIGINT AS flights
+FROM u JOIN c ON upper(trim(u.UniqueCarrier)) = upper(trim(c.Code))
+"""

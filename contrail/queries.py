@@ -544,3 +544,13 @@ def daily_departures_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return planning.airport_traffic_clusters(_flights(spark, folder))
+
+
+def join_key_skew(spark: SparkSession, folder: str, partitions: int = 200) -> DataFrame:
+    """Rows per carrier code and how many hash partitions' worth each would fill."""
+    return lookups.join_key_skew(_flights(spark, folder), _carriers(spark, folder), partitions)
+
+
+def near_miss_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched carrier codes that match a lookup code after trimming and upper-casing."""
+    return lookups.near_miss_codes(_flights(spark, folder), _carriers(spark, folder))
