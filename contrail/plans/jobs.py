@@ -19,7 +19,9 @@ from contrail.operators.enrich import enrich
 from contrail.operators.profile import RULES, with_rule_failures
 from contrail.operators.report import top_k_report
 from contrail.sources.csv import read_csv_inferred, read_csv_text
-from contrail.sources.parquet import check_output_path, write_overwrite, write_partitions_overwrite
+from contrail.sources.parquet import (
+    check_output_path, read_parquet, write_overwrite, write_partitions_overwrite,
+)
 from contrail.tables import FACT_KEY, LABEL, LOOKUP_KEY, LOOKUP_LABEL
 
 log = logging.getLogger(__name__)
@@ -66,7 +68,7 @@ def enrich_to_parquet(spark: SparkSession, fact_path: str, lookup_path: str, out
     strategy; a missing label is an error. Reports both input counts and the output count.
     """
     check_output_path(output, (fact_path, lookup_path))
-    fact = spark.read.parquet(fact_path)
+    fact = read_parquet(spark, fact_path, spread=strategy != "broadcast")
     lookup = spark.read.parquet(lookup_path)
     rename = rename if rename is not None else {LOOKUP_LABEL: LABEL}
     fact_obs = Observation("fact_rows")
@@ -94,7 +96,7 @@ def deduplicate_to_parquet(spark: SparkSession, source: str, target: str) -> Ded
     """Write one row per distinct row of ``source`` (all columns equal, null equal to null)."""
     check_output_path(target, (source,))
     src_obs = Observation("read")
-    df = spark.read.parquet(source).observe(src_obs, F.count(F.lit(1)).alias("rows"))
+    df = read_parquet(spark, source).observe(src_obs, F.count(F.lit(1)).alias("rows"))
     written = _write_counted(df.dropDuplicates(), target, inputs=(source,), name="dedup")
     return DedupReport(int(src_obs.get["rows"]), written)
 

@@ -17,7 +17,7 @@ from contrail.operators.enrich import enrich
 from contrail.operators.report import distinct_values, group_count, numbered_preview, top_k_report
 from contrail.plans import jobs
 from contrail.sources.eventlog import parse_events, task_events
-from contrail.sources.parquet import sql_on_path, write_overwrite
+from contrail.sources.parquet import read_parquet, spread_small, sql_on_path, write_overwrite
 from contrail.streaming import flights as streams
 from contrail.streaming import runs as stream_runs
 from contrail.streaming.common import parquet_stream
@@ -29,7 +29,17 @@ from contrail.functions.text import BLANK_SQL, TRUNCATE_SQL
 from contrail.workspace import fresh_dir
 
 
-def _flights(spark: SparkSession, folder: str) -> DataFrame:
+def _flights(spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
+    """The flight legs; ``spread`` for row-heavy queries (see ``sources.parquet.spread_small``).
+
+    Cheap aggregations read the table as it is: their partial aggregation is lighter than the
+    exchange a spread would add.
+    """
+    return read_parquet(spark, table_path(folder, FLIGHTS), spread=spread)
+
+
+def _flights_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The flights exactly as scanned, for broadcast joins that must not move the facts."""
     return read_table(spark, folder, FLIGHTS)
 
 
@@ -43,13 +53,13 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """Flights inner-joined to carrier names with the lookup broadcast (not written)."""
-    return enrich(_flights(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
+    return enrich(_flights_in_place(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
                   how="inner", strategy="broadcast", rename={LOOKUP_LABEL: LABEL})
 
 
 def enriched_shuffle(spark: SparkSession, folder: str) -> DataFrame:
     """Flights left-joined to carrier names with both sides shuffled by code (not written)."""
-    return enrich(_flights(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
+    return enrich(_flights(spark, folder, spread=True), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
                   how="left", strategy="shuffle", rename={LOOKUP_LABEL: LABEL})
 
 
@@ -75,7 +85,7 @@ def enrich_flights_shuffle(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_flights_with_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier name plus origin and destination airport names and states, by broadcast joins."""
     airports = read_table(spark, folder, AIRPORTS)
-    out = enrich(_flights(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
+    out = enrich(_flights_in_place(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
                  how="left", strategy="broadcast", rename={LOOKUP_LABEL: LABEL})
     for side, key in (("origin", "Origin"), ("dest", "Dest")):
         names = airports.select(F.col("iata").alias(f"__{side}_iata"),
@@ -100,7 +110,7 @@ def enrich_output_equivalence(spark: SparkSession, folder: str) -> DataFrame:
 
     Both joins feed the comparison directly; writing them first would only add two passes.
     """
-    return compare.join_equivalence(enriched_broadcast(spark, folder),
+    return compare.join_equivalence(spread_small(enriched_broadcast(spark, folder)),
                                     enriched_shuffle(spark, folder))
 
 
@@ -212,12 +222,13 @@ def deduplicate_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
 def validate_and_quarantine_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each basic field rule; valid and quarantined rows are written apart."""
     target = fresh_dir(spark, "flights-validated")
-    return jobs.validate_and_quarantine(spark, _flights(spark, folder), _carriers(spark, folder),
+    return jobs.validate_and_quarantine(spark, _flights(spark, folder, spread=True),
+                                        _carriers(spark, folder),
                                         target).rule_counts
 
 
 def flight_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.column_profile(_flights(spark, folder))
+    return profile.column_profile(_flights(spark, folder, spread=True))
 
 
 # --- flight analytics ------------------------------------------------------------------------
@@ -251,11 +262,11 @@ def airport_daily_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tail_daily_utilisation(spark: SparkSession, folder: str) -> DataFrame:
-    return fl.tail_daily_utilisation(_flights(spark, folder))
+    return fl.tail_daily_utilisation(_flights(spark, folder, spread=True))
 
 
 def aircraft_turnaround_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return fl.aircraft_turnaround_gaps(_flights(spark, folder))
+    return fl.aircraft_turnaround_gaps(_flights(spark, folder, spread=True))
 
 
 def carrier_monthly_delay_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -525,7 +536,7 @@ def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2014, score 2015: exact example counts and the test AUC; the model is saved."""
     path = fresh_dir(spark, "delay-classifier")
-    r = models.train_delay_classifier(_flights(spark, folder), model_path=path)
+    r = models.train_delay_classifier(_flights(spark, folder, spread=True), model_path=path)
     return spark.createDataFrame([(r.n_train, r.n_test, r.auc)],
                                  "n_train bigint, n_test bigint, auc double")
 
@@ -533,7 +544,7 @@ def arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2014, test on 2015: example counts, MAE and the constant-median MAE."""
     path = fresh_dir(spark, "delay-regressor")
-    r = models.train_delay_regressor(_flights(spark, folder), model_path=path)
+    r = models.train_delay_regressor(_flights(spark, folder, spread=True), model_path=path)
     return spark.createDataFrame([(r.n_train, r.n_test, r.mae, r.baseline_mae)],
                                  "n_train bigint, n_test bigint, mae double, baseline_mae double")
 

@@ -4,6 +4,8 @@ from contrail.sources.csv import inferred_types, read_csv_inferred, read_csv_tex
 from contrail.sources.eventlog import EVENT_SCHEMA, parse_events, task_events
 from contrail.sources.parquet import (
     check_output_path,
+    read_parquet,
+    spread_small,
     sql_on_path,
     write_overwrite,
     write_partitions_overwrite,
@@ -13,6 +15,8 @@ __all__ = [
     "EVENT_SCHEMA",
     "inferred_types",
     "check_output_path",
+    "read_parquet",
+    "spread_small",
     "parse_events",
     "read_csv_inferred",
     "read_csv_text",
