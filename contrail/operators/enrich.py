@@ -4,9 +4,12 @@
 only used after the lookup has been measured against a row and byte budget, and falls back to
 the shuffle strategy beyond it. ``strategy='shuffle'`` hash-partitions both sides by the key
 and sort-merges them. Because a few keys may hold a large share of the facts (one carrier can
-fly a third of all legs), the shuffle strategy also spreads every key over ``salt`` sub-keys:
-each fact row takes a sub-key from a hash of its own content (deterministic, so a retried task
-sends every row to the same place) and the lookup is repeated once per sub-key.
+fly a third of all legs), the shuffle strategy splits hot keys into sub-keys: it first counts
+rows per key (one aggregate over the key column alone), and every key holding more than a fair
+partition's share gets about ``share * partitions`` sub-keys. Each of its fact rows takes a
+sub-key from a hash of the row's own content (deterministic, so a retried task sends every row
+to the same place) and only that key's lookup rows are repeated once per sub-key. At most
+``partitions`` keys can be hot, so the list of hot keys is small by construction.
 
 Equality is plain SQL equality: null matches nothing, text is case- and space-sensitive, and a
 lookup key listed twice multiplies its facts.
@@ -58,19 +61,23 @@ def measure_lookup(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
 def enrich(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, *,
            how: str = "inner", strategy: str = "broadcast", rename: dict[str, str] | None = None,
-           salt: int = 16, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+           salt: int | str = "auto", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
            max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join ``fact`` to ``lookup`` on ``fact_key = lookup_key`` and drop the lookup's key.
 
     The result has every fact column in order, then the lookup's other columns, renamed by
     ``rename`` (each source column must exist). ``how`` is 'inner' or 'left'; ``strategy`` is
     'broadcast' or 'shuffle'. Other join types are refused: Spark ignores a broadcast hint on
-    the side a full or right join must preserve.
+    the side a full or right join must preserve. ``salt`` applies to the shuffle strategy:
+    'auto' splits only hot keys (see the module notes), an integer ``n`` splits every key into
+    ``n`` sub-keys, and 1 turns splitting off.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+    if salt != "auto" and (not isinstance(salt, int) or salt < 1):
+        raise ValueError("salt must be 'auto' or a positive integer")
     rename = dict(rename or {})
     missing = [c for c in rename if c not in lookup.columns]
     if missing:
@@ -90,20 +97,49 @@ def enrich(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, *
         side = F.broadcast(lookup)
         joined = fact.join(side, fact[fact_key] == side[lookup_key], how).drop(side[lookup_key])
     else:
-        joined = _salted_merge_join(fact, lookup, fact_key, lookup_key, how, max(1, salt))
+        splits = (hot_key_splits(fact, fact_key) if salt == "auto"
+                  else ({} if salt == 1 else None))
+        joined = _salted_merge_join(fact, lookup, fact_key, lookup_key, how, splits,
+                                    salt if isinstance(salt, int) else 1)
 
     out_cols = fact.columns + [rename.get(c, c) for c in lookup.columns if c != lookup_key]
     return joined.withColumnsRenamed(rename).select(*out_cols)
 
 
+def hot_key_splits(fact: DataFrame, key: str, partitions: int | None = None) -> dict:
+    """Sub-key counts for the keys that hold more than one partition's fair share of rows.
+
+    One aggregate over the key column (partially aggregated per task) counts rows per key; a
+    key with share ``s`` of all rows gets ``ceil(s * partitions)`` sub-keys. Only keys above
+    ``1 / partitions`` qualify, so at most ``partitions`` keys come back to the driver.
+    """
+    spark = fact.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col(key).isNotNull())
+    total = fact.count()
+    if total == 0 or n <= 1:
+        return {}
+    fair = total / n
+    hot = per_key.filter(F.col("rows") > F.lit(fair)).collect()
+    return {r[key]: min(n, int(-(-r["rows"] // fair))) for r in hot}
+
+
 def _salted_merge_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                       how: str, salt: int) -> DataFrame:
-    if salt == 1:
+                       how: str, splits: dict | None, uniform: int) -> DataFrame:
+    if splits is not None and not splits:
         side = lookup.hint("merge")
         return fact.join(side, fact[fact_key] == side[lookup_key], how).drop(side[lookup_key])
-    salted_fact = fact.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt)).cast("int"))
-    salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    if splits is None:
+        buckets_fact = buckets_lookup = F.lit(uniform)
+    else:
+        pairs = [x for k, v in splits.items() for x in (F.lit(k), F.lit(v))]
+        table = F.create_map(*pairs)
+        buckets_fact = F.coalesce(F.try_element_at(table, F.col(fact_key)), F.lit(1))
+        buckets_lookup = F.coalesce(F.try_element_at(table, F.col(lookup_key)), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn(_SALT, F.pmod(row_hash, buckets_fact).cast("int"))
+    salted_lookup = lookup.withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), (buckets_lookup - 1).cast("int"))))
     side = salted_lookup.hint("merge")
     cond = (salted_fact[fact_key] == side[lookup_key]) & (salted_fact[_SALT] == side[_SALT])
     return (salted_fact.join(side, cond, how)

@@ -56,10 +56,19 @@ def parse_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .withColumn("parsed", F.col("ev").isNotNull() & F.col(f"ev.{CORRUPT}").isNull()))
 
 
-def read_event_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw event-log files (plain or compressed, rolling folders included) as (log_path, line)."""
-    return (spark.read.text(path, recursiveFileLookup=True)
-            .select(F.input_file_name().alias("log_path"), F.col("value").alias("line")))
+def read_event_log_files(spark: SparkSession, path: str,
+                         pattern: str = "events_*") -> DataFrame:
+    """Event-log files as written by Spark (rolling ``eventlog_v2_*`` folders, plain or
+    compressed) as (log_path, line_no, line), one row per line.
+
+    A distributed text read has no line numbers, so ``line_no`` is null here; every report
+    that needs only the events works the same. Files not matching ``pattern`` (such as the
+    rolling folder's status marker) are skipped.
+    """
+    return (spark.read.option("pathGlobFilter", pattern).text(path, recursiveFileLookup=True)
+            .select(F.col("_metadata.file_path").alias("log_path"),
+                    F.lit(None).cast("bigint").alias("line_no"),
+                    F.col("value").alias("line")))
 
 
 def task_events(parsed: DataFrame) -> DataFrame:

@@ -106,3 +106,21 @@ def test_comparison_truncates_and_nulls_missing_or_negative(spark):
     assert rows["v"]["speedup"] == 2.3 and rows["v"]["memory_saved_gb"] is None
     assert rows["solo"]["speedup"] is None and rows["solo"]["seconds_saved"] is None
     assert rows["zero"]["speedup"] is None and rows["zero"]["seconds_saved"] == 3.0
+
+
+def test_compressed_rolling_logs_read_directly(spark, tmp_path):
+    import zstandard
+
+    from contrail.sources.eventlog import read_event_log_files
+
+    folder = tmp_path / "eventlog_v2_app-9"
+    folder.mkdir()
+    # Made-up events of one short tagged run, compressed as Spark writes rolling logs.
+    events = [{"Event": "SparkListenerApplicationStart", "App ID": "app-9"},
+              _job([4], "enrich/shuffle"), _task(4, 10, 2010, peak=7)]
+    raw = "\n".join(json.dumps(e) for e in events).encode() + b"\n"
+    (folder / "events_1_app-9.zstd").write_bytes(zstandard.ZstdCompressor().compress(raw))
+    (folder / "appstatus_app-9").write_bytes(b"")
+    rows = run_metrics(parse_events(read_event_log_files(spark, str(tmp_path)))).collect()
+    assert [(r["app_id"], r["strategy"], r["seconds"], r["peak_bytes"]) for r in rows] == [
+        ("app-9", "shuffle", 2.0, 7)]

@@ -138,3 +138,20 @@ def test_partition_count_does_not_change_rows(tables):
     spread = enrich(fact.repartition(7), lookup.repartition(3), "k", "c", how="left",
                     strategy="shuffle")
     assert join_equivalence(base, spread).first()["identical"]
+
+
+def test_hot_keys_are_split_in_proportion_to_their_share(spark):
+    from contrail.operators.enrich import hot_key_splits
+
+    # Made-up skewed facts: one key holds 60% of the rows.
+    rows = [(i, "HOT") for i in range(600)] + [(i, f"K{i % 40}") for i in range(400)] + [(0, None)]
+    fact = spark.createDataFrame(rows, "id int, k string")
+    lookup = spark.createDataFrame([("HOT", "hot"), ("HOT", "hot twin"), ("K1", "one")],
+                                   "c string, v string")
+    splits = hot_key_splits(fact, "k", partitions=8)
+    assert splits == {"HOT": 5}
+    for how in ("inner", "left"):
+        auto = enrich(fact, lookup, "k", "c", how=how, strategy="shuffle")
+        plain = enrich(fact, lookup, "k", "c", how=how, strategy="broadcast")
+        assert join_equivalence(auto, plain).first()["identical"]
+    assert enrich(fact, lookup, "k", "c", how="left", strategy="shuffle").count() == 1001 + 600
