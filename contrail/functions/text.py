@@ -74,7 +74,7 @@ def truncate_label(c: str | Column, width: int = 28) -> Column:
     ).otherwise(col)
 
 
-# The same rules in DuckDB's SQL dialect, for the reference SQL the queries are tested against.
+# The same rules in DuckDB's SQL dialect, for the cross-check SQL the queries are tested against.
 # Each is a template over one column name (``{c}``) or the three date parts.
 MEASURE_SQL = "(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
 DATE_SQL = ("(try_strptime(printf('%04d-%02d-%02d', Year, Month, DayofMonth), '%Y-%m-%d')"

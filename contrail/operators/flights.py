@@ -229,7 +229,7 @@ def carrier_year_over_year_growth(flights: DataFrame, base_year: int = 2014,
         "growth", _ratio(F.col(nxt) - F.col(base), F.col(base)))
 
 
-# --- reference SQL (DuckDB) over the view ``flight_legs``, used to test the functions above ---
+# --- cross-check SQL (DuckDB) over the view ``flight_legs``, used to test the functions above ---
 
 _ARR = measure_sql("ArrDelay")
 _DEP = measure_sql("DepDelay")

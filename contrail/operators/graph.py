@@ -156,7 +156,7 @@ def min_hops(flights: DataFrame, source: DataFrame | None = None,
     return visited.select(F.col("id").alias("airport"), F.col("hops").cast("int"))
 
 
-# --- reference SQL (DuckDB) over the view ``flight_legs``: brute-force reachability ---
+# --- cross-check SQL (DuckDB) over the view ``flight_legs``: brute-force reachability ---
 
 _EDGES_SQL = """
 SELECT DISTINCT Origin AS a, Dest AS b FROM flight_legs

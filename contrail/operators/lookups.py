@@ -101,7 +101,7 @@ def near_miss_codes(fact: DataFrame, lookup: DataFrame, fact_key: str = "UniqueC
             .select(fact_key, F.col("match").alias(key), F.col("flights").cast("bigint")))
 
 
-# --- reference SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
+# --- cross-check SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
 
 DUPLICATE_CARRIER_CODES_SQL = """
 SELECT Code, count(*)::BIGINT AS copies, count(DISTINCT Description)::BIGINT AS distinct_names

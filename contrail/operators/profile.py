@@ -86,7 +86,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-# --- reference SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
+# --- cross-check SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
 
 _INT_COLUMNS = ["Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
                 "FlightNum", "Cancelled", "Diverted"]

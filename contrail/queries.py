@@ -373,7 +373,7 @@ def incomplete_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.incomplete_event_logs(_events(spark, folder))
 
 
-# --- reference SQL (DuckDB) over views named like the tables, used to test the queries above ---
+# --- cross-check SQL (DuckDB) over views named like the tables, used to test the queries above ---
 
 ENRICH_INNER_SQL = """
 SELECT f.*, c.Description AS AirlineName

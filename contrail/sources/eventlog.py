@@ -93,7 +93,7 @@ def task_events(parsed: DataFrame) -> DataFrame:
             ))
 
 
-# --- reference SQL (DuckDB) over the view ``job_event_log`` ---
+# --- cross-check SQL (DuckDB) over the view ``job_event_log`` ---
 
 TASK_EVENTS_SQL = """
 SELECT log_path, line_no,

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB's result of reference SQL, as multisets."""
+"""Helpers to compare a Spark result with DuckDB's result of cross-check SQL, as multisets."""
 
 from __future__ import annotations
 
