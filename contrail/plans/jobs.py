@@ -19,6 +19,7 @@ from contrail.operators.enrich import enrich
 from contrail.operators.profile import RULES, with_rule_failures
 from contrail.operators.report import top_k_report
 from contrail.sources.csv import read_csv_inferred, read_csv_text
+from contrail.sources.eventlog import parse_events, task_events
 from contrail.sources.parquet import (
     check_output_path, read_parquet, write_overwrite, write_partitions_overwrite,
 )
@@ -98,7 +99,31 @@ def deduplicate_to_parquet(spark: SparkSession, source: str, target: str) -> Ded
     src_obs = Observation("read")
     df = read_parquet(spark, source).observe(src_obs, F.count(F.lit(1)).alias("rows"))
     written = _write_counted(df.dropDuplicates(), target, inputs=(source,), name="dedup")
-    return DedupReport(int(src_obs.get["rows"]), written)
+    report = DedupReport(int(src_obs.get["rows"]), written)
+    log.info("de-duplicated %s: %d rows read, %d removed", source, report.rows_read,
+             report.rows_removed)
+    return report
+
+
+@dataclass(frozen=True)
+class TaskTableReport:
+    lines: int
+    unparseable_lines: int
+    task_rows: int
+
+
+def write_task_events(lines: DataFrame, target: str) -> TaskTableReport:
+    """Parse event-log lines with the declared schema and replace ``target`` with one typed row
+    per TaskEnd; lines and unparseable lines are counted during the same pass."""
+    obs = Observation("event_lines")
+    parsed = parse_events(lines).observe(obs, F.count(F.lit(1)).alias("lines"),
+                                         F.count_if(~F.col("parsed")).alias("bad"))
+    rows = _write_counted(task_events(parsed), target, name="task_rows")
+    got = obs.get
+    report = TaskTableReport(int(got["lines"]), int(got["bad"]), rows)
+    log.info("task events: %d lines, %d unparseable, %d task rows", report.lines,
+             report.unparseable_lines, report.task_rows)
+    return report
 
 
 @dataclass

@@ -16,7 +16,7 @@ from contrail.operators import models, planning, routes, runs
 from contrail.operators.enrich import enrich
 from contrail.operators.report import distinct_values, group_count, numbered_preview, top_k_report
 from contrail.plans import jobs
-from contrail.sources.eventlog import parse_events, task_events
+from contrail.sources.eventlog import parse_events
 from contrail.sources.parquet import read_parquet, spread_small, sql_on_path, write_overwrite
 from contrail.streaming import flights as streams
 from contrail.streaming import runs as stream_runs
@@ -347,9 +347,8 @@ def heavy_hitter_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def task_events_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed TaskEnd rows written as a Parquet table; unparseable lines are counted and skipped."""
-    events = _events(spark, folder)
     target = fresh_dir(spark, "task-events")
-    write_overwrite(task_events(events), target)
+    jobs.write_task_events(read_table(spark, folder, EVENT_LOG), target)
     return spark.read.parquet(target)
 
 

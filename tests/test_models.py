@@ -52,3 +52,31 @@ def test_clusters_assign_every_origin_once(spark, sf001):
     origins = flights.filter("Origin IS NOT NULL AND UniqueCarrier IS NOT NULL").select("Origin").distinct().count()
     assert len(rows) == len({r["Origin"] for r in rows}) == origins
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_forecast_beats_flat_baseline_on_a_held_out_month(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    flights = spark.read.parquet(f"{sf001}/flight_legs.parquet")
+    scores = planning.forecast_backtest(flights, dt.date(2015, 11, 30), airports=10)
+    row = scores.agg(F.sum("mae").alias("m"), F.sum("flat_mae").alias("f"),
+                     F.min("days").alias("d")).first()
+    assert row["d"] == 31
+    assert row["m"] <= row["f"]
+
+
+def test_clusters_separate_better_than_an_arbitrary_split(spark, sf001):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.sql import functions as F
+
+    flights = spark.read.parquet(f"{sf001}/flight_legs.parquet")
+    clusters = planning.airport_traffic_clusters(flights, k=4)
+    feats = clusters.withColumn("log_dep", F.log1p("departures"))
+    vec = VectorAssembler(inputCols=["log_dep", "hhi", "peak_hour"], outputCol="raw").transform(feats)
+    vec = StandardScaler(inputCol="raw", outputCol="features").fit(vec).transform(vec)
+    ev = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    arbitrary = vec.withColumn("cluster", (F.abs(F.hash("Origin")) % 4).cast("int"))
+    assert ev.evaluate(vec) > ev.evaluate(arbitrary)
