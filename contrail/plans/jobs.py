@@ -197,22 +197,30 @@ class AuditInputs:
 
 def quality_suite(spark: SparkSession, a: AuditInputs) -> DataFrame:
     """The seven ordered audit steps over the raw, converted and enriched layers, every rule
-    reported with its step number."""
+    reported with its step number.
+
+    All the numbers come from one aggregation over the tagged inputs, so the whole audit is one
+    job that reads each layer once (the enriched table twice: for its counts and for the sorted
+    sample of distinct names). The schema step reads only the schema.
+    """
     fact_name, lookup_name = a.names
-    steps = [
-        q.check_source_sizes(a.raw_fact, a.raw_lookup, fact_name, lookup_name),
-        q.check_conversion_counts({fact_name: (a.raw_fact, a.fact),
-                                   lookup_name: (a.raw_lookup, a.lookup)}),
-        q.check_join_preserves_rows(a.fact, a.enriched),
-        q.check_schema_contract(spark, a.enriched, [FACT_KEY, LABEL], [LOOKUP_KEY]),
-        q.check_not_null(a.enriched, [FACT_KEY, LABEL]),
-        q.check_labels_not_blank(a.enriched, LABEL, a.sample),
-        q.check_row_count_bounds(a.enriched, a.low, a.high),
-    ]
-    out = q.with_step(steps[0], 1)
-    for i, s in enumerate(steps[1:], start=2):
-        out = out.unionByName(q.with_step(s, i))
-    return out
+    labels = [FACT_KEY, LABEL]
+    values, sample_flags = q.sample_input(a.enriched, LABEL, a.sample)
+    stats = (q.Stats()
+             .add("raw_fact", a.raw_fact).add("raw_lookup", a.raw_lookup)
+             .add("fact", a.fact).add("lookup", a.lookup)
+             .add("enriched", a.enriched, **q.null_flags(a.enriched, labels))
+             .add("sample", values, **sample_flags)
+             .table())
+    rows = (q.stepped(1, q.source_size_rows("raw_fact", "raw_lookup", fact_name, lookup_name))
+            + q.stepped(2, q.conversion_rows([(fact_name, "raw_fact", "fact"),
+                                              (lookup_name, "raw_lookup", "lookup")]))
+            + q.stepped(3, q.preserves_rows("fact", "enriched", "enriched"))
+            + q.stepped(4, q.schema_rows(a.enriched, labels, [LOOKUP_KEY]))
+            + q.stepped(5, q.not_null_rows(a.enriched, "enriched", labels))
+            + q.stepped(6, q.sample_rows(a.enriched, "sample", LABEL))
+            + q.stepped(7, q.bounds_rows("enriched", a.low, a.high, "enriched")))
+    return stats.select(F.inline(F.array(*rows)))
 
 
 class FlowFailed(RuntimeError):
