@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import truncate_label
+from contrail.operators.enrich import enrich
 
 
 def group_count(df: DataFrame, label: str, count_name: str = "flights") -> DataFrame:
@@ -24,6 +25,35 @@ def top_k_by_count(df: DataFrame, label: str, k: int = 5, count_name: str = "fli
     return group_count(df, label, count_name).orderBy(F.desc(count_name), label_order).limit(k)
 
 
+def label_counts(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
+                 label: str, *, how: str = "inner", out_label: str | None = None,
+                 count_name: str = "flights") -> DataFrame:
+    """Rows of the enriched table per label, without building the enriched table.
+
+    Equal to ``group_count(enrich(fact, lookup, ...), label)``: the fact is first reduced to one
+    row per key with its row count (partial aggregation, one column read), that small table is
+    joined to the lookup, and counts are summed per label. A key listed twice in the lookup
+    still counts its facts twice, and with ``how='left'`` unmatched facts form the null group.
+    """
+    out_label = out_label or label
+    per_key = fact.groupBy(fact_key).agg(F.count(F.lit(1)).alias("__n"))
+    names = lookup.select(lookup_key, label)
+    joined = enrich(per_key, names, fact_key, lookup_key, how=how, strategy="broadcast",
+                    rename={label: out_label})
+    return (joined.groupBy(out_label)
+            .agg(F.sum("__n").cast("bigint").alias(count_name)))
+
+
+def top_k_of_counts(counts: DataFrame, label: str, k: int = 5, width: int | None = 28,
+                    out_label: str = "airline_name", count_name: str = "flights") -> DataFrame:
+    """Ranked top-k of an already counted table, ties by label ascending with null last."""
+    top = counts.orderBy(F.desc(count_name), F.asc_nulls_last(label)).limit(k)
+    ranked = rank_rows(top, [F.desc(count_name), F.asc_nulls_last(label)])
+    shown = truncate_label(label, width) if width else F.col(label)
+    return ranked.select(F.col("rank").cast("int"), shown.alias(out_label),
+                         F.col(count_name).cast("bigint"))
+
+
 def rank_rows(top: DataFrame, order: list, rank_name: str = "rank") -> DataFrame:
     """Number the rows of an already bounded table 1..n in ``order``; ties get distinct numbers."""
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))

@@ -14,7 +14,9 @@ from contrail.operators import approx, compare, flights as fl, graph, lookups, p
 from contrail.operators import quality as q
 from contrail.operators import models, planning, routes, runs
 from contrail.operators.enrich import enrich
-from contrail.operators.report import distinct_values, group_count, numbered_preview, top_k_report
+from contrail.operators.report import (
+    distinct_values, label_counts, numbered_preview, top_k_of_counts,
+)
 from contrail.plans import jobs
 from contrail.sources.eventlog import parse_events
 from contrail.sources.parquet import read_parquet, spread_small, sql_on_path, write_overwrite
@@ -116,24 +118,30 @@ def enrich_output_equivalence(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reports on the enriched output ----------------------------------------------------------
 
+def _name_counts(spark: SparkSession, folder: str, how: str) -> DataFrame:
+    """Enriched flights per airline name, from per-code counts (see ``report.label_counts``)."""
+    return label_counts(_flights_in_place(spark, folder), _carriers(spark, folder), FACT_KEY,
+                        LOOKUP_KEY, LOOKUP_LABEL, how=how, out_label=LABEL)
+
+
 def top_carriers_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Five airline names with most flights in the broadcast output, long names shortened."""
-    return top_k_report(enriched_broadcast(spark, folder), LABEL, 5)
+    """Five airline names with most flights in the broadcast (inner) output, long names shortened."""
+    return top_k_of_counts(_name_counts(spark, folder, "inner"), LABEL, 5)
 
 
 def flights_per_airline_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched flights per airline name; unmatched flights form the null group."""
-    return group_count(enriched_shuffle(spark, folder), LABEL)
+    """Enriched (left-joined) flights per airline name; unmatched flights form the null group."""
+    return _name_counts(spark, folder, "left")
 
 
 def distinct_airline_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct airline names of the enriched flights, null included."""
-    return distinct_values(enriched_shuffle(spark, folder), LABEL)
+    """Distinct airline names of the left-joined flights, null included."""
+    return distinct_values(_name_counts(spark, folder, "left"), LABEL)
 
 
 def airline_name_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """First five distinct airline names, ascending by code point with null first."""
-    return numbered_preview(enriched_broadcast(spark, folder), LABEL, 5)
+    """First five distinct airline names of the inner join, ascending with null first."""
+    return numbered_preview(_name_counts(spark, folder, "inner"), LABEL, 5)
 
 
 def unmatched_flights(spark: SparkSession, folder: str) -> DataFrame:
