@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = ["flight_legs", "carrier_codes", "airports", "job_event_log"]
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
-               "BOOLEAN": "boolean", "DATE": "date"}
+               "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp_ntz"}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
