@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A measure is a whole number only when it is an optional minus sign followed by ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 # Blank: nothing but characters U+0000 .. U+0020 (what the JVM's String.trim removes).
 BLANK_TEXT = r"\A[\x00-\x20]*\z"
 
