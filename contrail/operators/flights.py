@@ -120,26 +120,50 @@ def tail_daily_utilisation(flights: DataFrame) -> DataFrame:
             ))
 
 
-def aircraft_turnaround_gaps(flights: DataFrame) -> DataFrame:
+def aircraft_turnaround_gaps(flights: DataFrame, partitions: int | None = None) -> DataFrame:
     """Scheduled ground time between consecutive legs of one aircraft on one day.
 
     Exact repeated rows count once. Legs are ordered by scheduled departure, then Origin, Dest
     and flight number, with the remaining columns as a final tie-break so numbering is stable.
+
+    No (tail, day) group is ever handled by one task as a whole, since junk tail numbers can
+    gather many legs: the legs are range-partitioned by their full order, numbered and lagged
+    within each (partition, tail, day) piece, and pieces are stitched together from a small
+    summary (rows and last leg per piece) that carries numbering offsets and the previous leg
+    across partition boundaries.
     """
     cols = flights.columns
     legs = (flights.filter((F.col("Cancelled") == 0) & F.col("TailNum").isNotNull())
             .withColumn("flight_date", flight_date())
             .filter(F.col("flight_date").isNotNull())
             .dropDuplicates(cols))
-    tie_break = [c for c in cols if c not in ("CRSDepTime", "Origin", "Dest", "FlightNum")]
-    order = [F.asc_nulls_last(c) for c in ["CRSDepTime", "Origin", "Dest", "FlightNum"]]
-    order += [F.asc_nulls_last(c) for c in tie_break]
-    w = Window.partitionBy("TailNum", "flight_date").orderBy(*order)
-    seq = (legs.select(
-        "TailNum", "flight_date", "Origin", "CRSDepTime",
-        F.row_number().over(w).alias("leg_no"),
-        F.lag("Dest").over(w).alias("prev_dest"),
-        F.lag("CRSArrTime").over(w).alias("prev_arr")))
+    keys = ["CRSDepTime", "Origin", "Dest", "FlightNum"]
+    order = [F.asc_nulls_last(c) for c in keys + [c for c in cols if c not in keys]]
+    n = partitions or int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = (legs.repartitionByRange(n, F.col("TailNum"), F.col("flight_date"), *order)
+              .withColumn("piece", F.spark_partition_id()))
+    group = ["TailNum", "flight_date"]
+    w = Window.partitionBy("piece", *group).orderBy(*order)
+    local = ranged.select(*group, "piece", "Origin", "Dest", "CRSDepTime", "CRSArrTime",
+                          F.row_number().over(w).alias("pos"),
+                          F.lag("Dest").over(w).alias("prev_dest"),
+                          F.lag("CRSArrTime").over(w).alias("prev_arr"))
+    pieces = local.groupBy("piece", *group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max_by(F.struct("Dest", "CRSArrTime"), "pos").alias("last"))
+    across = Window.partitionBy(*group).orderBy("piece")
+    stitched = pieces.select(
+        "piece", *group,
+        F.coalesce(F.sum("rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("offset"),
+        F.lag("last").over(across).alias("before"))
+    seq = (local.join(stitched, ["piece", *group])
+           .select(*group, "Origin", "CRSDepTime",
+                   (F.col("pos") + F.col("offset")).alias("leg_no"),
+                   F.when(F.col("pos") == 1, F.col("before.Dest")).otherwise(F.col("prev_dest"))
+                   .alias("prev_dest"),
+                   F.when(F.col("pos") == 1, F.col("before.CRSArrTime"))
+                   .otherwise(F.col("prev_arr")).alias("prev_arr")))
     return (seq.filter(F.col("leg_no") >= 2).select(
         "TailNum", "flight_date", F.col("leg_no").cast("int"), "prev_dest", "Origin",
         (hhmm_minutes("CRSDepTime") - hhmm_minutes("prev_arr")).cast("int").alias("gap_minutes"),
