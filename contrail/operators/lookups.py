@@ -7,7 +7,7 @@ lookup, so the joins here move at most one row per distinct code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import is_blank, truncate_label
@@ -76,7 +76,7 @@ def join_key_skew(fact: DataFrame, lookup: DataFrame, partitions: int,
     per_code = fact_code_counts(fact, fact_key)
     copies = (lookup.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias("lookup_rows")))
-    total = F.sum("flights").over(Window.partitionBy())
+    total = F.lit(fact.count())
     joined = per_code.join(small_side(copies), per_code[fact_key] == copies[key], "left")
     return joined.select(
         fact_key, F.col("flights").cast("bigint"),
