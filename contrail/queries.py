@@ -46,10 +46,12 @@ def _flights_in_place(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """The carrier lookup."""
     return read_table(spark, folder, CARRIERS)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-log lines parsed with the declared schema."""
     return parse_events(read_table(spark, folder, EVENT_LOG))
 
 
@@ -61,13 +63,14 @@ def enriched_broadcast(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_shuffle(spark: SparkSession, folder: str) -> DataFrame:
     """Flights left-joined to carrier names with both sides shuffled by code (not written)."""
-    return enrich(_flights(spark, folder, spread=True), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
-                  how="left", strategy="shuffle", rename={LOOKUP_LABEL: LABEL})
+    return enrich(_flights(spark, folder, spread=True), _carriers(spark, folder), FACT_KEY,
+                  LOOKUP_KEY, how="left", strategy="shuffle", rename={LOOKUP_LABEL: LABEL})
 
 
 # --- enrichment jobs -------------------------------------------------------------------------
 
 def _enrich_job(spark: SparkSession, folder: str, how: str, strategy: str) -> DataFrame:
+    """Run the enrichment job into a fresh folder and read its output back."""
     out = fresh_dir(spark, f"enriched-{strategy}")
     jobs.enrich_to_parquet(spark, table_path(folder, FLIGHTS), table_path(folder, CARRIERS), out,
                            how=how, strategy=strategy)
@@ -125,7 +128,7 @@ def _name_counts(spark: SparkSession, folder: str, how: str) -> DataFrame:
 
 
 def top_carriers_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Five airline names with most flights in the broadcast (inner) output, long names shortened."""
+    """Five airline names with most flights in the inner-joined output, long names shortened."""
     return top_k_of_counts(_name_counts(spark, folder, "inner"), LABEL, 5)
 
 
@@ -152,49 +155,60 @@ def unmatched_flights(spark: SparkSession, folder: str) -> DataFrame:
 # --- lookup health ---------------------------------------------------------------------------
 
 def duplicate_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup codes listed more than once: each extra row multiplies matching flights in a join."""
     return lookups.duplicate_codes(_carriers(spark, folder))
 
 
 def unmatched_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per carrier code that matches no lookup code, to find codes missing from the list."""
     return lookups.unmatched_codes(_flights(spark, folder), _carriers(spark, folder))
 
 
 def join_fanout_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra enriched rows each duplicated lookup code creates."""
     return lookups.join_fanout(_flights(spark, folder), _carriers(spark, folder))
 
 
 def unused_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows whose code no flight uses."""
     return lookups.unused_codes(_flights(spark, folder), _carriers(spark, folder))
 
 
 def flag_blank_carrier_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup row, flagged when its description is missing or blank."""
     return lookups.flag_blank_labels(_carriers(spark, folder))
 
 
 def truncate_carrier_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup row with its description shortened to 28 characters for display."""
     return lookups.truncate_labels(_carriers(spark, folder))
 
 
 # --- quality checks on the enriched output ---------------------------------------------------
 
 def check_enrich_preserves_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the broadcast enrichment has as many rows as the flights."""
     return q.check_join_preserves_rows(_flights(spark, folder), enriched_broadcast(spark, folder))
 
 
 def check_enriched_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the enriched output has the key and label columns and lacks the lookup key."""
     return q.check_schema_contract(spark, enriched_broadcast(spark, folder), [FACT_KEY, LABEL],
                                    [LOOKUP_KEY])
 
 
 def check_enriched_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the left-joined enrichment has no nulls in its key and label columns."""
     return q.check_not_null(enriched_shuffle(spark, folder), [FACT_KEY, LABEL])
 
 
 def check_airline_names_not_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the first five distinct airline names: at least one, none blank."""
     return q.check_labels_not_blank(enriched_broadcast(spark, folder), LABEL, 5)
 
 
 def check_row_count_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the enriched row count lies strictly between the default bounds."""
     return q.check_row_count_bounds(enriched_broadcast(spark, folder))
 
 
@@ -236,118 +250,147 @@ def validate_and_quarantine_flights(spark: SparkSession, folder: str) -> DataFra
 
 
 def flight_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, 'NA' texts, non-numeric texts and distinct values of every flight column."""
     return profile.column_profile(_flights(spark, folder, spread=True))
 
 
 # --- flight analytics ------------------------------------------------------------------------
 
 def flights_per_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and cancellations per carrier code and calendar month."""
     return fl.flights_per_carrier_month(_flights(spark, folder))
 
 
 def carrier_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each carrier's operated flights arriving less than 15 minutes late."""
     return fl.carrier_on_time_rate(_flights(spark, folder))
 
 
 def cancellations_by_carrier_and_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled flights per carrier and cause, with their share of the carrier."""
     return fl.cancellations_by_carrier_and_cause(_flights(spark, folder))
 
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported arrival-delay minutes per cause for each carrier."""
     return fl.delay_cause_minutes_by_carrier(_flights(spark, folder))
 
 
 def departure_hour_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure delay and cancellations by scheduled departure hour."""
     return fl.departure_hour_delay_profile(_flights(spark, folder))
 
 
 def delay_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay per carrier and day of week."""
     return fl.delay_by_day_of_week(_flights(spark, folder))
 
 
 def airport_daily_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled departures and cancellations per origin airport and day."""
     return fl.airport_daily_departures(_flights(spark, folder))
 
 
 def tail_daily_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs flown, airborne minutes and carriers per aircraft and day."""
     return fl.tail_daily_utilisation(_flights(spark, folder, spread=True))
 
 
 def aircraft_turnaround_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled ground time between consecutive legs of each aircraft and day."""
     return fl.aircraft_turnaround_gaps(_flights(spark, folder, spread=True))
 
 
 def carrier_monthly_delay_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers ranked within each month by mean arrival delay, worst first."""
     return fl.carrier_monthly_delay_rank(_flights(spark, folder))
 
 
 def carrier_on_time_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's on-time rate over a trailing seven-day window, day by day."""
     return fl.carrier_on_time_rolling_7day(_flights(spark, folder))
 
 
 def carrier_delay_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days when a carrier's mean arrival delay is three deviations above its usual level."""
     return fl.carrier_delay_anomaly_days(_flights(spark, folder))
 
 
 def flights_rollup_by_year_month_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight counts at year, month and carrier levels with subtotals and total."""
     return fl.flights_rollup_by_year_month_carrier(_flights(spark, folder))
 
 
 def carrier_year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's flights in 2015 against 2014."""
     return fl.carrier_year_over_year_growth(_flights(spark, folder))
 
 
 def route_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and mean delays per directed route."""
     return routes.route_flight_counts(_flights(spark, folder))
 
 
 def top_routes_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's three busiest directed routes."""
     return routes.top_routes_per_carrier(_flights(spark, folder))
 
 
 def airport_carrier_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated each origin airport's departures are among carriers."""
     return routes.airport_carrier_concentration(_flights(spark, folder))
 
 
 def busiest_origin_airports(spark: SparkSession, folder: str) -> DataFrame:
-    return routes.busiest_origin_airports(_flights(spark, folder), read_table(spark, folder, AIRPORTS))
+    """The ten origin airports with most departures, with their names."""
+    return routes.busiest_origin_airports(_flights(spark, folder),
+                                          read_table(spark, folder, AIRPORTS))
 
 
 def route_distance_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed routes reported with more than one distance."""
     return routes.route_distance_consistency(_flights(spark, folder))
 
 
 def state_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and departure delay per origin state."""
     return routes.state_delay_summary(_flights(spark, folder), read_table(spark, folder, AIRPORTS))
 
 
 # --- graphs and estimates --------------------------------------------------------------------
 
 def route_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected networks of the undirected route graph."""
     return graph.connected_components(_flights(spark, folder))
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport importance by PageRank over the flight-weighted route graph."""
     return graph.pagerank(_flights(spark, folder))
 
 
 def min_hops_from_busiest_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest legs from the busiest origin airport to every reachable airport."""
     return graph.min_hops(_flights(spark, folder))
 
 
 def approx_distinct_tails_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier within a few percent."""
     return approx.approx_distinct_tails_per_carrier(_flights(spark, folder))
 
 
 def approx_delay_percentiles_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile departure delay per airport."""
     return approx.approx_delay_percentiles_by_airport(_flights(spark, folder))
 
 
 def sampled_flights_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per carrier estimated from a one-percent sample of rows."""
     return approx.sampled_flights_per_carrier(_flights(spark, folder))
 
 
 def heavy_hitter_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed routes carrying at least half a percent of all flights."""
     return approx.heavy_hitter_routes(_flights(spark, folder))
 
 
@@ -361,22 +404,27 @@ def task_events_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One metrics row per tagged job run in the event logs."""
     return compare.run_metrics(_events(spark, folder))
 
 
 def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Broadcast against shuffle runs per workload: speedup, time and memory saved."""
     return compare.strategy_comparison(compare.run_metrics(_events(spark, folder)))
 
 
 def stage_task_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Task count, median and longest task per logged stage."""
     return runs.stage_task_skew(_events(spark, folder))
 
 
 def task_failures_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and retried task attempts per logged application."""
     return runs.task_failures_per_run(_events(spark, folder))
 
 
 def incomplete_event_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Event logs without a clean application end or with unreadable lines."""
     return runs.incomplete_event_logs(_events(spark, folder))
 
 
@@ -443,7 +491,8 @@ FROM e, f
 
 CHECK_ENRICHED_SCHEMA_SQL = f"""
 WITH cols AS (SELECT column_name FROM (DESCRIBE {ENRICH_INNER_SQL})),
-rules AS (SELECT * FROM (VALUES ('has_column', 'UniqueCarrier', 1), ('has_column', 'AirlineName', 1),
+rules AS (SELECT * FROM (VALUES ('has_column', 'UniqueCarrier', 1),
+                                ('has_column', 'AirlineName', 1),
                                 ('lacks_column', 'Code', 2)) AS r(check_name, subject, kind))
 SELECT check_name, subject,
        (SELECT count(*) FROM cols WHERE column_name = subject)::BIGINT AS observed,
@@ -491,6 +540,7 @@ DISTINCT_FLIGHTS_SQL = "SELECT DISTINCT * FROM flight_legs"
 # --- streaming ---------------------------------------------------------------------------------
 
 def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The flight table read as a stream of files."""
     path = table_path(folder, FLIGHTS)
     return parquet_stream(spark, path, spark.read.parquet(path).schema)
 
@@ -504,6 +554,7 @@ def streaming_enrich_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_carrier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running flight counts per carrier code from a stream of flight files."""
     base = fresh_dir(spark, "stream-carrier-counts")
     streams.carrier_counts_stream(_flight_stream(spark, folder), f"{base}/out",
                                   f"{base}/checkpoint")
@@ -511,6 +562,7 @@ def streaming_carrier_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_departures_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per origin airport in daily event-time windows from a stream."""
     base = fresh_dir(spark, "stream-daily-departures")
     streams.daily_departures_stream(_flight_stream(spark, folder), f"{base}/out",
                                     f"{base}/checkpoint")
@@ -518,12 +570,14 @@ def streaming_daily_departures_windowed(spark: SparkSession, folder: str) -> Dat
 
 
 def streaming_dedup_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct flight row appended once from a stream, however late its repeats."""
     base = fresh_dir(spark, "stream-dedup")
     streams.dedup_stream(_flight_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
 def streaming_unmatched_code_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of flights whose carrier code matches no lookup code."""
     base = fresh_dir(spark, "stream-unmatched")
     streams.unmatched_codes_stream(_flight_stream(spark, folder), _carriers(spark, folder),
                                    f"{base}/out", f"{base}/checkpoint")
@@ -531,6 +585,7 @@ def streaming_unmatched_code_alerts(spark: SparkSession, folder: str) -> DataFra
 
 
 def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run job metrics maintained from event-log lines arriving as a stream."""
     path = table_path(folder, EVENT_LOG)
     lines = parquet_stream(spark, path, spark.read.parquet(path).schema)
     base = fresh_dir(spark, "stream-run-metrics")
@@ -557,10 +612,12 @@ def arrival_delay_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_departures_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's daily departures for the busiest origin airports."""
     return planning.daily_departures_forecast(_flights(spark, folder))
 
 
 def airport_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports grouped by hourly and carrier traffic profiles (k-means)."""
     return planning.airport_traffic_clusters(_flights(spark, folder))
 
 
