@@ -6,6 +6,7 @@ from contrail.functions.text import (
     is_blank,
     is_integer_text,
     measure,
+    operated,
     scheduled_departure,
     truncate_label,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "is_blank",
     "is_integer_text",
     "measure",
+    "operated",
     "scheduled_departure",
     "truncate_label",
 ]

@@ -55,6 +55,11 @@ def scheduled_departure(date: Column, hhmm: str | Column = "CRSDepTime") -> Colu
     return F.timestamp_add("MINUTE", hhmm_minutes(hhmm), date.cast("timestamp_ntz"))
 
 
+def operated() -> Column:
+    """True for a flight that was flown to its destination: neither cancelled nor diverted."""
+    return (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
+
+
 def is_blank(c: str | Column) -> Column:
     """True for null, empty, or only characters up to U+0020; never null.
 

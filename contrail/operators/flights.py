@@ -10,16 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions import flight_date, hhmm_minutes, measure
+from contrail.functions import flight_date, hhmm_minutes, measure, operated
 from contrail.functions.text import DATE_SQL, MINUTES_SQL, measure_sql
 
 ON_TIME_MINUTES = 15
 
 
-def _operated() -> F.Column:
-    return (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
-
-
 def _ratio(num, den) -> F.Column:
     """num / den as a double, null when den is 0 or null."""
     return F.try_divide(num, den).cast("double")
@@ -36,7 +32,7 @@ def flights_per_carrier_month(flights: DataFrame) -> DataFrame:
 def carrier_on_time_rate(flights: DataFrame) -> DataFrame:
     """Share of operated flights with a numeric arrival delay under 15 minutes, per carrier."""
     arr = measure("ArrDelay")
-    counted = _operated() & arr.isNotNull()
+    counted = operated() & arr.isNotNull()
     agg = flights.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(counted).alias("operated"),
@@ -88,7 +84,7 @@ def departure_hour_delay_profile(flights: DataFrame) -> DataFrame:
 def delay_by_day_of_week(flights: DataFrame) -> DataFrame:
     """Arrival delay per carrier and day of week, over operated flights with a numeric delay."""
     arr = measure("ArrDelay")
-    return (flights.filter(_operated() & arr.isNotNull())
+    return (flights.filter(operated() & arr.isNotNull())
             .groupBy("UniqueCarrier", "DayOfWeek").agg(
                 F.count(F.lit(1)).alias("flights"),
                 F.avg(arr).cast("double").alias("mean_arr_delay"),
@@ -172,7 +168,7 @@ def aircraft_turnaround_gaps(flights: DataFrame, partitions: int | None = None)
 
 def _operated_arrivals(flights: DataFrame) -> DataFrame:
     arr = measure("ArrDelay")
-    return (flights.filter(_operated() & arr.isNotNull() & F.col("UniqueCarrier").isNotNull())
+    return (flights.filter(operated() & arr.isNotNull() & F.col("UniqueCarrier").isNotNull())
             .withColumn("arr", arr))
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import measure
+from contrail.functions import measure, operated
 from contrail.workspace import fresh_dir
 
 # Fields known before departure; the only ones a model may read.
@@ -35,7 +35,7 @@ _NUMERIC = ["distance", "crs_elapsed"]
 def delay_examples(flights: DataFrame) -> DataFrame:
     """Operated flights with a numeric arrival delay, their pre-departure features and targets."""
     arr = measure("ArrDelay")
-    ex = flights.filter((F.col("Cancelled") == 0) & (F.col("Diverted") == 0) & arr.isNotNull())
+    ex = flights.filter(operated() & arr.isNotNull())
     dist, elapsed = measure("Distance"), measure("CRSElapsedTime")
     return ex.select(
         "Year",

@@ -72,7 +72,8 @@ def finish_metrics(partials: DataFrame) -> DataFrame:
                     F.col("shuffle_bytes").cast("bigint"), F.col("result_rows").cast("bigint")))
 
 
-def run_metrics_stream(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def run_metrics_stream(lines: DataFrame, output: str, checkpoint: str,
+                       every: str | None = None) -> StreamingQuery:
     """Keep ``output`` equal to the run metrics of every line received so far."""
     partials = _partials(lines)
 
@@ -80,4 +81,4 @@ def run_metrics_stream(lines: DataFrame, output: str, checkpoint: str) -> Stream
         finish_metrics(batch).write.mode("overwrite").parquet(output)
 
     writer = partials.writeStream.outputMode("complete").foreachBatch(write)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, every)
