@@ -4,6 +4,7 @@ Commands:
   convert CSV OUT [--files N] [--multiline]      CSV with header and inferred types -> Parquet
   enrich FACT LOOKUP OUT [--strategy S] [--how H] enrich a Parquet fact table from a lookup
   flow FLIGHTS_CSV CARRIERS_CSV WORK_DIR           convert, enrich both ways, report, audit
+  compare FACT LOOKUP WORK_DIR [--how H]           run both join strategies, time and compare
   query NAME FOLDER [--rows N]                     show one named query over a folder of tables
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master and settings are the
@@ -30,6 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     f = sub.add_parser("flow")
     f.add_argument("flights_csv"), f.add_argument("carriers_csv"), f.add_argument("work_dir")
     f.add_argument("--files", type=int)
+    cmp_ = sub.add_parser("compare")
+    cmp_.add_argument("fact"), cmp_.add_argument("lookup"), cmp_.add_argument("work_dir")
+    cmp_.add_argument("--how", default="left", choices=["inner", "left"])
     q = sub.add_parser("query")
     q.add_argument("name"), q.add_argument("folder"), q.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
@@ -55,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
                                                       args.work_dir, files=args.files)
             result.report.orderBy("rank").show(truncate=False)
             result.audit.orderBy("step").show(50, truncate=False)
+        elif args.command == "compare":
+            jobs.compare_strategies(spark, args.fact, args.lookup, args.work_dir,
+                                    how=args.how).show(truncate=False)
         else:
             fn = getattr(queries, args.name, None)
             if fn is None or args.name.startswith("_"):

@@ -9,6 +9,8 @@ inside an input path are refused before anything is written.
 from __future__ import annotations
 
 import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -296,3 +298,44 @@ def convert_enrich_report_audit(spark: SparkSession, flights_csv: str, carriers_
         except q.CheckFailed as exc:
             raise FlowFailed(f"audit failed at {exc}", report, audit) from exc
     return FlowResult(report, audit, paths)
+
+
+@contextmanager
+def job_group(spark: SparkSession, group: str, description: str | None = None):
+    """Tag the jobs run inside the block with ``group`` (such as 'enrich_flights/broadcast'),
+    so their stages can be found again in the event log by ``operators.compare.run_metrics``."""
+    sc = spark.sparkContext
+    sc.setJobGroup(group, description or group)
+    try:
+        yield
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+
+
+def compare_strategies(spark: SparkSession, fact_path: str, lookup_path: str, work_dir: str, *,
+                       workload: str = "enrich_flights", how: str = "left") -> DataFrame:
+    """Run the enrichment once per strategy with the same join type and compare the runs.
+
+    Each run is tagged ``<workload>/<strategy>`` for the event log and timed on the driver from
+    the start of its jobs to the commit of its output; the outputs are then compared as
+    multisets. One row per strategy: workload, strategy, seconds, output_rows, and whether the
+    two outputs hold the same rows.
+    """
+    from contrail.operators.compare import join_equivalence
+
+    outputs, rows = {}, []
+    for strategy in ("broadcast", "shuffle"):
+        out = f"{work_dir.rstrip('/')}/{workload}_{strategy}"
+        with job_group(spark, f"{workload}/{strategy}"):
+            started = time.perf_counter()
+            report = enrich_to_parquet(spark, fact_path, lookup_path, out, how=how,
+                                       strategy=strategy)
+            seconds = time.perf_counter() - started
+        outputs[strategy] = out
+        rows.append((workload, strategy, seconds, report.output_rows))
+    same = join_equivalence(spark.read.parquet(outputs["broadcast"]),
+                            spark.read.parquet(outputs["shuffle"])).first()["identical"]
+    return spark.createDataFrame(
+        [r + (bool(same),) for r in rows],
+        "workload string, strategy string, seconds double, output_rows bigint, identical boolean")

@@ -105,3 +105,13 @@ def test_month_partitions_replace_only_months_present(spark, sf001, scratch):
 def test_sql_on_path_needs_no_registered_table(spark, sf001):
     df = sql_on_path(spark, "SELECT count(*) AS n FROM {table}", f"{sf001}/carrier_codes.parquet")
     assert df.first()["n"] == spark.read.parquet(f"{sf001}/carrier_codes.parquet").count()
+
+
+def test_both_strategies_are_timed_tagged_and_compared(spark, sf0001, scratch):
+    out = jobs.compare_strategies(spark, f"{sf0001}/flight_legs.parquet",
+                                  f"{sf0001}/carrier_codes.parquet", f"{scratch}/cmp")
+    rows = {r["strategy"]: r for r in out.collect()}
+    assert set(rows) == {"broadcast", "shuffle"}
+    assert rows["broadcast"]["output_rows"] == rows["shuffle"]["output_rows"] > 0
+    assert all(r["identical"] and r["seconds"] > 0 for r in rows.values())
+    assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
