@@ -101,6 +101,24 @@ def near_miss_codes(fact: DataFrame, lookup: DataFrame, fact_key: str = "UniqueC
             .select(fact_key, F.col("match").alias(key), F.col("flights").cast("bigint")))
 
 
+
+def coverage_by_month(fact: DataFrame, lookup: DataFrame, fact_key: str = "UniqueCarrier",
+                      key: str = "Code") -> DataFrame:
+    """Per (Year, Month): flights, flights whose code matches a lookup code, and their share.
+
+    The fact is reduced to one row per month and code before it meets the distinct lookup
+    codes, so the join moves only those rows whatever the size of the fact table.
+    """
+    per_code = fact.groupBy("Year", "Month", fact_key).agg(F.count(F.lit(1)).alias("n"))
+    codes = (lookup.select(F.col(key).alias("__code")).filter(F.col("__code").isNotNull())
+             .distinct().withColumn("__known", F.lit(True)))
+    marked = per_code.join(small_side(codes), per_code[fact_key] == F.col("__code"), "left")
+    return (marked.groupBy("Year", "Month").agg(
+        F.sum("n").cast("bigint").alias("flights"),
+        F.coalesce(F.sum(F.when(F.col("__known"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("matched"))
+        .withColumn("matched_share", (F.col("matched") / F.col("flights")).cast("double")))
+
 # --- cross-check SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
 
 DUPLICATE_CARRIER_CODES_SQL = """
@@ -155,3 +173,12 @@ c AS (SELECT DISTINCT Code FROM carrier_codes WHERE Code IS NOT NULL)
 SELECT u.UniqueCarrier, c.Code, u.flights::BIGINT AS flights
 FROM u JOIN c ON upper(trim(u.UniqueCarrier)) = upper(trim(c.Code))
 """
+
+ENRICHMENT_COVERAGE_BY_MONTH_SQL = """
+SELECT Year, Month, count(*)::BIGINT AS flights,
+       count_if(UniqueCarrier IN (SELECT Code FROM carrier_codes WHERE Code IS NOT NULL))::BIGINT
+           AS matched,
+       (count_if(UniqueCarrier IN (SELECT Code FROM carrier_codes WHERE Code IS NOT NULL))
+        / count(*))::DOUBLE AS matched_share
+FROM flight_legs GROUP BY Year, Month
+"""

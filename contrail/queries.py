@@ -626,6 +626,11 @@ def join_key_skew(spark: SparkSession, folder: str, partitions: int = 200) -> Da
     return lookups.join_key_skew(_flights(spark, folder), _carriers(spark, folder), partitions)
 
 
+def enrichment_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's flights whose carrier code matches a lookup code."""
+    return lookups.coverage_by_month(_flights(spark, folder), _carriers(spark, folder))
+
+
 def near_miss_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched carrier codes that match a lookup code after trimming and upper-casing."""
     return lookups.near_miss_codes(_flights(spark, folder), _carriers(spark, folder))
