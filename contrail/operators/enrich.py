@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -109,19 +109,25 @@ def enrich(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, *
 def hot_key_splits(fact: DataFrame, key: str, partitions: int | None = None) -> dict:
     """Sub-key counts for the keys that hold more than one partition's fair share of rows.
 
-    One aggregate over the key column (partially aggregated per task) counts rows per key; a
-    key with share ``s`` of all rows gets ``ceil(s * partitions)`` sub-keys. Only keys above
-    ``1 / partitions`` qualify, so at most ``partitions`` keys come back to the driver.
+    One job: rows per key are counted with partial aggregation while the total is observed,
+    and only the ``partitions`` largest keys come back to the driver. At most ``partitions``
+    keys can exceed ``1 / partitions`` of the rows, so every hot key is among them. A key with
+    share ``s`` of all rows gets ``ceil(s * partitions)`` sub-keys.
     """
     spark = fact.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col(key).isNotNull())
-    total = fact.count()
-    if total == 0 or n <= 1:
+    if n <= 1:
+        return {}
+    total_obs = Observation("hot_keys_total")
+    counted = fact.select(key).observe(total_obs, F.count(F.lit(1)).alias("rows"))
+    largest = (counted.filter(F.col(key).isNotNull())
+               .groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+               .orderBy(F.desc("rows")).limit(n).collect())
+    total = int(total_obs.get["rows"])
+    if total == 0:
         return {}
     fair = total / n
-    hot = per_key.filter(F.col("rows") > F.lit(fair)).collect()
-    return {r[key]: min(n, int(-(-r["rows"] // fair))) for r in hot}
+    return {r[key]: min(n, int(-(-r["rows"] // fair))) for r in largest if r["rows"] > fair}
 
 
 def _salted_merge_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
