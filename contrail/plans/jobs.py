@@ -23,7 +23,8 @@ from contrail.operators.report import top_k_report
 from contrail.sources.csv import read_csv_inferred, read_csv_text
 from contrail.sources.eventlog import parse_events, task_events
 from contrail.sources.parquet import (
-    check_output_path, read_parquet, write_overwrite, write_partitions_overwrite,
+    check_output_path, check_replaceable, read_parquet, write_overwrite,
+    write_partitions_overwrite,
 )
 from contrail.tables import FACT_KEY, LABEL, LOOKUP_KEY, LOOKUP_LABEL
 
@@ -153,6 +154,7 @@ def validate_and_quarantine(spark: SparkSession, flights: DataFrame, carriers: D
         obs, F.count_if(ok).alias("valid"), F.count_if(~ok).alias("quarantined"),
         *[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in RULES])
     check_output_path(target, inputs)
+    check_replaceable(target)
     observed.write.mode("overwrite").partitionBy("status").parquet(target)
     counts = obs.get
     log.info("validated flights: %d valid, %d quarantined", counts["valid"],

@@ -39,6 +39,9 @@ def write_csv(df: DataFrame, path: str, *, files: int | None = None) -> None:
     Null becomes an empty field, an empty string a quoted empty field, and leading or trailing
     spaces are kept (Spark's writer trims them unless told otherwise).
     """
+    from contrail.sources.parquet import check_replaceable
+
+    check_replaceable(path)
     if files is not None:
         df = df.repartition(files)
     (df.write.mode("overwrite")

@@ -24,6 +24,30 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
             raise ValueError(f"output {output!r} equals or lies inside input {src!r}")
 
 
+def _is_table_entry(name: str) -> bool:
+    return (name.startswith(("part-", "_", ".")) or "=" in name
+            or name.endswith((".parquet", ".csv", ".json", ".crc")))
+
+
+def check_replaceable(path: str) -> None:
+    """Refuse to replace a local folder that holds anything but a table's own files.
+
+    Overwriting deletes the target first; a mistyped target such as a home or data folder must
+    not be wiped. A table folder holds only data files, partition folders (``key=value``) and
+    marker files, so anything else stops the write. Paths on other file systems are left to
+    their own permissions.
+    """
+    local = _norm(path)
+    if "://" in local or not os.path.exists(local):
+        return
+    if not os.path.isdir(local):
+        raise ValueError(f"{path!r} exists and is not a folder; refusing to replace it")
+    foreign = [n for n in os.listdir(local) if not _is_table_entry(n)]
+    if foreign:
+        raise ValueError(f"{path!r} holds files that are not part of a table "
+                         f"({', '.join(sorted(foreign)[:3])}); refusing to replace it")
+
+
 def write_overwrite(df: DataFrame, path: str, *, files: int | None = None,
                     inputs: Iterable[str] = ()) -> None:
     """Write Parquet, replacing everything at ``path``.
@@ -33,6 +57,7 @@ def write_overwrite(df: DataFrame, path: str, *, files: int | None = None,
     so a rerun after a failure replaces whatever an earlier attempt left.
     """
     check_output_path(path, inputs)
+    check_replaceable(path)
     if files is not None:
         if files < 1:
             raise ValueError("files must be at least 1")
@@ -49,6 +74,7 @@ def write_partitions_overwrite(df: DataFrame, path: str, partition_by: list[str]
     task sorts its own rows by the partition columns and writes the folders it touches.
     """
     check_output_path(path, inputs)
+    check_replaceable(path)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

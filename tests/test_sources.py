@@ -115,3 +115,16 @@ def test_both_strategies_are_timed_tagged_and_compared(spark, sf0001, scratch):
     assert rows["broadcast"]["output_rows"] == rows["shuffle"]["output_rows"] > 0
     assert all(r["identical"] and r["seconds"] > 0 for r in rows.values())
     assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
+
+
+def test_a_folder_with_foreign_files_is_never_replaced(spark, sf0001, scratch):
+    target = f"{scratch}/notes"
+    os.makedirs(target)
+    with open(f"{target}/notes.txt", "w") as fh:
+        fh.write("not a table")  # made up for the test
+    flights = spark.read.parquet(f"{sf0001}/carrier_codes.parquet")
+    with pytest.raises(ValueError, match="refusing"):
+        write_overwrite(flights, target)
+    assert os.path.exists(f"{target}/notes.txt")
+    write_overwrite(flights, f"{scratch}/table")
+    write_overwrite(flights, f"{scratch}/table")
