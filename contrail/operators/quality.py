@@ -142,19 +142,7 @@ def check_schema_contract(spark: SparkSession, df: DataFrame, required: Sequence
     ``types`` optionally names the expected simple type of a required column, such as 'string';
     a present column of another type then fails. Only the schema is read, never the data.
     """
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    types = dict(types or {})
-    rows = []
-    for c in required:
-        present = c in fields
-        want = types.get(c)
-        ok = present and (want is None or fields[c] == want)
-        rows.append(("has_column", c, int(present),
-                     "present" if want is None else f"present as {want}", ok))
-    for c in forbidden:
-        present = c in fields
-        rows.append(("lacks_column", c, int(present), "absent", not present))
-    return spark.createDataFrame(rows, CHECK_SCHEMA)
+    return _rows(spark.range(1), schema_rows(df, required, forbidden, types))
 
 
 def null_flags(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

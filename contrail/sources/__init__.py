@@ -4,6 +4,7 @@ from contrail.sources.csv import inferred_types, read_csv_inferred, read_csv_tex
 from contrail.sources.eventlog import EVENT_SCHEMA, parse_events, task_events
 from contrail.sources.parquet import (
     check_output_path,
+    check_replaceable,
     read_parquet,
     spread_small,
     sql_on_path,
@@ -15,6 +16,7 @@ __all__ = [
     "EVENT_SCHEMA",
     "inferred_types",
     "check_output_path",
+    "check_replaceable",
     "read_parquet",
     "spread_small",
     "parse_events",
