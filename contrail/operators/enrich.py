@@ -97,8 +97,11 @@ def enrich(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, *
         side = F.broadcast(lookup)
         joined = fact.join(side, fact[fact_key] == side[lookup_key], how).drop(side[lookup_key])
     else:
-        splits = (hot_key_splits(fact, fact_key) if salt == "auto"
-                  else ({} if salt == 1 else None))
+        if salt == "auto":
+            # A stream cannot be counted ahead of the join; its micro-batches are joined unsplit.
+            splits = {} if fact.isStreaming else hot_key_splits(fact, fact_key)
+        else:
+            splits = {} if salt == 1 else None
         joined = _salted_merge_join(fact, lookup, fact_key, lookup_key, how, splits,
                                     salt if isinstance(salt, int) else 1)
 
