@@ -9,6 +9,7 @@ Spark ML jobs; only the fitted coefficients reach the driver.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -67,10 +68,20 @@ def _saved(model: PipelineModel, path: str) -> PipelineModel:
     model keeps a training summary tied to the session, which can fail to serialize once the
     session has used observed metrics.
     """
+    _check_model_folder(path)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
+def _check_model_folder(path: str) -> None:
+    """Refuse to overwrite a local folder that is not a saved model (``metadata`` + ``stages``)."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.isdir(local) or not os.listdir(local):
+        return
+    if not {"metadata", "stages"} <= set(os.listdir(local)):
+        raise ValueError(f"{path!r} is not a saved model; refusing to replace it")
+
+
 @dataclass
 class ClassifierResult:
     model: PipelineModel
@@ -85,6 +96,8 @@ def train_delay_classifier(flights: DataFrame, train_year: int = 2014, test_year
 
     The model is saved to ``model_path`` (default a fresh folder under the work root).
     """
+    if model_path:
+        _check_model_folder(model_path)
     ex = delay_examples(flights)
     train = ex.filter(F.col("Year") == train_year)
     test = ex.filter(F.col("Year") == test_year)
@@ -116,6 +129,8 @@ def train_delay_regressor(flights: DataFrame, train_year: int = 2014, test_year:
     which minimises absolute error. A final stage shifts predictions by the median training
     residual. The baseline is the constant training median.
     """
+    if model_path:
+        _check_model_folder(model_path)
     ex = delay_examples(flights)
     train = ex.filter(F.col("Year") == train_year)
     test = ex.filter(F.col("Year") == test_year)

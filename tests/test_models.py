@@ -80,3 +80,15 @@ def test_clusters_separate_better_than_an_arbitrary_split(spark, sf001):
     ev = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
     arbitrary = vec.withColumn("cluster", (F.abs(F.hash("Origin")) % 4).cast("int"))
     assert ev.evaluate(vec) > ev.evaluate(arbitrary)
+
+
+def test_model_is_never_saved_over_other_files(spark, sf0001, tmp_path):
+    import pytest
+
+    target = tmp_path / "keep"
+    target.mkdir()
+    (target / "notes.txt").write_text("not a model")  # made up for the test
+    flights = spark.read.parquet(f"{sf0001}/flight_legs.parquet")
+    with pytest.raises(ValueError, match="not a saved model"):
+        models.train_delay_classifier(flights, model_path=str(target))
+    assert (target / "notes.txt").exists()
