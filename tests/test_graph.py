@@ -69,3 +69,17 @@ def test_min_hops_follow_direction_from_busiest_origin(spark):
              ("B", "C")]
     rows = {r["airport"]: r["hops"] for r in graph.min_hops(_flights(spark, pairs)).collect()}
     assert rows == {"H": 0, "A": 1, "B": 1, "C": 2, "D": 3}
+
+
+def test_long_chain_is_one_component_and_fully_reached(spark):
+    chain = [f"N{i:03d}" for i in range(150)]
+    pairs = list(zip(chain, chain[1:]))
+    rows = graph.connected_components(_flights(spark, pairs)).collect()
+    assert len(rows) == 150
+    assert {(r["component"], r["size"]) for r in rows} == {("N000", 150)}
+
+
+def test_pagerank_refuses_a_tolerance_it_cannot_reach(spark):
+    with pytest.raises(ArithmeticError):
+        graph.pagerank(_flights(spark, [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")] * 3),
+                       damping=0.5, tol=1e-300)
