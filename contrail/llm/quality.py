@@ -96,7 +96,7 @@ def trusted_ratios(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id",
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text",
-                  min_words: int = 50, max_repeated: int = 50, threshold: float = -0.5,
+                  min_words: int = 50, max_repeated: int = 50, threshold: float = -0.05,
                   most_trusted: int = 20_000) -> DataFrame:
     """``docs`` with the columns of base_counts (but not ``words``), ``base_failed``, ``score``
     and ``kept``.
