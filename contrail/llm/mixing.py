@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str],
     ``levels`` name the columns of the tree from the root down. ``tokens`` sizes a document; by
     default a token is four bytes of text, and a document has one at least. A document never goes
     past its leaf's budget, so a leaf may fall short by less than one document. Null levels
-    form a node named ''. Null keys and repeated rows are documents like any other.
+    form a node named ''. Null keys and repeated rows are documents like any other. A column of
+    ``docs`` named epoch is replaced.
     """
     names = [f"__level{i}" for i in range(len(levels))]
     size = tokens if tokens is not None else F.greatest(
@@ -106,4 +107,5 @@ def mix_sources(docs: DataFrame, levels: Sequence[str],
     last = (drawn.filter(F.col("__part") == F.col("__end"))
             .withColumn("__upto", F.col("__before") + F.sum("__tokens").over(upto))
             .filter(F.col("__upto") <= F.col("__rest")).withColumn("epoch", F.col("__epochs")))
-    return whole.select(*docs.columns, "epoch").unionByName(last.select(*docs.columns, "epoch"))
+    kept = [c for c in docs.columns if c != "epoch"]
+    return whole.select(*kept, "epoch").unionByName(last.select(*kept, "epoch"))

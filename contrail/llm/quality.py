@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 1 << 14
+PRIOR = 20.0
 _SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -74,8 +75,10 @@ def _cells(words: str) -> Column:
 
 def trusted_ratios(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id",
                    text: str = "text", most_trusted: int = 20_000) -> list[float]:
-    """Per cell, log(share among trusted documents / share among all), add-one smoothed.
+    """Per cell, log(share among trusted documents / share among all).
 
+    PRIOR is added to what trusted documents have in a cell and to what they would have if they
+    were like all others, so cells that are rare in them say little.
     Shares are counted over every document. Of the trusted keys, ``most_trusted`` at most are
     used, those of the smallest hash; this bounds what is sent to every task.
     """
@@ -87,16 +90,16 @@ def trusted_ratios(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id",
               .select("__trusted", F.explode(_cells("words")).alias("cell"))
               .groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.count("__trusted").alias("good"))
               .collect())
-    overall, good = [1] * CELLS, [1] * CELLS
+    total, trusted_total = sum(r["n"] for r in counts), sum(r["good"] for r in counts)
+    ratios = [0.0] * CELLS
     for row in counts:
-        overall[row["cell"]] += row["n"]
-        good[row["cell"]] += row["good"]
-    level = math.log(sum(overall) / sum(good))
-    return [math.log(g / n) + level for g, n in zip(good, overall)]
+        expected = trusted_total * row["n"] / total
+        ratios[row["cell"]] = math.log((row["good"] + PRIOR) / (expected + PRIOR))
+    return ratios
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text",
-                  min_words: int = 50, max_repeated: int = 50, threshold: float = -0.05,
+                  min_words: int = 50, max_repeated: int = 50, threshold: float = -0.08,
                   most_trusted: int = 20_000) -> DataFrame:
     """``docs`` with the columns of base_counts (but not ``words``), ``base_failed``, ``score``
     and ``kept``.
@@ -106,6 +109,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", t
     if their score, the mean log ratio of a word or pair, is at least ``threshold``. ``trusted``
     lists the keys of trusted documents; without any, nothing is told apart and every score is
     about 0. A text without words scores 0 and fails at the base. Null keys are never trusted.
+    Columns of ``docs`` that have the name of a new one, or are named words, are replaced.
     """
     ratios = trusted_ratios(docs, trusted, key=key, text=text, most_trusted=most_trusted)
     # One text constant, which Spark turns into an array once, keeps the plan small.

@@ -169,10 +169,9 @@ def encode_documents(docs: DataFrame, model_file: str, *, text: str = "text") ->
 
     ``ids`` equal what the sentencepiece library gives for the model, without sampling and closed
     by the end id; ``decoded`` is the text that the library makes of them. A null text counts as
-    empty and has the end id alone. The model is read on the driver and sent to the tasks.
+    empty and has the end id alone. Older columns of these two names are replaced. The model is read on the driver and sent to the tasks.
     """
-    if {"ids", "decoded"} & set(docs.columns):
-        raise ValueError("docs may not have columns named ids or decoded")
+    docs = docs.drop("ids", "decoded")
     with open(model_file, "rb") as f:
         model = f.read()
     sent = docs.sparkSession.sparkContext.broadcast((model, load_merges(model)))

@@ -9,16 +9,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import mixing, near_duplicates, passages, quality, queries, subwords
 from contrail.operators.graph import Steps
 from contrail.tables import read_table
 
 
+def _carried(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns beside ``doc``, the whole row, so that no new column can replace one."""
+    return docs.select(F.struct("*").alias("doc"), *names)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality.judge_quality(docs, queries.trusted_documents(spark, folder))
-    return judged.filter("kept").select(*docs.columns)
+    judged = quality.judge_quality(_carried(docs, "doc_id", "text"),
+                                   queries.trusted_documents(spark, folder))
+    return judged.filter("kept").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +40,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their target weights; small ones repeat, large ones give a part."""
-    mixed = mixing.mix_sources(queries.by_domain(docs), ["domain", "lang", "source"],
-                               queries.MIX_WEIGHTS)
-    return mixed.select(*docs.columns)
+    rows = queries.by_domain(_carried(docs, "doc_id", "text", "lang", "source"))
+    mixed = mixing.mix_sources(rows, ["domain", "lang", "source"], queries.MIX_WEIGHTS)
+    return mixed.select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
