@@ -135,16 +135,20 @@ def hot_key_splits(fact: DataFrame, key: str, partitions: int | None = None) ->
 
 def _salted_merge_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
                        how: str, splits: dict | None, uniform: int) -> DataFrame:
-    if splits is not None and not splits:
+    if splits is not None and not splits and how == "inner":
         side = lookup.hint("merge")
         return fact.join(side, fact[fact_key] == side[lookup_key], how).drop(side[lookup_key])
-    if splits is None:
-        buckets_fact = buckets_lookup = F.lit(uniform)
+    if not splits:
+        buckets_fact = buckets_lookup = F.lit(uniform if splits is None else 1)
     else:
         pairs = [x for k, v in splits.items() for x in (F.lit(k), F.lit(v))]
         table = F.create_map(*pairs)
         buckets_fact = F.coalesce(F.try_element_at(table, F.col(fact_key)), F.lit(1))
         buckets_lookup = F.coalesce(F.try_element_at(table, F.col(lookup_key)), F.lit(1))
+    # Null keys match nothing, so they spread over all partitions without copies of the lookup.
+    # Sixteen sub-keys a partition even out how they hash.
+    everywhere = 16 * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets_fact = F.when(F.col(fact_key).isNull(), everywhere).otherwise(buckets_fact)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn(_SALT, F.pmod(row_hash, buckets_fact).cast("int"))
     salted_lookup = lookup.withColumn(

@@ -1,9 +1,9 @@
 """Arrival-delay models trained with Spark ML on 2014 flights and scored on 2015 flights.
 
-Features use only what is known before departure: calendar fields, scheduled times, carrier,
-flight number, route endpoints, scheduled distance and elapsed time. Categorical fields are
-indexed and one-hot encoded (unseen values get their own slot), numeric ones get a missing
-flag, and everything is assembled into one sparse vector. Training and scoring are distributed
+Features use only what is known before departure: carrier, month, weekday, scheduled departure
+hour, distance and scheduled elapsed time. Categorical fields are indexed and one-hot encoded
+(unseen values get their own slot), missing numbers count as 0, and everything is assembled into
+one sparse vector. Training and scoring are distributed
 Spark ML jobs; only the fitted coefficients reach the driver.
 """
 
@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from contrail.functions import measure, operated
 from contrail.workspace import fresh_dir
 
-# Fields known before departure; the only ones a model may read.
-PRE_DEPARTURE = ["Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime", "UniqueCarrier",
-                 "FlightNum", "Origin", "Dest", "Distance", "CRSElapsedTime"]
-
 # Carrier, departure hour, month and weekday carry most of the signal; one-hot airports and
 # routes add thousands of sparse columns that overfit a year of training rows.
 _CATEGORICAL = ["UniqueCarrier", "dep_hour_c", "month_c", "dow_c"]

@@ -72,20 +72,6 @@ def with_rule_failures(flights: DataFrame, carriers: DataFrame, key: str = "Code
     return joined.select(*flights.columns, failed.alias("failed_rules"))
 
 
-def rule_failure_counts(checked: DataFrame) -> DataFrame:
-    """Rows failing each rule, one row per rule (zero included)."""
-    return checked.agg(*[
-        F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in RULES
-    ]).select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failed")) for r in RULES
-    ])).alias("r")).select("r.rule", "r.failed")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row: all columns equal, null equal to null, text exact."""
-    return df.dropDuplicates()
-
-
 # --- cross-check SQL (DuckDB) over the views ``flight_legs`` and ``carrier_codes`` ---
 
 _INT_COLUMNS = ["Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",

@@ -72,15 +72,13 @@ def enrich_to_parquet(spark: SparkSession, fact_path: str, lookup_path: str, out
     strategy; a missing label is an error. Reports both input counts and the output count.
     """
     check_output_path(output, (fact_path, lookup_path))
-    fact = read_parquet(spark, fact_path, spread=strategy != "broadcast")
+    fact = read_parquet(spark, fact_path)
     lookup = spark.read.parquet(lookup_path)
     rename = rename if rename is not None else {LOOKUP_LABEL: LABEL}
-    fact_obs = Observation("fact_rows")
-    counted_fact = fact.observe(fact_obs, F.count(F.lit(1)).alias("rows"))
-    joined = enrich(counted_fact, lookup, fact_key, lookup_key, how=how, strategy=strategy,
+    joined = enrich(fact, lookup, fact_key, lookup_key, how=how, strategy=strategy,
                     rename=rename)
     out_rows = _write_counted(joined, output, inputs=(fact_path, lookup_path), name="enriched")
-    report = EnrichReport(int(fact_obs.get["rows"]), lookup.count(), out_rows, strategy, how)
+    report = EnrichReport(fact.count(), lookup.count(), out_rows, strategy, how)
     log.info("enriched %s by %s (%s join): %d facts, %d lookup rows, %d output rows",
              fact_path, strategy, how, report.fact_rows, report.lookup_rows, report.output_rows)
     return report
@@ -165,11 +163,6 @@ def validate_and_quarantine(spark: SparkSession, flights: DataFrame, carriers: D
                             f"{target}/status=valid", f"{target}/status=quarantined")
 
 
-def read_valid(spark: SparkSession, result: ValidationResult) -> DataFrame:
-    """The valid rows with their original columns."""
-    return spark.read.parquet(result.valid_path).drop("failed_rules")
-
-
 def enrich_by_month(spark: SparkSession, flights: DataFrame, carriers: DataFrame, target: str,
                     inputs: tuple[str, ...] = ()) -> None:
     """Write carrier-enriched flights (left join) partitioned by Year and Month, replacing only

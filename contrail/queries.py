@@ -19,7 +19,7 @@ from contrail.operators.report import (
 )
 from contrail.plans import jobs
 from contrail.sources.eventlog import parse_events
-from contrail.sources.parquet import read_parquet, spread_small, sql_on_path, write_overwrite
+from contrail.sources.parquet import read_parquet, sql_on_path, write_overwrite
 from contrail.streaming import flights as streams
 from contrail.streaming import runs as stream_runs
 from contrail.streaming.common import parquet_stream
@@ -31,13 +31,9 @@ from contrail.functions.text import BLANK_SQL, TRUNCATE_SQL
 from contrail.workspace import fresh_dir
 
 
-def _flights(spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
-    """The flight legs; ``spread`` for row-heavy queries (see ``sources.parquet.spread_small``).
-
-    Cheap aggregations read the table as it is: their partial aggregation is lighter than the
-    exchange a spread would add.
-    """
-    return read_parquet(spark, table_path(folder, FLIGHTS), spread=spread)
+def _flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The flight legs."""
+    return read_parquet(spark, table_path(folder, FLIGHTS))
 
 
 def _flights_in_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +59,7 @@ def enriched_broadcast(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_shuffle(spark: SparkSession, folder: str) -> DataFrame:
     """Flights left-joined to carrier names with both sides shuffled by code (not written)."""
-    return enrich(_flights(spark, folder, spread=True), _carriers(spark, folder), FACT_KEY,
+    return enrich(_flights(spark, folder), _carriers(spark, folder), FACT_KEY,
                   LOOKUP_KEY, how="left", strategy="shuffle", rename={LOOKUP_LABEL: LABEL})
 
 
@@ -115,7 +111,7 @@ def enrich_output_equivalence(spark: SparkSession, folder: str) -> DataFrame:
 
     Both joins feed the comparison directly; writing them first would only add two passes.
     """
-    return compare.join_equivalence(spread_small(enriched_broadcast(spark, folder)),
+    return compare.join_equivalence(enriched_broadcast(spark, folder),
                                     enriched_shuffle(spark, folder))
 
 
@@ -149,7 +145,9 @@ def airline_name_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Left-joined flights that found no airline name."""
-    return enriched_shuffle(spark, folder).filter(F.col(LABEL).isNull())
+    joined = enrich(_flights(spark, folder), _carriers(spark, folder), FACT_KEY, LOOKUP_KEY,
+                    how="left", strategy="broadcast", rename={LOOKUP_LABEL: LABEL})
+    return joined.filter(F.col(LABEL).isNull())
 
 
 # --- lookup health ---------------------------------------------------------------------------
@@ -199,7 +197,10 @@ def check_enriched_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_enriched_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the left-joined enrichment has no nulls in its key and label columns."""
-    return q.check_not_null(enriched_shuffle(spark, folder), [FACT_KEY, LABEL])
+    keys = _flights(spark, folder).select(FACT_KEY)
+    joined = enrich(keys, _carriers(spark, folder), FACT_KEY, LOOKUP_KEY, how="left",
+                    strategy="broadcast", rename={LOOKUP_LABEL: LABEL})
+    return q.check_not_null(joined, [FACT_KEY, LABEL])
 
 
 def check_airline_names_not_blank(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,14 +245,14 @@ def deduplicate_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
 def validate_and_quarantine_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each basic field rule; valid and quarantined rows are written apart."""
     target = fresh_dir(spark, "flights-validated")
-    return jobs.validate_and_quarantine(spark, _flights(spark, folder, spread=True),
+    return jobs.validate_and_quarantine(spark, _flights(spark, folder),
                                         _carriers(spark, folder),
                                         target).rule_counts
 
 
 def flight_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, 'NA' texts, non-numeric texts and distinct values of every flight column."""
-    return profile.column_profile(_flights(spark, folder, spread=True))
+    return profile.column_profile(_flights(spark, folder))
 
 
 # --- flight analytics ------------------------------------------------------------------------
@@ -293,12 +294,12 @@ def airport_daily_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 def tail_daily_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Legs flown, airborne minutes and carriers per aircraft and day."""
-    return fl.tail_daily_utilisation(_flights(spark, folder, spread=True))
+    return fl.tail_daily_utilisation(_flights(spark, folder))
 
 
 def aircraft_turnaround_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled ground time between consecutive legs of each aircraft and day."""
-    return fl.aircraft_turnaround_gaps(_flights(spark, folder, spread=True))
+    return fl.aircraft_turnaround_gaps(_flights(spark, folder))
 
 
 def carrier_monthly_delay_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -598,7 +599,7 @@ def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2014, score 2015: exact example counts and the test AUC; the model is saved."""
     path = fresh_dir(spark, "delay-classifier")
-    r = models.train_delay_classifier(_flights(spark, folder, spread=True), model_path=path)
+    r = models.train_delay_classifier(_flights(spark, folder), model_path=path)
     return spark.createDataFrame([(r.n_train, r.n_test, r.auc)],
                                  "n_train bigint, n_test bigint, auc double")
 
@@ -606,7 +607,7 @@ def arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2014, test on 2015: example counts, MAE and the constant-median MAE."""
     path = fresh_dir(spark, "delay-regressor")
-    r = models.train_delay_regressor(_flights(spark, folder, spread=True), model_path=path)
+    r = models.train_delay_regressor(_flights(spark, folder), model_path=path)
     return spark.createDataFrame([(r.n_train, r.n_test, r.mae, r.baseline_mae)],
                                  "n_train bigint, n_test bigint, mae double, baseline_mae double")
 

@@ -6,7 +6,6 @@ from contrail.sources.parquet import (
     check_output_path,
     check_replaceable,
     read_parquet,
-    spread_small,
     sql_on_path,
     write_overwrite,
     write_partitions_overwrite,
@@ -18,7 +17,6 @@ __all__ = [
     "check_output_path",
     "check_replaceable",
     "read_parquet",
-    "spread_small",
     "parse_events",
     "read_csv_inferred",
     "read_csv_text",

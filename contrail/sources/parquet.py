@@ -91,19 +91,6 @@ def sql_on_path(spark: SparkSession, sql_template: str, path: str) -> DataFrame:
     return spark.sql(sql_template.format(table=f"parquet.`{path}`"))
 
 
-def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet row group is read by one task, so a small table stored as one row group would run
-    every later operator of its stage on one core. Below ``min_partitions`` (default: the
-    session's default parallelism) rows are spread round-robin; a large table, which already
-    yields thousands of splits, is returned unchanged, so this never adds a shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_parquet(spark: SparkSession, path: str, *, spread: bool = True) -> DataFrame:
-    """Read a Parquet table; small single-split tables are spread over the cluster's cores."""
-    df = spark.read.parquet(path)
-    return spread_small(df) if spread else df
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with the splits that its files give."""
+    return spark.read.parquet(path)

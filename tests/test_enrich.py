@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from contrail.operators.compare import join_equivalence
 from contrail.operators.enrich import enrich, measure_lookup
 from contrail.operators.report import top_k_by_count
+from contrail.plans import jobs
 
 # Made-up fact and lookup rows covering every key case the join must handle.
 FACT = [(1, "AA"), (2, "AA"), (3, "BB"), (4, "CC"), (5, "ZZ"), (6, None), (7, "aa"), (8, "DD"),
@@ -155,3 +156,31 @@ def test_hot_keys_are_split_in_proportion_to_their_share(spark):
         plain = enrich(fact, lookup, "k", "c", how=how, strategy="broadcast")
         assert join_equivalence(auto, plain).first()["identical"]
     assert enrich(fact, lookup, "k", "c", how="left", strategy="shuffle").count() == 1001 + 600
+
+
+def test_null_keys_spread_over_the_partitions_of_a_left_join(spark):
+    fact = spark.range(20000).selectExpr("CASE WHEN id % 2 = 0 THEN NULL ELSE concat('k', id % 50) "
+                                         "END AS k", "id")
+    lookup = spark.createDataFrame([(f"k{i}", f"n{i}") for i in range(50)], "c string, name string")
+    joined = enrich(fact, lookup, "k", "c", how="left", strategy="shuffle")
+    assert joined.count() == 20000 and joined.filter("k IS NULL AND name IS NULL").count() == 10000
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = (enrich(fact, lookup, "k", "c", how="left", strategy="shuffle")
+                 .filter("k IS NULL").selectExpr("spark_partition_id() AS p").groupBy("p").count())
+        assert max(r["count"] for r in parts.collect()) < 2 * 10000 / 8
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
+def test_job_reports_counts_with_an_empty_lookup(spark, tmp_path, how, strategy):
+    spark.createDataFrame([("a",), (None,)], "k string").write.parquet(f"{tmp_path}/f")
+    spark.createDataFrame([], "c string, name string").write.parquet(f"{tmp_path}/l")
+    report = jobs.enrich_to_parquet(spark, f"{tmp_path}/f", f"{tmp_path}/l", f"{tmp_path}/o", how=how,
+                                    strategy=strategy, fact_key="k", lookup_key="c",
+                                    rename={"name": "label"})
+    assert (report.fact_rows, report.lookup_rows) == (2, 0)
+    assert report.output_rows == (2 if how == "left" else 0)

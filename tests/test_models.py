@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from contrail.operators import models, planning
 
@@ -21,11 +22,14 @@ def test_classifier_auc_and_saved_model(spark, sf001):
     assert PipelineModel.load(path).transform(ex.limit(5)).count() == 5
 
 
-def test_features_are_pre_departure_only():
-    used = set(models.PRE_DEPARTURE)
-    assert not used & {"ArrDelay", "DepDelay", "DepTime", "ArrTime", "ActualElapsedTime",
-                       "AirTime", "TaxiIn", "TaxiOut", "CarrierDelay", "WeatherDelay",
-                       "NASDelay", "SecurityDelay", "LateAircraftDelay", "Cancelled", "Diverted"}
+def test_features_do_not_change_with_what_happens_after_departure(spark, sf0001):
+    flights = spark.read.parquet(f"{sf0001}/flight_legs.parquet").filter("DepDelay <> 'NA'")
+    later = ["DepTime", "DepDelay", "ArrTime", "ActualElapsedTime", "AirTime", "TaxiIn", "TaxiOut",
+             "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+    changed = flights.withColumns({c: F.lit("77") for c in later})
+    before, after = models.delay_examples(flights), models.delay_examples(changed)
+    assert before.count() > 0
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
 
 
 def test_regressor_beats_constant_median(spark, sf001):
