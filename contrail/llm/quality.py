@@ -55,7 +55,10 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
-    return (docs.withColumn("words", word_list(F.col(text)))
+    # The row number is never negative. It holds back filters on the results, which would
+    # otherwise put the splitting of the text inside every step over its words.
+    words = F.when(F.monotonically_increasing_id() >= 0, word_list(F.col(text)))
+    return (docs.withColumn("words", words)
             .withColumn("n_words", F.size("words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"))
