@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,11 +184,15 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     apart = steps.materialize(apart)
     open_ = (apart.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
              .filter("lo < hi").select("shingle"))
-    apart = steps.materialize(apart.join(open_, "shingle", "left_semi"))
-    member = F.struct("row_id", "size", "shared", "place", "comp")
+    # A row can't share more shingles with a partner than it has left here, so pairs that would
+    # have to share more are never formed.
+    left = F.count(F.lit(1)).over(Window.partitionBy("row_id"))
+    apart = steps.materialize(apart.join(open_, "shingle", "left_semi").withColumn("left", left))
+    member = F.struct("row_id", "size", "shared", "place", "comp", "left")
     rest = (apart.select("shingle", member.alias("a"))
             .join(apart.select("shingle", member.alias("b")), "shingle")
-            .filter("a.comp < b.comp").filter(_counts_for("a", "b", percent))
+            .filter("a.comp < b.comp AND least(a.shared, b.shared) <= least(a.left, b.left)")
+            .filter(_counts_for("a", "b", percent))
             .groupBy(F.col("a.row_id").alias("src"), F.col("b.row_id").alias("dst"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("least(a.shared, b.shared)")).alias("m"))
             .filter("n >= m").select("src", "dst"))
