@@ -10,14 +10,16 @@ a pair needs before its full sets are compared.
 The estimates come from a table of counts of fixed size, filled from every document. They only
 steer order and prefix length, so the result is exact whatever their error.
 
-Groups of copies never turn into all their pairs. Each shingle first proposes one partner, the
-most typical document that has it in its prefix; links found so join documents into components,
-and afterwards only pairs that lie in different components are still compared.
+Groups of copies never turn into all their pairs. Rows with equal sets are compared as one. Each
+shingle first proposes one partner, the most typical document that has it in its prefix; links
+found so join documents into components, and afterwards only pairs that lie in different
+components are still compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from contrail.operators.graph import Steps, component_labels
 
 CELLS = 1 << 18  # counts kept for the estimates: 2 MB, whatever the corpus
 MOST_SHARED = 8
+PARTS = 64  # of the rows with one set, so that a set that many rows share meets in no task
 
 
 def with_row_id(docs: DataFrame, name: str = "row_id") -> DataFrame:
@@ -76,18 +79,19 @@ def estimate_counts(docs: DataFrame, text: str, k: int) -> np.ndarray:
 
 def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
               counts: np.ndarray) -> DataFrame:
-    """Per row: set size, shared shingles asked for, how typical it is, and its prefix."""
+    """Per row: set size, shared shingles asked for, how typical it is, its prefix, and a digest
+    of the whole set."""
     usual = float(max(1.0, np.median(counts)))
     level = np.floor(16 * np.log2(1.0 + counts)).astype(np.uint64) << np.uint64(48)
     tables = docs.sparkSession.sparkContext.broadcast((level, counts / usual))
     schema = T.StructType([docs.schema["row_id"], docs.schema[key]]).add("size", T.IntegerType()) \
         .add("shared", T.IntegerType()).add("typical", T.FloatType()) \
-        .add("prefix", T.ArrayType(T.LongType()))
+        .add("prefix", T.ArrayType(T.LongType())).add("digest", T.BinaryType())
 
     def prefix(batches):
         level, load = tables.value
         for batch in batches:
-            size, shared, typical, prefixes, ends = [], [], [], [], [0]
+            size, shared, typical, prefixes, digests, ends = [], [], [], [], [], [0]
             for one in _sets(batch.column(text), k):
                 n = len(one)
                 need = -(-percent * n // 100)
@@ -98,6 +102,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
                 size.append(n)
                 shared.append(m)
                 typical.append(cost)
+                digests.append(blake2b(one.tobytes(), digest_size=16).digest())
                 prefixes.append(part)
                 ends.append(ends[-1] + len(part))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
@@ -105,7 +110,8 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
                 [batch.column("row_id"), batch.column(key), pa.array(size, pa.int32()),
                  pa.array(shared, pa.int32()), pa.array(typical, pa.float32()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(flat.view(np.int64)))],
+                                          pa.array(flat.view(np.int64))),
+                 pa.array(digests, pa.binary())],
                 names=schema.names)
 
     return docs.select("row_id", key, text).mapInArrow(prefix, schema)
@@ -160,8 +166,17 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     counts = estimate_counts(docs, text, words_per_shingle)
     table = steps.materialize(_prefixes(docs, key, text, words_per_shingle, percent, counts))
 
-    post = table.select("row_id", "size", "shared", "typical",
-                        F.posexplode("prefix").alias("place", "shingle"))
+    part = F.pmod("row_id", F.lit(PARTS)).alias("part")
+    equal = steps.materialize(
+        table.filter("size > 0").groupBy("digest", part).agg(
+            F.min("row_id").alias("row_id"),
+            F.min(F.struct(F.col(key).isNull(), F.col(key).alias("key"), F.col("row_id")))
+            .alias("first")))
+    one = steps.materialize(equal.groupBy("digest").agg(F.min("row_id").alias("row_id")))
+
+    post = (table.join(one, "row_id", "left_semi")
+            .select("row_id", "size", "shared", "typical",
+                    F.posexplode("prefix").alias("place", "shingle")))
     member = F.struct("typical", "row_id", "size", "shared", "place")
     popular = (post.groupBy("shingle")
                .agg(F.count(F.lit(1)).alias("n"), F.max(member).alias("p")).filter("n > 1"))
@@ -204,18 +219,17 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     more = steps.materialize(_links(rest, sets, percent))
     labels = steps.materialize(component_labels(links.unionByName(more), steps))
 
-    rows = table.select("row_id", key, F.col("size").cast("long").alias("n_shingles"))
-    linked = rows.join(labels.withColumnRenamed("id", "row_id"), "row_id")
-    best = (linked.groupBy("comp").agg(
-        F.min(key).alias("component_id"),
-        F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("row_id"))).alias("first")))
-    groups = labels.withColumnRenamed("id", "row_id").join(
-        best.select("comp", "component_id", F.col("first.row_id").alias("first_row")), "comp")
-    return (rows.join(groups, "row_id", "left")
+    comps = (one.join(labels.withColumnRenamed("id", "row_id"), "row_id", "left")
+             .select("digest", F.coalesce("comp", "row_id").alias("comp")))
+    members = equal.join(comps, "digest")
+    best = members.groupBy("comp").agg(F.min("first").alias("best"))
+    groups = members.join(best, "comp").select("digest", "part", "best")
+    return (table.select("row_id", key, F.col("size").cast("long").alias("n_shingles"), "digest",
+                         part).join(groups, ["digest", "part"], "left")
             .select("row_id", key, "n_shingles",
-                    F.when(F.col("comp").isNull(), F.col(key)).otherwise(F.col("component_id"))
+                    F.when(F.col("best").isNull(), F.col(key)).otherwise(F.col("best.key"))
                     .alias("component_id"),
-                    F.coalesce("first_row", "row_id").alias("first_row")))
+                    F.coalesce("best.row_id", "row_id").alias("first_row")))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
