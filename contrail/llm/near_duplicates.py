@@ -131,13 +131,18 @@ def _full_sets(docs: DataFrame, rows: DataFrame, text: str, k: int) -> DataFrame
             .mapInArrow(collect, "row_id bigint, whole array<bigint>"))
 
 
-def _counts_for(a: str, b: str, percent: int) -> Column:
+def _end(row: str, a: str, b: str, percent: int, m: str) -> str:
+    """SQL for where the part of ``row``'s order ends in which similar sets share m shingles."""
+    return (f"({row}.size - ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0D - 1e-9)"
+            f" + {m})")
+
+
+def _counts_for(a: str, b: str, percent: int, m: str | None = None) -> Column:
     """Whether a shingle at ``place`` lies in the part of both prefixes that this pair compares."""
-    overlap = f"ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0D - 1e-9)"
-    m = f"least({a}.shared, {b}.shared)"
+    m = m or f"least({a}.shared, {b}.shared)"
     return F.expr(f"100L * least({a}.size, {b}.size) >= {percent}L * greatest({a}.size, {b}.size)"
-                  f" AND {a}.place < {a}.size - {overlap} + {m}"
-                  f" AND {b}.place < {b}.size - {overlap} + {m}")
+                  f" AND {a}.place < {_end(a, a, b, percent, m)}"
+                  f" AND {b}.place < {_end(b, a, b, percent, m)}")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,18 +204,28 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     apart = steps.materialize(apart)
     open_ = (apart.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
              .filter("lo < hi").select("shingle"))
-    # A row can't share more shingles with a partner than it has left here, so pairs that would
-    # have to share more are never formed.
-    left = F.count(F.lit(1)).over(Window.partitionBy("row_id"))
-    apart = steps.materialize(apart.join(open_, "shingle", "left_semi").withColumn("left", left))
-    member = F.struct("row_id", "size", "shared", "place", "comp", "left")
+    # Of m shared shingles, the first in order has m - 1 others behind it in both rows, so it lies
+    # in the part that must share one. Only such shingles form pairs. The last ones before the
+    # end, often those of common passages, do not; they still count for pairs found.
+    behind = F.row_number().over(Window.partitionBy("row_id").orderBy(F.desc("place")))
+    apart = steps.materialize(apart.join(open_, "shingle", "left_semi")
+                              .withColumn("behind", behind))
+    member = F.struct("row_id", "size", "shared", "place", "comp", "behind")
+    m = "least(a.shared, b.shared)"
     rest = (apart.select("shingle", member.alias("a"))
             .join(apart.select("shingle", member.alias("b")), "shingle")
-            .filter("a.comp < b.comp AND least(a.shared, b.shared) <= least(a.left, b.left)")
-            .filter(_counts_for("a", "b", percent))
+            .filter(f"a.comp < b.comp AND {m} <= least(a.behind, b.behind)")
+            .filter(_counts_for("a", "b", percent, "1"))
             .groupBy(F.col("a.row_id").alias("src"), F.col("b.row_id").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("least(a.shared, b.shared)")).alias("m"))
-            .filter("n >= m").select("src", "dst"))
+            .agg(F.min(F.expr(m)).alias("m"),
+                 F.min(F.expr(_end("a", "a", "b", percent, m))).alias("x_end"),
+                 F.min(F.expr(_end("b", "a", "b", percent, m))).alias("y_end")))
+    lists = apart.groupBy("row_id").agg(F.collect_list(F.struct("place", "shingle")).alias("open"))
+    compared = "transform(filter({0}, s -> s.place < {0}_end), s -> s.shingle)"
+    rest = (rest.join(lists.select(F.col("row_id").alias("src"), F.col("open").alias("x")), "src")
+            .join(lists.select(F.col("row_id").alias("dst"), F.col("open").alias("y")), "dst")
+            .filter(f"size(array_intersect({compared.format('x')}, {compared.format('y')})) >= m")
+            .select("src", "dst"))
     rest = steps.materialize(rest)
     rows = rest.select(F.explode(F.array("src", "dst")).alias("row_id")).distinct()
     missing = steps.materialize(rows.join(sets, "row_id", "left_anti"))
