@@ -2,8 +2,7 @@
 
 An event log is one JSON object per line, told apart by its ``Event`` field. Lines are parsed
 with a declared schema (no inference pass); a line that is not valid JSON, such as the truncated
-last line of a run that was cut off, keeps its text in ``_corrupt_record`` and is counted, not
-fatal.
+last line of a run that was cut off, is marked and counted, not fatal.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # Fields of the listener events the job-run reports use, as Spark writes them.
 EVENT_SCHEMA = T.StructType([
     T.StructField("Event", T.StringType()),
@@ -42,18 +39,22 @@ EVENT_SCHEMA = T.StructType([
             T.StructField("Records Written", T.LongType()),
         ])),
     ])),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 JOB_GROUP = "spark.jobGroup.id"
 
 
 def parse_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``ev`` (the parsed event) and ``parsed`` (false for lines that are not valid JSON)."""
-    ev = F.from_json(F.col(line_col), EVENT_SCHEMA,
-                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return (lines.withColumn("ev", ev)
-            .withColumn("parsed", F.col("ev").isNotNull() & F.col(f"ev.{CORRUPT}").isNull()))
+    """Add ``ev`` (the parsed event) and ``parsed`` (false for lines that are not valid JSON).
+
+    Validity does not depend on the schema: a field of an unexpected type leaves the line valid,
+    and text after the JSON value makes it invalid. As the only element of an array, the value
+    must be followed by the array's end.
+    """
+    line = F.col(line_col)
+    alone = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
+    return (lines.withColumn("ev", F.from_json(line, EVENT_SCHEMA))
+            .withColumn("parsed", F.coalesce(F.size(alone) == 1, F.lit(False))))
 
 
 def read_event_log_files(spark: SparkSession, path: str,

@@ -2,9 +2,9 @@
 
 Lines can arrive in any order (a TaskEnd before the JobStart that tags its stage), so the stream
 keeps one partial aggregate per (log, stage): task time bounds and metric sums from TaskEnd
-lines, the job group from JobStart lines, and per log the application id. These combine by
-min, max and sum, which do not depend on arrival order. State is one row per logged stage;
-each micro-batch folds the partials into the finished metrics table.
+lines, the job groups that list the stage from JobStart lines, and per log the application id.
+These combine by min, max, sum and set union, which do not depend on arrival order. State is one
+row per logged stage; each micro-batch folds the partials into the finished metrics table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from contrail.sources.eventlog import JOB_GROUP, parse_events
 from contrail.streaming.common import run_available
 
 
-def _partials(lines: DataFrame) -> DataFrame:
+def stage_partials(lines: DataFrame) -> DataFrame:
+    """One partial aggregate per log and stage; stage -1 holds the log's application id."""
     ev = F.col("ev")
     parsed = parse_events(lines).filter(F.col("parsed"))
     kind = ev["Event"]
@@ -40,7 +41,7 @@ def _partials(lines: DataFrame) -> DataFrame:
         F.when(is_task, metrics["Output Metrics"]["Records Written"]).alias("written"),
         is_task.alias("is_task"))
     return rows.groupBy("log_path", "stage_id").agg(
-        F.min("tag").alias("tag"),
+        F.collect_set("tag").alias("tags"),
         F.min("app_id").alias("app_id"),
         F.count_if("is_task").alias("tasks"),
         F.min("launch_ms").alias("launch_ms"),
@@ -56,8 +57,8 @@ def finish_metrics(partials: DataFrame) -> DataFrame:
     """Fold per-stage partials into one row per log and job group (as ``run_metrics``)."""
     apps = (partials.filter(F.col("stage_id") == -1)
             .groupBy("log_path").agg(F.min("app_id").alias("app_id")))
-    tagged = partials.filter((F.col("stage_id") != -1) & F.col("tag").isNotNull()
-                             & (F.col("tasks") > 0))
+    tagged = (partials.filter((F.col("stage_id") != -1) & (F.col("tasks") > 0))
+              .withColumn("tag", F.explode("tags")))
     runs = (tagged.withColumn("workload", F.substring_index("tag", "/", 1))
             .withColumn("strategy", F.expr("substr(tag, instr(tag, '/') + 1)"))
             .groupBy("log_path", "workload", "strategy").agg(
@@ -75,7 +76,7 @@ def finish_metrics(partials: DataFrame) -> DataFrame:
 def run_metrics_stream(lines: DataFrame, output: str, checkpoint: str,
                        every: str | None = None) -> StreamingQuery:
     """Keep ``output`` equal to the run metrics of every line received so far."""
-    partials = _partials(lines)
+    partials = stage_partials(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finish_metrics(batch).write.mode("overwrite").parquet(output)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from contrail.operators.compare import run_metrics, strategy_comparison
 from contrail.sources.eventlog import parse_events, read_event_log_files
+from contrail.streaming.runs import finish_metrics, stage_partials
 
 ROOT = Path(__file__).resolve().parents[1]
 
@@ -52,3 +53,33 @@ def test_metrics_of_a_logged_strategy_comparison(spark, sf0001, tmp_path):
         run_metrics(parse_events(read_event_log_files(spark, str(logs))))).collect()
     assert [r["workload"] for r in comparison] == ["enrich_flights"]
     assert comparison[0]["speedup"] is not None
+
+
+def test_validity_of_lines_is_that_of_json_alone(spark):
+    lines = {'{"Event": "A", "Stage ID": 3}': True, '{"Event": "A", "Stage ID": "three"}': True,
+             '{"Event": {"x": 1}}': True, '{"Event": "A"} stray': False, '{"Event": "A"': False,
+             '{"Event": "A"},{"Event": "B"}': False, "": False, None: False}
+    rows = parse_events(spark.createDataFrame([(t,) for t in lines], "line string")).collect()
+    assert {r["line"]: r["parsed"] for r in rows} == lines
+
+
+def test_stage_shared_by_two_tagged_jobs_counts_for_both_in_batch_and_stream(spark):
+    def job(group, stages):
+        return {"Event": "SparkListenerJobStart", "Stage IDs": stages,
+                "Properties": {"spark.jobGroup.id": group}}
+
+    def task(stage, start, end):
+        return {"Event": "SparkListenerTaskEnd", "Stage ID": stage,
+                "Task Info": {"Launch Time": start, "Finish Time": end},
+                "Task Metrics": {"Peak Execution Memory": 5,
+                                 "Output Metrics": {"Records Written": 1}}}
+
+    events = [job("w/broadcast", [1, 2]), job("w/shuffle", [2, 3]), task(1, 0, 1000),
+              task(2, 1000, 3000), task(3, 3000, 4000)]
+    log = spark.createDataFrame([("log", i, json.dumps(e)) for i, e in enumerate(events)],
+                                "log_path string, line_no bigint, line string")
+    batch = {r["strategy"]: r for r in run_metrics(parse_events(log)).collect()}
+    stream = {r["strategy"]: r for r in finish_metrics(stage_partials(log)).collect()}
+    assert batch == stream
+    assert {k: (r["seconds"], r["result_rows"]) for k, r in stream.items()} == {
+        "broadcast": (3.0, 2), "shuffle": (3.0, 2)}
