@@ -36,11 +36,17 @@ PARTS = 64  # of the rows with one set, so that a set that many rows share meets
 
 
 def with_row_id(docs: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number the rows (with gaps). The numbers are the same each time when ``docs`` is read
-    from files; a frame that shuffles or samples must be written first."""
+    """Number the rows (with gaps), for use within one job over files. Another job may split the
+    files differently and so give a row another number; see stored_rows for numbers that last."""
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 
+def stored_rows(docs: DataFrame, steps: Steps, name: str = "row_id") -> DataFrame:
+    """``docs`` with numbered rows, written once, so that all jobs that read it see the same
+    numbers."""
+    return steps.materialize(with_row_id(docs, name))
+
+
 def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes."""
     for group in text_groups(texts):
@@ -155,7 +161,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
-                    words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+                    **options) -> DataFrame:
     """One row per row of ``docs``: (row_id, key, n_shingles, component_id, first_row).
 
     ``component_id`` is the smallest key that can be reached over links, its own included;
@@ -163,11 +169,17 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     its first row. A text of fewer words than a shingle has its whole word sequence as its only
     shingle; an empty or null text has none and links with nothing. Words are parted by ASCII
     white space, and A-Z count as a-z. Rows that repeat a key or are equal stay separate rows.
-    ``docs`` must be read from files (see with_row_id). Columns other than key and text are
-    not looked at.
+    Columns other than key and text are not looked at. Options: ``words_per_shingle`` (5) and
+    ``percent`` (80), the least similarity of a link.
     """
-    docs = with_row_id(docs.select(F.col(key), F.col(text)))
     steps = Steps(docs.sparkSession, "near-duplicates")
+    return _groups(stored_rows(docs.select(F.col(key), F.col(text)), steps), steps, key, text,
+                   **options)
+
+
+def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingle: int = 5,
+            percent: int = 80) -> DataFrame:
+    """The result of near_duplicates for stored rows (row_id, key, text)."""
     counts = estimate_counts(docs, text, words_per_shingle)
     table = steps.materialize(_prefixes(docs, key, text, words_per_shingle, percent, counts))
 
@@ -247,11 +259,15 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                     F.coalesce("best.row_id", "row_id").alias("first_row")))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
+                         **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one of the smallest key.
 
     Takes the options of near_duplicates. Documents without words all stay.
     """
-    found = near_duplicates(docs, **options)
+    steps = Steps(docs.sparkSession, "near-duplicates")
+    rows = stored_rows(docs, steps, "__row")
+    found = _groups(rows.select(F.col("__row").alias("row_id"), key, text), steps, key, text,
+                    **options)
     gone = found.filter("first_row <> row_id").select(F.col("row_id").alias("__row"))
-    return with_row_id(docs, "__row").join(gone, "__row", "left_anti").drop("__row")
+    return rows.join(gone, "__row", "left_anti").drop("__row")

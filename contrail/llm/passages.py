@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.near_duplicates import with_row_id
+from contrail.llm.near_duplicates import stored_rows
 from contrail.llm.text_arrays import WHITE_SPACE, TextGroup, byte_codes, span_hashes, text_groups
 from contrail.operators.graph import Steps
 
@@ -75,10 +75,15 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     A chunk's first place, in the order of rows and then of positions, is kept. Elsewhere the chunk is a repeat, also within one text.
     Neighbouring repeats join into one passage, which counts from ``min_bytes`` on. Empty and
     null texts have no chunks. Equal rows repeat each other, so all but the first are removed
-    whole. ``docs`` must be read from files (see near_duplicates.with_row_id).
+    whole.
     """
     steps = Steps(docs.sparkSession, "passages")
-    docs = with_row_id(docs.select(F.col(key), F.col(text)))
+    return _repeats(stored_rows(docs.select(F.col(key), F.col(text)), steps), steps, key, text,
+                    min_bytes)
+
+
+def _repeats(docs: DataFrame, steps: Steps, key: str, text: str, min_bytes: int) -> DataFrame:
+    """The result of repeated_passages for stored rows (row_id, key, text)."""
     rows = docs.select("row_id", key)
     chunks = _chunks(docs, text)
     place = F.struct("row_id", "start")
@@ -114,13 +119,16 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
             .select("row_id", key, "passages", size.alias("repeated_bytes")))
 
 
-def remove_repeated_passages(docs: DataFrame, *, text: str = "text", **options) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
+                             min_bytes: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut out of the texts; a document of which only white
     space is left goes. Other columns stay as they are. Options: see repeated_passages."""
-    found = repeated_passages(docs, text=text, **options).select(
-        F.col("row_id").alias("__row"), F.col("passages").alias("__cut"))
+    steps = Steps(docs.sparkSession, "passages")
+    stored = stored_rows(docs, steps, "__row")
+    found = _repeats(stored.select(F.col("__row").alias("row_id"), key, text), steps, key, text,
+                     min_bytes).select(F.col("row_id").alias("__row"), F.col("passages").alias("__cut"))
     names = docs.columns
-    joined = with_row_id(docs, "__row").join(found, "__row", "left").drop("__row")
+    joined = stored.join(found, "__row", "left").drop("__row")
     schema = T.StructType([docs.schema[c] for c in names])
 
     def cut(batches):

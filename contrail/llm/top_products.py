@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.near_duplicates import with_row_id
+from contrail.llm.near_duplicates import stored_rows
 from contrail.operators.graph import Steps
 
 BUCKET = 2048
@@ -144,16 +144,15 @@ def top_products(table: DataFrame, queries: Column, *, k: int = 20, key: str = "
     are candidates, also those that repeat the query's key or vector; equal scores rank by key,
     nulls last. Vectors that are null or hold a null, NaN or infinity take no part, and vectors
     of different sizes never meet. With fewer than k candidates a query gets them all. Every
-    query meets every bucket it can't rule out, so work grows with queries times rows. ``table``
-    must be read from files (see near_duplicates.with_row_id).
+    query meets every bucket it can't rule out, so work grows with queries times rows.
     """
     steps = Steps(table.sparkSession, "top-products")
-    rows = with_row_id(table)
-    vectors = _whole_vectors(rows.select("row_id", key, vector), key, vector, scale)
+    rows = stored_rows(table.select(F.col(key), F.col(vector), queries.alias("__asked")), steps)
+    vectors = _whole_vectors(rows, key, vector, scale)
     buckets = steps.materialize(_buckets(
         vectors.repartitionByRange("dim", F.desc("length"), "row_id")
         .sortWithinPartitions("dim", F.desc("length"), "row_id"), BUCKET))
-    asked = _whole_vectors(rows.filter(queries).select("row_id", key, vector), key, vector, scale)
+    asked = _whole_vectors(rows.filter("__asked"), key, vector, scale)
     asked = _buckets(asked, BUCKET // 4)
     longest = buckets.groupBy("dim").agg(F.max(F.struct("longest", "first")).alias("top"))
     longest = buckets.join(longest.select(F.col("top.first").alias("first")), "first", "left_semi")

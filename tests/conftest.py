@@ -41,6 +41,24 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def changing_splits(spark, monkeypatch):
+    """After each written step, files are split for another number of cores."""
+    from contrail.operators.graph import Steps
+
+    name, save = "spark.sql.files.minPartitionNum", Steps.save
+
+    def save_and_change(self, df, **metrics):
+        out = save(self, df, **metrics)
+        spark.conf.set(name, "64" if spark.conf.get(name, None) == "1" else "1")
+        return out
+
+    monkeypatch.setattr(Steps, "save", save_and_change)
+    spark.conf.set(name, "1")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")

@@ -75,6 +75,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len(rows) - sum(group.count(g) - 1 for g in linked)
 
 
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, changing_splits):
+    rng = random.Random(11)
+    texts = [_sentence(rng, 60 + 5 * i) for i in range(24)]
+    copies = {24: texts[3], 25: texts[17], 26: texts[20]}
+    spark.createDataFrame(list(enumerate(texts)) + list(copies.items()), "doc_id long, text string") \
+        .repartition(6, "doc_id").write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    kept = near_duplicates.drop_near_duplicates(table).collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(24))
+    left = passages.remove_repeated_passages(table).collect()
+    assert sorted(r["text"] for r in left) == sorted(texts)
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(docs):
     rows = sharding.assign_shards(docs, [1.0, 1.0, 2.0, 1.0]).collect()
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == Counter(

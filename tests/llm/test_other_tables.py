@@ -35,6 +35,17 @@ def test_top_products_match_brute_force(spark, tmp_path):
     assert len(found) == len(want)
 
 
+def test_queries_leave_out_only_themselves_when_files_are_split_anew(spark, tmp_path,
+                                                                     changing_splits):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(40)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(6, "vec_id") \
+        .write.parquet(f"{tmp_path}/t")
+    found = top_products.top_products(spark.read.parquet(f"{tmp_path}/t"), F.expr("vec_id >= 0"),
+                                      k=39).collect()
+    assert {(r["query_id"], r["id"]) for r in found} == {
+        (a, b) for a in range(40) for b in range(40) if a != b}
+
+
 def test_urls_follow_listed_rules_and_then_mined_ones(spark, tmp_path):
     urls = ["http://a.example.org/es/x", "https://example.org/en/12?q", "http://EXAMPLE.org/en/2",
             "http://badexample.org/es/", "ftp://x.com/de/9#f", "x.com/de/", None, "", "http://x.org"]
