@@ -16,15 +16,15 @@ BEGIN, END = "<|im_start|>", "<|im_end|>"
 def conversations(turns: DataFrame, *, key: str = "conv_id") -> DataFrame:
     """(key, turns: array of (role, text)) from one row per turn (key, turn, role, text).
 
-    Turns are sorted by number. Of rows that repeat a number, the first by role and text stays.
-    Null texts count as empty and null roles as user; rows with a null key or turn belong to no
-    conversation and are left out.
+    Turns are sorted by number, those without one last, and those of one number by role and text.
+    Of exact copies one stays. Null texts count as empty and null roles as user; rows with a null
+    key belong to no conversation and are left out.
     """
     said = F.struct(F.coalesce("role", F.lit("user")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-    return (turns.filter(F.col(key).isNotNull() & F.col("turn").isNotNull())
-            .groupBy(key, "turn").agg(F.min(said).alias("said"))
-            .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("turn", "said"))).alias("turns"))
+    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", said.alias("said"))
+    return (turns.filter(F.col(key).isNotNull()).select(key, "turn", "role", "text").distinct()
+            .groupBy(key).agg(F.sort_array(F.collect_list(place)).alias("turns"))
             .select(key, F.col("turns.said").alias("turns")))
 
 

@@ -119,3 +119,12 @@ def test_conversations_gather_their_turns(spark):
         rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in got} == {
         1: [("user", "a"), ("assistant", "b")], 2: [("user", "")]}
+
+
+def test_conversations_keep_all_messages_but_exact_copies(spark):
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, "user", "late"),
+            (1, 1, "assistant", None), (1, 1, "assistant", "real"), (2, None, "user", "alone")]
+    got = preferences.conversations(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["conv_id"]: [t["text"] for t in r["turns"]] for r in got} == {
+        1: ["a", "b", "", "real", "late"], 2: ["alone"]}
