@@ -2,9 +2,9 @@
 
 A rolling hash over the last 16 bytes decides where a text is cut, so equal passages are cut
 alike wherever they stand, and words inserted before them move no later cut. Chunks are whole
-words, about four of them. Each distinct chunk belongs to the first document that has it; runs
-of chunks that belong elsewhere are removed when they are long enough to be a passage and no
-mere phrase.
+words, about four of them. What is compared are windows of neighbouring chunks that are long
+enough to be a passage and no mere phrase. Each distinct window belongs to the first place that
+has it and is removed elsewhere.
 """
 
 from __future__ import annotations
@@ -46,8 +46,13 @@ def chunk_starts(group: TextGroup, bits: int = 2) -> np.ndarray:
     return np.union1d(found, bounds[:-1][bounds[:-1] < bounds[1:]])
 
 
-def _chunks(docs: DataFrame, text: str) -> DataFrame:
-    """(row_id, start, length, digest) of every chunk; positions in bytes."""
+def _windows(docs: DataFrame, text: str, min_bytes: int) -> DataFrame:
+    """(row_id, start, length, digest, again) of windows of whole chunks; positions in bytes.
+
+    From each chunk's start and to each chunk's end, the shortest window of at least ``min_bytes``
+    is taken. Those that lie in a run of chunks of that length cover all of it. ``again`` tells
+    whether the window's first place in the same text ends before this one begins.
+    """
 
     def cut(batches):
         for batch in batches:
@@ -56,15 +61,30 @@ def _chunks(docs: DataFrame, text: str) -> DataFrame:
                 starts = chunk_starts(group)
                 ends = np.append(starts[1:], len(group.data)).astype(np.int64)[:len(starts)]
                 of = np.searchsorted(group.bounds, starts, "right") - 1
+                last = np.searchsorted(ends, starts + min_bytes)
+                first = np.searchsorted(starts, ends - min_bytes, "right") - 1
+                onward = np.flatnonzero(starts + min_bytes <= group.bounds[of + 1])
+                back = np.flatnonzero(ends - min_bytes >= group.bounds[of])
+                back = back[last[first[back]] != back]  # the others are there already
+                starts, ends, of = (np.append(starts[onward], starts[first[back]]),
+                                    np.append(ends[last[onward]], ends[back]),
+                                    np.append(of[onward], of[back]))
+                digests = span_hashes(group.data, starts, ends)
+                order = np.lexsort((starts, digests))
+                new = np.ones(len(order), bool)
+                new[1:] = ((digests[order[1:]] != digests[order[:-1]])
+                           | (of[order[1:]] != of[order[:-1]]))
+                again = np.zeros(len(order), bool)
+                again[order] = starts[order] >= ends[order[new]][np.cumsum(new) - 1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[group.first + of]),
                      pa.array((starts - group.bounds[of]).astype(np.int64)),
                      pa.array((ends - starts).astype(np.int32)),
-                     pa.array(span_hashes(group.data, starts, ends).view(np.int64))],
-                    ["row_id", "start", "length", "digest"])
+                     pa.array(digests.view(np.int64)), pa.array(again)],
+                    ["row_id", "start", "length", "digest", "again"])
 
     return docs.select("row_id", text).mapInArrow(
-        cut, "row_id bigint, start bigint, length int, digest bigint")
+        cut, "row_id bigint, start bigint, length int, digest bigint, again boolean")
 
 
 def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -72,10 +92,10 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     """Passages to remove: one row per row of ``docs`` that has any, as
     (row_id, key, passages: array of (start, end) in bytes, repeated_bytes).
 
-    A chunk's first place, in the order of rows and then of positions, is kept. Elsewhere the chunk is a repeat, also within one text.
-    Neighbouring repeats join into one passage, which counts from ``min_bytes`` on. Empty and
-    null texts have no chunks. Equal rows repeat each other, so all but the first are removed
-    whole.
+    A passage is a run of chunks of at least ``min_bytes`` that an earlier place has whole, in the
+    order of rows and then of positions, also within one text if the two don't overlap.
+    Neighbouring and overlapping passages join into one. Shorter texts have none. Equal rows
+    repeat each other, so all but the first are removed whole.
     """
     steps = Steps(docs.sparkSession, "passages")
     return _repeats(stored_rows(docs.select(F.col(key), F.col(text)), steps), steps, key, text,
@@ -85,12 +105,12 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
 def _repeats(docs: DataFrame, steps: Steps, key: str, text: str, min_bytes: int) -> DataFrame:
     """The result of repeated_passages for stored rows (row_id, key, text)."""
     rows = docs.select("row_id", key)
-    chunks = _chunks(docs, text)
-    place = F.struct("row_id", "start")
-    firsts = (chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-              .filter("n > 1").select("digest", "first"))
+    windows = _windows(docs, text, min_bytes)
+    firsts = (windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
+              .filter("n > 1").select("digest", "first_row"))
     firsts = steps.materialize(firsts)
-    repeats = (chunks.join(firsts, "digest").filter(place != F.col("first"))
+    repeats = (windows.join(firsts, "digest")
+               .filter("row_id <> first_row OR again")
                .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "length")))
                                       .alias("at")))
 
@@ -99,14 +119,11 @@ def _repeats(docs: DataFrame, steps: Steps, key: str, text: str, min_bytes: int)
             rows, spans = [], []
             for row, at in zip(batch.column(0).to_pylist(), batch.column(1)):
                 start = at.values.field(0).to_numpy()
-                end = start + at.values.field(1).to_numpy()
-                new = np.append(True, start[1:] != end[:-1])
-                begin, stop = start[new], end[np.append(new[1:], True)]
-                keep = stop - begin >= min_bytes
-                if keep.any():
-                    rows.append(row)
-                    spans.append([{"start": int(a), "end": int(b)}
-                                  for a, b in zip(begin[keep], stop[keep])])
+                end = np.maximum.accumulate(start + at.values.field(1).to_numpy())
+                new = np.append(True, start[1:] > end[:-1])
+                rows.append(row)
+                spans.append([{"start": int(a), "end": int(b)}
+                              for a, b in zip(start[new], end[np.append(new[1:], True)])])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int64()), pa.array(spans, pa.list_(pa.struct(
                     [("start", pa.int64()), ("end", pa.int64())])))], ["row_id", "passages"])

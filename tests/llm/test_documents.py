@@ -117,6 +117,28 @@ def test_repeated_passages_stay_once(docs, texts):
     assert after[len(texts) - 1] == texts[-1] and after[10] == ""
 
 
+def test_common_phrases_alone_are_no_repeated_passage(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["tal", "merova", "sonu", "rik"]) for _ in range(3000))
+             for _ in range(6)]
+    copied = f"{texts[0][:2000]} {texts[5]}"
+    spark.createDataFrame(list(enumerate([*texts[:5], copied])), "doc_id long, text string") \
+        .coalesce(1).write.parquet(f"{tmp_path}/t")
+    (found,) = passages.repeated_passages(spark.read.parquet(f"{tmp_path}/t")).collect()
+    (cut,) = found["passages"]
+    assert found["doc_id"] == 5 and cut["start"] == 0 and 1900 < cut["end"] <= 2010
+
+
+def test_passages_repeated_within_one_text_stay_once(spark, tmp_path):
+    passage, phrase = _sentence(random.Random(9), 60), _sentence(random.Random(8), 12)
+    spark.createDataFrame([(0, f"{passage} {passage} {passage}"), (1, f"{phrase} " * 50)],
+                          "doc_id long, text string").write.parquet(f"{tmp_path}/t")
+    left = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(
+        spark.read.parquet(f"{tmp_path}/t")).collect()}
+    assert left[0].startswith(passage) and len(left[0]) < 1.5 * len(passage)
+    assert 100 <= len(left[1]) < 300
+
+
 def test_quality_counts_match_plain_python(spark, docs):
     def want(text):
         words = (text or "").encode().split()
