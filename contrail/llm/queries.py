@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (licenses, mixing, near_duplicates, passages, quality, sharding, subwords,
-                          top_products, url_rules)
+from contrail.llm import (licenses, mixing, near_duplicates, packing, passages, quality, sharding,
+                          subwords, top_products, url_rules, whitening)
 from contrail.tables import read_table
 
 SHARDS = 40
@@ -101,3 +101,25 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
         .alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the eight main axes of all vectors, one row per axis."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")
+    # A long holds the deviations of about ten million vectors; beyond that the cast fails.
+    return (found.select("vec_id", "n", F.col("deviation").cast("long"), "identity_error", axes)
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation",
+                    "axis.whitened", "axis.explained", "identity_error"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None
+                     ) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4096.
+
+    The tokenizer defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+                                      F.crc32("tokens").alias("ids_crc32")))
