@@ -79,7 +79,13 @@ def test_long_chain_is_one_component_and_fully_reached(spark):
     assert {(r["component"], r["size"]) for r in rows} == {("N000", 150)}
 
 
-def test_pagerank_refuses_a_tolerance_it_cannot_reach(spark):
+def test_pagerank_raises_when_scores_never_settle(spark, monkeypatch):
+    save = graph.Steps.save
+
+    def restless(self, df, **metrics):
+        out, seen = save(self, df, **metrics)
+        return out, seen | ({"change": 1.0} if "change" in seen else {})
+
+    monkeypatch.setattr(graph.Steps, "save", restless)
     with pytest.raises(ArithmeticError):
-        graph.pagerank(_flights(spark, [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")] * 3),
-                       damping=0.5, tol=1e-300)
+        graph.pagerank(_flights(spark, [("A", "B"), ("B", "C"), ("C", "A")]), damping=0.3, tol=0.1)
