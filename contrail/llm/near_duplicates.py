@@ -31,7 +31,8 @@ from contrail.llm.text_arrays import rolling, text_groups, words
 from contrail.operators.graph import Steps, component_labels
 
 CELLS = 1 << 18  # counts kept for the estimates: 2 MB, whatever the corpus
-MOST_SHARED = 8
+MOST_SHARED = 8  # so that shared - 1 fits three bits
+_ROW_BITS = 55  # of a row number, enough for four million files or splits
 PARTS = 64  # of the rows with one set, so that a set that many rows share meets in no task
 
 
@@ -91,7 +92,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
     level = np.floor(16 * np.log2(1.0 + counts)).astype(np.uint64) << np.uint64(48)
     tables = docs.sparkSession.sparkContext.broadcast((level, counts / usual))
     schema = T.StructType([docs.schema["row_id"], docs.schema[key]]).add("size", T.IntegerType()) \
-        .add("shared", T.IntegerType()).add("typical", T.FloatType()) \
+        .add("shared", T.IntegerType()).add("typical", T.IntegerType()) \
         .add("prefix", T.ArrayType(T.LongType())).add("digest", T.BinaryType())
 
     def prefix(batches):
@@ -107,14 +108,14 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
                 part = one[order[:n - need + m]] if n else one
                 size.append(n)
                 shared.append(m)
-                typical.append(cost)
+                typical.append(min(127, int(8 * np.log2(1.0 + cost))))
                 digests.append(blake2b(one.tobytes(), digest_size=16).digest())
                 prefixes.append(part)
                 ends.append(ends[-1] + len(part))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_id"), batch.column(key), pa.array(size, pa.int32()),
-                 pa.array(shared, pa.int32()), pa.array(typical, pa.float32()),
+                 pa.array(shared, pa.int32()), pa.array(typical, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                           pa.array(flat.view(np.int64))),
                  pa.array(digests, pa.binary())],
@@ -137,6 +138,57 @@ def _full_sets(docs: DataFrame, rows: DataFrame, text: str, k: int) -> DataFrame
             .mapInArrow(collect, "row_id bigint, whole array<bigint>"))
 
 
+def _with_partner(batches):
+    """Add the first row of its shingle to each row, of rows sorted by shingle; drop shingles that
+    only one row has. Rows pass one batch at a time, however many share a shingle."""
+    held, first = np.zeros((3, 0), np.int64), None
+    for batch in batches:
+        rows = np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
+        if not rows.size:
+            continue
+        begins = np.append(first is None or rows[0, 0] != first[0], rows[0, 1:] != rows[0, :-1])
+        # Whether a shingle's first row is its only one shows in the next batch.
+        last = rows.shape[1] - int(begins[-1])
+        held, rows, begins = rows[:, last:], rows[:, :last], begins[:last]
+        if not last:
+            continue
+        at = np.maximum.accumulate(np.where(begins, np.arange(last), -1))
+        partner = rows[:, at]
+        if first is not None:
+            partner[:, at < 0] = first[:, None]
+        first = partner[:, -1]
+        found = ~begins | np.append(~begins[1:], False)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c[found]) for c in (*rows, *partner[1:])],
+            ["shingle", "row", "facts", "p_row", "p_facts"])
+
+
+def _shared_shingles(table: DataFrame) -> DataFrame:
+    """Every shingle of a prefix that other prefixes have too: (shingle, row_id, size, shared,
+    place), and as ``p`` the same facts of the most typical row with it.
+
+    Rows cross the network once, as three numbers each: most shingles occur once and go no further.
+    """
+    post = table.select("row_id", "size", "shared", "typical",
+                        F.posexplode("prefix").alias("place", "shingle"))
+    packed = post.select(
+        "shingle", F.expr(f"shiftleft(CAST(typical AS BIGINT), {_ROW_BITS}) | row_id").alias("row"),
+        F.expr("shiftleft(CAST(place AS BIGINT), 33) | shiftleft(CAST(size AS BIGINT), 3)"
+               " | (shared - 1)").alias("facts"))
+
+    def unpacked(row: str, facts: str) -> list[Column]:
+        return [F.expr(f"{row} & {(1 << _ROW_BITS) - 1}L").alias("row_id"),
+                F.expr(f"CAST(shiftright({facts}, 3) & {(1 << 30) - 1}L AS INT)").alias("size"),
+                F.expr(f"CAST({facts} & 7 AS INT) + 1").alias("shared"),
+                F.expr(f"CAST(shiftright({facts}, 33) AS INT)").alias("place")]
+
+    return (packed.repartition("shingle").sortWithinPartitions("shingle", F.desc("row"))
+            .mapInArrow(_with_partner, "shingle bigint, row bigint, facts bigint, p_row bigint, "
+                                       "p_facts bigint")
+            .select("shingle", *unpacked("row", "facts"),
+                    F.struct(*unpacked("p_row", "p_facts")).alias("p")))
+
+
 def _end(row: str, a: str, b: str, percent: int, m: str) -> str:
     """SQL for where the part of ``row``'s order ends in which similar sets share m shingles."""
     return (f"({row}.size - ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0D - 1e-9)"
@@ -191,13 +243,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
             .alias("first")))
     one = steps.materialize(equal.groupBy("digest").agg(F.min("row_id").alias("row_id")))
 
-    post = (table.join(one, "row_id", "left_semi")
-            .select("row_id", "size", "shared", "typical",
-                    F.posexplode("prefix").alias("place", "shingle")))
-    member = F.struct("typical", "row_id", "size", "shared", "place")
-    popular = (post.groupBy("shingle")
-               .agg(F.count(F.lit(1)).alias("n"), F.max(member).alias("p")).filter("n > 1"))
-    post = steps.materialize(post.join(popular.drop("n"), "shingle").drop("typical"))
+    post = steps.materialize(_shared_shingles(table.join(one, "row_id", "left_semi")))
 
     a = post.select("p", F.struct("row_id", "size", "shared", "place").alias("a"))
     first = (a.filter("a.row_id <> p.row_id").filter(_counts_for("a", "p", percent))
