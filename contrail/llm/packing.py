@@ -25,7 +25,7 @@ from contrail.operators.graph import Steps
 
 LANE_ROWS = 1 << 15  # packed together, about one second of work; each lane leaves a few gaps
 BLOCK_ROWS = 1 << 10  # of a lane's longer half, placed in falling order of length
-KNOWN_WORDS = 1_000_000  # that a task remembers, about 200 MB
+KNOWN_WORDS = 2_000_000  # that a Python worker remembers, about 400 MB
 _BREAK = "\0"
 _CONTROLS = re.compile("[\x1c-\x1f]")  # Python counts these as white space, tokenizers don't
 
@@ -48,12 +48,12 @@ class WordTokens(dict):
         return np.array(found.ids, "<u4").tobytes()
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Encode all words of the texts that are not known yet, a hundred at a time."""
+        """Encode all words of the texts that are not known yet, some at a time."""
         if len(self) > KNOWN_WORDS:
             self.clear()
         new = list({word for words in texts for word in words if _BREAK not in word} - self.keys())
-        for i in range(0, len(new), 100):
-            group = new[i:i + 100]
+        for i in range(0, len(new), 24):
+            group = new[i:i + 24]
             ids = self.whole(f" {_BREAK} ".join(group))
             cuts = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.end, "<u4"))
             start = 0
@@ -158,7 +158,7 @@ def pack(rows: DataFrame, *, length: str = "length", size: int = 4096) -> DataFr
     steps = Steps(rows.sparkSession, "packing")
     stored, seen = steps.save(with_row_id(rows.drop("sequence_id", "offset"), "__row"),
                               n=F.count(F.lit(1)), longest=F.max(length),
-                              middle=F.percentile_approx(length, 0.5))
+                              middle=F.percentile_approx(length, 0.5, 100))
     if (seen["longest"] or 0) > size:
         raise ValueError(f"a row of length {seen['longest']} fits no sequence of {size}")
     lanes = -(-seen["n"] // LANE_ROWS) or 1
