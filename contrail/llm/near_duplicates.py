@@ -19,6 +19,7 @@ components are still compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm.text_arrays import rolling, text_groups, words
+from contrail.operators.enrich import small_side
 from contrail.operators.graph import Steps, component_labels
 
 CELLS = 1 << 18  # counts kept for the estimates: 2 MB, whatever the corpus
 MOST_SHARED = 8  # so that shared - 1 fits three bits
 _ROW_BITS = 55  # of a row number, enough for four million files or splits
+GROUP = 4096  # rows compared with one row in one task
 PARTS = 64  # of the rows with one set, so that a set that many rows share meets in no task
 
 
@@ -124,20 +127,6 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
     return docs.select("row_id", key, text).mapInArrow(prefix, schema)
 
 
-def _full_sets(docs: DataFrame, rows: DataFrame, text: str, k: int) -> DataFrame:
-    """The whole shingle sets of the chosen rows."""
-
-    def collect(batches):
-        for batch in batches:
-            for i, one in enumerate(_sets(batch.column(1), k)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1),
-                     pa.array([one.view(np.int64)], pa.list_(pa.int64()))], ["row_id", "whole"])
-
-    return (docs.select("row_id", text).join(rows, "row_id", "left_semi")
-            .mapInArrow(collect, "row_id bigint, whole array<bigint>"))
-
-
 def _with_partner(batches):
     """Add the first row of its shingle to each row, of rows sorted by shingle; drop shingles that
     only one row has. Rows pass one batch at a time, however many share a shingle."""
@@ -203,13 +192,58 @@ def _counts_for(a: str, b: str, percent: int, m: str | None = None) -> Column:
                   f" AND {b}.place < {_end(b, a, b, percent, m)}")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (src, dst) whose whole sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("row_id").alias("src"), F.col("whole").alias("x")), "src")
-            .join(sets.select(F.col("row_id").alias("dst"), F.col("whole").alias("y")), "dst"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (both.select("src", "dst", common.alias("c"), (F.size("x") + F.size("y")).alias("n"))
-            .filter(F.expr(f"100L * c >= {percent}L * (n - c)")).select("src", "dst"))
+def _whole_sets(text: str, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by their whole shingle sets, a few megabytes at a time."""
+    for batch in batches:
+        others, found = batch.drop_columns([text]), []
+        for i, one in enumerate(_sets(batch.column(text), k), 1):
+            found.append(one.tobytes())
+            if i == len(batch) or i % 512 == 0:
+                part = others.slice(i - len(found), len(found))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
+                                                 [*part.schema.names, "whole"])
+                found = []
+
+
+def _compare(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that are similar enough to their group's target, which comes first."""
+    target = np.zeros(0, np.uint64)
+    for batch in batches:
+        src, dst = [], []
+        for to, row, whole in zip(*(batch.column(c).to_pylist() for c in ("dst", "row_id", "whole"))):
+            one = np.frombuffer(whole, np.uint64)
+            if row == to:
+                target = one
+                continue
+            at = np.minimum(np.searchsorted(target, one), len(target) - 1)
+            common = int(np.count_nonzero(target[at] == one))
+            if 100 * common >= percent * (len(one) + len(target) - common):
+                src.append(row)
+                dst.append(to)
+        yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())],
+                                         ["src", "dst"])
+
+
+def _links(docs: DataFrame, pairs: DataFrame, text: str, k: int, percent: int) -> DataFrame:
+    """Those of the pairs (src, dst) whose whole sets are similar enough.
+
+    Each set travels once, to the row that it is compared with. Where many rows are compared with
+    one, they are dealt over groups, and that row's set goes to each group.
+    """
+    many = (pairs.groupBy("dst").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
+            .filter("groups > 1"))
+    pairs = (pairs.join(small_side(many), "dst", "left")
+             .withColumn("groups", F.coalesce("groups", F.lit(1))))
+    asked = pairs.select(F.col("src").alias("row_id"), "dst",
+                         F.pmod(F.xxhash64("src"), "groups").cast("int").alias("part"))
+    targets = pairs.select("dst", "groups").distinct().select(
+        F.col("dst").alias("row_id"), "dst",
+        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+    return (docs.select("row_id", text).join(small_side(asked.unionByName(targets)), "row_id")
+            .mapInArrow(partial(_whole_sets, text, k), "row_id bigint, dst bigint, part int, whole binary")
+            .repartition("dst", "part")
+            .sortWithinPartitions("dst", "part", F.col("row_id") != F.col("dst"))
+            .mapInArrow(partial(_compare, percent), "src bigint, dst bigint"))
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -243,7 +277,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
             .alias("first")))
     one = steps.materialize(equal.groupBy("digest").agg(F.min("row_id").alias("row_id")))
 
-    post = steps.materialize(_shared_shingles(table.join(one, "row_id", "left_semi")))
+    post = steps.materialize(_shared_shingles(table.join(small_side(one), "row_id", "left_semi")))
 
     a = post.select("p", F.struct("row_id", "size", "shared", "place").alias("a"))
     first = (a.filter("a.row_id <> p.row_id").filter(_counts_for("a", "p", percent))
@@ -251,10 +285,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("least(a.shared, p.shared)")).alias("m"))
              .filter("n >= m").select("src", "dst"))
     first = steps.materialize(first)
-    rows = steps.materialize(first.select(F.explode(F.array("src", "dst")).alias("row_id"))
-                             .distinct())
-    sets = steps.materialize(_full_sets(docs, rows, text, words_per_shingle))
-    links = steps.materialize(_links(first, sets, percent))
+    links = steps.materialize(_links(docs, first, text, words_per_shingle, percent))
     labels = steps.materialize(component_labels(links, steps))
 
     apart = (post.drop("p").join(labels.withColumnRenamed("id", "row_id"), "row_id", "left")
@@ -285,11 +316,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
             .filter(f"size(array_intersect({compared.format('x')}, {compared.format('y')})) >= m")
             .select("src", "dst"))
     rest = steps.materialize(rest)
-    rows = rest.select(F.explode(F.array("src", "dst")).alias("row_id")).distinct()
-    missing = steps.materialize(rows.join(sets, "row_id", "left_anti"))
-    sets = sets.unionByName(
-        steps.materialize(_full_sets(docs, missing, text, words_per_shingle)))
-    more = steps.materialize(_links(rest, sets, percent))
+    more = steps.materialize(_links(docs, rest, text, words_per_shingle, percent))
     labels = steps.materialize(component_labels(links.unionByName(more), steps))
 
     comps = (one.join(labels.withColumnRenamed("id", "row_id"), "row_id", "left")
