@@ -5,6 +5,9 @@ Commands:
   enrich FACT LOOKUP OUT [--strategy S] [--how H] enrich a Parquet fact table from a lookup
   flow FLIGHTS_CSV CARRIERS_CSV WORK_DIR           convert, enrich both ways, report, audit
   compare FACT LOOKUP WORK_DIR [--how H]           run both join strategies, time and compare
+  runs FACT LOOKUP WORK_DIR                        run both joins, report speedup and memory saved
+  audit RAW_FLIGHTS RAW_CARRIERS FLIGHTS CARRIERS ENRICHED
+                                                   check tables that exist; changes nothing
   query NAME FOLDER [--rows N]                     show one named query over a folder of tables
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master and settings are the
@@ -34,6 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     cmp_ = sub.add_parser("compare")
     cmp_.add_argument("fact"), cmp_.add_argument("lookup"), cmp_.add_argument("work_dir")
     cmp_.add_argument("--how", default="left", choices=["inner", "left"])
+    r = sub.add_parser("runs")
+    r.add_argument("fact"), r.add_argument("lookup"), r.add_argument("work_dir")
+    a = sub.add_parser("audit")
+    for name in ("raw_flights", "raw_carriers", "flights", "carriers", "enriched"):
+        a.add_argument(name)
     q = sub.add_parser("query")
     q.add_argument("name"), q.add_argument("folder"), q.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
@@ -62,6 +70,15 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "compare":
             jobs.compare_strategies(spark, args.fact, args.lookup, args.work_dir,
                                     how=args.how).show(truncate=False)
+        elif args.command == "runs":
+            jobs.compare_join_runs(spark, args.fact, args.lookup, args.work_dir).show(vertical=True)
+        elif args.command == "audit":
+            found = jobs.audit_existing_tables(spark, jobs.TablePaths(
+                args.raw_flights, args.raw_carriers, args.flights, args.carriers, args.enriched))
+            found.steps.orderBy("step").show()
+            if found.failure:
+                print(f"FAILED: {found.failure}", file=sys.stderr)
+                return 1
         else:
             fn = getattr(queries, args.name, None)
             if fn is None or args.name.startswith("_"):

@@ -29,7 +29,11 @@ CHECK_COLUMNS = [f.name for f in CHECK_SCHEMA.fields]
 
 
 class CheckFailed(RuntimeError):
-    """Raised by ``gate`` when a check row did not pass."""
+    """Raised by ``gate`` when a check row did not pass; ``step`` is its step, if it has one."""
+
+    def __init__(self, message: str, step: int | None = None):
+        super().__init__(message)
+        self.step = step
 
 
 def _row(name: str, subject: str, observed: Column, expected: Column | str,
@@ -240,7 +244,8 @@ def gate(checks: DataFrame) -> list:
     failed = [r for r in rows if not r["passed"]]
     if failed:
         first = failed[0]
-        where = f"step {first['step']}: " if "step" in checks.columns else ""
+        step = first["step"] if "step" in checks.columns else None
+        where = "" if step is None else f"step {step}: "
         raise CheckFailed(f"{where}{first['check_name']} on {first['subject']} "
-                          f"observed {first['observed']}, expected {first['expected']}")
+                          f"observed {first['observed']}, expected {first['expected']}", step)
     return rows

@@ -9,9 +9,10 @@ inside an input path are refused before anything is written.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from contrail.operators.enrich import enrich
 from contrail.operators.profile import RULES, with_rule_failures
 from contrail.operators.report import top_k_report
 from contrail.sources.csv import read_csv_inferred, read_csv_text
-from contrail.sources.eventlog import parse_events, task_events
+from contrail.sources.eventlog import parse_events, read_event_log_files, task_events
+from contrail.sources.folders import path_exists
 from contrail.sources.parquet import (
     check_output_path, check_replaceable, read_parquet, write_overwrite,
     write_partitions_overwrite,
@@ -295,6 +297,31 @@ def convert_enrich_report_audit(spark: SparkSession, flights_csv: str, carriers_
     return FlowResult(report, audit, paths)
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: str):
+    """Write an event log of what runs inside the block into ``folder``, a new one.
+
+    The session's own event log, if it keeps one, is not touched. Read the result with
+    ``contrail.sources.eventlog.read_event_log_files``.
+    """
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
+    hadoop = sc._jsc.hadoopConfiguration()
+    where = jvm.org.apache.hadoop.fs.Path(folder)
+    where.getFileSystem(hadoop).mkdirs(where)
+    conf = sc._jsc.sc().conf().clone().set("spark.eventLog.rolling.enabled", "false")
+    conf = conf.set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        f"events_{sc.applicationId}", jvm.scala.Option.empty(), jvm.java.net.URI(folder), conf, hadoop)
+    listener.start()
+    sc._jsc.sc().addSparkListener(listener)
+    try:
+        yield
+        sc._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        sc._jsc.sc().removeSparkListener(listener)
+        listener.stop()
+
+
 @contextmanager
 def job_group(spark: SparkSession, group: str, description: str | None = None):
     """Tag the jobs run inside the block with ``group`` (such as 'enrich_flights/broadcast'),
@@ -334,3 +361,92 @@ def compare_strategies(spark: SparkSession, fact_path: str, lookup_path: str, wo
     return spark.createDataFrame(
         [r + (bool(same),) for r in rows],
         "workload string, strategy string, seconds double, output_rows bigint, identical boolean")
+
+
+def compare_join_runs(spark: SparkSession, fact_path: str, lookup_path: str, work_dir: str, *,
+                      k: int = 5) -> DataFrame:
+    """Run the broadcast (inner) and the shuffle (left) enrichment, and return what each run cost.
+
+    One row: rows written, seconds from the start of the join to the commit of its output, and
+    average and peak execution memory of the run's tasks, all per strategy; then ``speedup``
+    (shuffle over broadcast seconds, truncated to two places), ``seconds_saved`` and
+    ``memory_saved_gb`` (truncated, null unless positive). Both outputs stay under ``work_dir``,
+    which must be a new folder, with the ``k`` most frequent names of the broadcast output in
+    ``top_carriers``. A run that fails raises and ends the comparison.
+    """
+    base = work_dir.rstrip("/")
+    fact, lookup = read_parquet(spark, fact_path), spark.read.parquet(lookup_path)
+    runs = {}
+    for strategy, how in (("broadcast", "inner"), ("shuffle", "left")):
+        with event_log(spark, f"{base}/events/{strategy}"):
+            started = time.perf_counter()
+            joined = enrich(fact, lookup, FACT_KEY, LOOKUP_KEY, how=how, strategy=strategy,
+                            rename={LOOKUP_LABEL: LABEL})
+            rows = _write_counted(joined, f"{base}/{strategy}", inputs=(fact_path, lookup_path),
+                                  name=strategy)
+            seconds = time.perf_counter() - started
+        events = parse_events(read_event_log_files(spark, f"{base}/events/{strategy}"))
+        memory = task_events(events).agg(F.avg("peak_memory"), F.max("peak_memory")).first()
+        runs[strategy] = (rows, seconds, float(memory[0] or 0), int(memory[1] or 0))
+        log.info("%s join: %d rows in %.1f s, peak task memory %d bytes", strategy, rows, seconds,
+                 runs[strategy][3])
+
+    top = top_k_report(spark.read.parquet(f"{base}/broadcast"), LABEL, k)
+    write_overwrite(top, f"{base}/top_carriers", files=1)
+    for row in spark.read.parquet(f"{base}/top_carriers").orderBy("rank").collect():
+        log.info("%d. %s  %d", row["rank"], row["airline_name"], row["flights"])
+    (b_rows, b_sec, b_avg, b_peak), (s_rows, s_sec, s_avg, s_peak) = runs["broadcast"], runs["shuffle"]
+    saved = s_peak - b_peak
+    row = (b_rows, s_rows, b_sec, s_sec, b_avg, s_avg, b_peak, s_peak,
+           math.floor(100 * (s_sec / b_sec)) / 100, s_sec - b_sec,
+           100 * saved // 1024 ** 3 / 100 if saved > 0 else None)
+    return spark.createDataFrame([row], (
+        "broadcast_rows bigint, shuffle_rows bigint, broadcast_seconds double, shuffle_seconds double, "
+        "broadcast_avg_bytes double, shuffle_avg_bytes double, broadcast_peak_bytes bigint, "
+        "shuffle_peak_bytes bigint, speedup double, seconds_saved double, memory_saved_gb double"))
+
+
+@dataclass(frozen=True)
+class TablePaths:
+    """Where the audited tables lie: both raw CSVs, both converted tables, the enriched one."""
+
+    raw_flights: str
+    raw_carriers: str
+    flights: str
+    carriers: str
+    enriched: str
+
+
+@dataclass(frozen=True)
+class AuditResult:
+    """``steps`` has (step, status) for steps 0 to 7; ``failure`` says what failed first, if any."""
+
+    steps: DataFrame
+    failure: str | None
+
+
+def audit_existing_tables(spark: SparkSession, paths: TablePaths) -> AuditResult:
+    """Audit tables as they are, reading them only.
+
+    Step 0 is that all five paths exist; steps 1 to 7 are those of ``quality_suite``. The first
+    step with a failed check is ``failed``, those before it are ``passed`` and those after it
+    ``skipped``. Line breaks within quotes do not end a row of a raw file.
+    """
+    missing = [p for p in astuple(paths) if not path_exists(spark, p)]
+    failed, failure = None, None
+    if missing:
+        failed, failure = 0, f"step 0: no table at {', '.join(missing)}"
+    else:
+        rows = quality_suite(spark, AuditInputs(
+            raw_fact=read_csv_text(spark, paths.raw_flights, multi_line=True),
+            raw_lookup=read_csv_text(spark, paths.raw_carriers, multi_line=True),
+            fact=spark.read.parquet(paths.flights), lookup=spark.read.parquet(paths.carriers),
+            enriched=spark.read.parquet(paths.enriched)))
+        try:
+            q.gate(rows)
+        except q.CheckFailed as found:
+            failed, failure = found.step, str(found)
+    status = lambda n: "passed" if failed is None or n < failed else \
+        "failed" if n == failed else "skipped"
+    return AuditResult(spark.createDataFrame([(n, status(n)) for n in range(8)],
+                                             "step int, status string"), failure)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import approx, compare, flights as fl, graph, lookups, profile
 from contrail.operators import quality as q
-from contrail.operators import models, planning, routes, runs
+from contrail.operators import connections, models, planning, routes, runs
 from contrail.operators.enrich import enrich
 from contrail.operators.report import (
     distinct_values, label_counts, numbered_preview, top_k_of_counts,
@@ -21,11 +21,11 @@ from contrail.plans import jobs
 from contrail.sources.eventlog import parse_events
 from contrail.sources.parquet import read_parquet, sql_on_path, write_overwrite
 from contrail.streaming import flights as streams
-from contrail.streaming import runs as stream_runs
+from contrail.streaming import runs as stream_runs, upserts
 from contrail.streaming.common import parquet_stream
 from contrail.tables import (
-    AIRPORTS, CARRIERS, EVENT_LOG, FACT_KEY, FLIGHT_COLUMNS, FLIGHTS, LABEL, LOOKUP_KEY,
-    LOOKUP_LABEL, read_table, table_path,
+    AIRPORTS, CARRIERS, EVENT_LOG, FACT_KEY, FLIGHT_COLUMNS, FLIGHTS, LABEL, LEG_REPORTS,
+    LOOKUP_KEY, LOOKUP_LABEL, read_table, table_path,
 )
 from contrail.functions.text import BLANK_SQL, TRUNCATE_SQL
 from contrail.workspace import fresh_dir
@@ -538,6 +538,16 @@ ALL_FLIGHTS_SQL = "SELECT * FROM flight_legs"
 DISTINCT_FLIGHTS_SQL = "SELECT DISTINCT * FROM flight_legs"
 
 
+def run_core_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy each logged run kept its cores, and how many tasks ran at once."""
+    return runs.core_utilisation(_events(spark, folder))
+
+
+def missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled connections per airport and how many of them delays and cancellations broke."""
+    return connections.missed_connections(_flights(spark, folder))
+
+
 # --- streaming ---------------------------------------------------------------------------------
 
 def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -585,6 +595,21 @@ def streaming_unmatched_code_alerts(spark: SparkSession, folder: str) -> DataFra
     return spark.read.parquet(f"{base}/out")
 
 
+def streaming_latest_leg_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest status of every flight leg, kept up to date from a stream of reports."""
+    path, base = table_path(folder, LEG_REPORTS), fresh_dir(spark, "stream-leg-status")
+    schema = spark.read.parquet(path).schema
+    table = upserts.leg_status_table(f"{base}/table", schema)
+    upserts.upsert_stream(parquet_stream(spark, path, schema), table, f"{base}/checkpoint")
+    return upserts.listed_legs(table.read(spark))
+
+
+def compare_join_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Both enrichment joins run and measured: speedup, seconds and peak memory saved."""
+    return jobs.compare_join_runs(spark, table_path(folder, FLIGHTS), table_path(folder, CARRIERS),
+                                  fresh_dir(spark, "join-runs"))
+
+
 def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run job metrics maintained from event-log lines arriving as a stream."""
     path = table_path(folder, EVENT_LOG)

@@ -20,6 +20,7 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("Job ID", T.IntegerType()),
     T.StructField("Stage IDs", T.ArrayType(T.IntegerType())),
     T.StructField("Properties", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("Executor Info", T.StructType([T.StructField("Total Cores", T.IntegerType())])),
     T.StructField("Stage ID", T.IntegerType()),
     T.StructField("Stage Attempt ID", T.IntegerType()),
     T.StructField("Task End Reason", T.StructType([T.StructField("Reason", T.StringType())])),

@@ -8,6 +8,7 @@ FLIGHTS = "flight_legs"
 CARRIERS = "carrier_codes"
 AIRPORTS = "airports"
 EVENT_LOG = "job_event_log"
+LEG_REPORTS = "leg_reports"
 
 # The 29 columns of a flight leg, in the order of the monthly on-time export.
 FLIGHT_COLUMNS = [

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["flight_legs", "carrier_codes", "airports", "job_event_log"]
+TABLES = ["flight_legs", "carrier_codes", "airports", "job_event_log", "leg_reports"]
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp_ntz"}
@@ -38,7 +38,7 @@ def _key(v):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -53,7 +53,7 @@ def _norm(v):
             return v.item()
     except ImportError:
         pass
-    if v is pd.NA or v is pd.NaT:
+    if v is pd.NA:
         return None
     return v
 
