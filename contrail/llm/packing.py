@@ -51,7 +51,7 @@ class WordTokens(dict):
         """Encode all words of the texts that are not known yet, some at a time."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = list({word for words in texts for word in words if _BREAK not in word} - self.keys())
+        new = [word for word in set().union(*texts) if word not in self and _BREAK not in word]
         for i in range(0, len(new), 24):
             group = new[i:i + 24]
             ids = self.whole(f" {_BREAK} ".join(group))
