@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.near_duplicates import with_row_id
+from contrail.operators.enrich import small_side
 from contrail.operators.graph import Steps
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -68,20 +69,18 @@ def url_tokens(host: Column, path: Column) -> Column:
                                      lambda x: ~x.isin("host:", "path:")))
 
 
-def mine_rules(labelled: DataFrame, *, min_support: float = 0.01, min_confidence: float = 0.8,
-               max_tokens: int = 12) -> DataFrame:
+def mine_rules(labelled: DataFrame, *, min_support: float = 0.01, min_confidence: float = 0.8
+               ) -> DataFrame:
     """(anchor, tokens, verdict, confidence, support) from rows of (tokens, verdict).
 
-    ``support`` is a rule's share of the labelled rows. Only a URL's first ``max_tokens`` tokens
-    are mined, so each row supports at most 2**max_tokens combinations and there are never more
-    than 2**max_tokens / min_support rules, however many rows there are.
+    ``support`` is a rule's share of the labelled rows. Tokens below ``min_support`` are left out
+    first; all others are combined, wherever they stand in a URL.
     """
     spark = labelled.sparkSession
     schema = "anchor string, tokens array<string>, verdict string, confidence double, support double"
     if labelled.isEmpty():
         return spark.createDataFrame([], schema)
-    items = labelled.select(F.concat(F.slice("tokens", 1, max_tokens),
-                                     F.array(F.concat(F.lit("="), F.col("verdict")))).alias("items"))
+    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     steps = Steps(spark, "url-rules")
     rules = steps.materialize(
@@ -113,9 +112,8 @@ def judge_urls(pages: DataFrame, *, rules: Sequence[UrlRule] = tuple(RULES), key
     rows = (rows.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
     mined = mine_rules(rows.filter("listed IS NOT NULL").select("tokens", "listed.verdict"), **mining)
-    # mine_rules bounds the number of its rules.
-    index = F.broadcast(mined.select("anchor", F.struct("confidence", "support", "verdict",
-                                                        F.col("tokens").alias("needs")).alias("m")))
+    index = small_side(mined.select("anchor", F.struct("confidence", "support", "verdict",
+                                                       F.col("tokens").alias("needs")).alias("m")))
     open_tokens = F.when(F.col("listed").isNull(), F.col("tokens"))
     met = (rows.withColumn("anchor", F.explode_outer(open_tokens)).join(index, "anchor", "left")
            .withColumn("m", F.when(F.size(F.array_except("m.needs", "tokens")) == 0, F.col("m"))))

@@ -65,6 +65,16 @@ def test_urls_follow_listed_rules_and_then_mined_ones(spark, tmp_path):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_a_late_token_can_decide(spark):
+    rows = []
+    for i in range(200):
+        own = [f"host:h{i}"] + [f"path:w{i}-{n}" for n in range(14)]
+        rows.append((own + ["path:ad" if i % 2 else "path:news"], "block" if i % 2 else "allow"))
+    found = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    assert {(r["anchor"], r["verdict"], r["confidence"]) for r in found.collect()} == {
+        ("path:ad", "block", 1.0), ("path:news", "allow", 1.0)}
+
+
 @pytest.fixture(scope="module")
 def leaves(spark):
     rows = [("a", "x", 100.0), ("a", "y", 10.0), ("b", "x", 1000.0), ("b", "y", 1000.0)]
