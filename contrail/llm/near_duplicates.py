@@ -34,7 +34,8 @@ from contrail.operators.graph import Steps, component_labels
 
 CELLS = 1 << 18  # counts kept for the estimates: 2 MB, whatever the corpus
 MOST_SHARED = 8  # so that shared - 1 fits three bits
-_ROW_BITS = 55  # of a row number, enough for four million files or splits
+# Row numbers travel in 47 bits: up to a million splits of 134 million rows each.
+_ROW, _SPLIT = (1 << 27) - 1, (1 << 20) - 1
 GROUP = 4096  # rows compared with one row in one task
 PARTS = 64  # of the rows with one set, so that a set that many rows share meets in no task
 
@@ -111,7 +112,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
                 part = one[order[:n - need + m]] if n else one
                 size.append(n)
                 shared.append(m)
-                typical.append(min(127, int(8 * np.log2(1.0 + cost))))
+                typical.append(min((1 << 15) - 1, int(1024 * np.log2(1.0 + cost))))
                 digests.append(blake2b(one.tobytes(), digest_size=16).digest())
                 prefixes.append(part)
                 ends.append(ends[-1] + len(part))
@@ -161,12 +162,14 @@ def _shared_shingles(table: DataFrame) -> DataFrame:
     post = table.select("row_id", "size", "shared", "typical",
                         F.posexplode("prefix").alias("place", "shingle"))
     packed = post.select(
-        "shingle", F.expr(f"shiftleft(CAST(typical AS BIGINT), {_ROW_BITS}) | row_id").alias("row"),
+        "shingle", F.expr(f"shiftleft(CAST(typical AS BIGINT), 47) | (row_id & {_ROW}L)"
+                          f" | shiftleft(shiftright(row_id, 33) & {_SPLIT}L, 27)").alias("row"),
         F.expr("shiftleft(CAST(place AS BIGINT), 33) | shiftleft(CAST(size AS BIGINT), 3)"
                " | (shared - 1)").alias("facts"))
 
     def unpacked(row: str, facts: str) -> list[Column]:
-        return [F.expr(f"{row} & {(1 << _ROW_BITS) - 1}L").alias("row_id"),
+        return [F.expr(f"({row} & {_ROW}L) | shiftleft(shiftright({row}, 27) & {_SPLIT}L, 33)")
+                .alias("row_id"),
                 F.expr(f"CAST(shiftright({facts}, 3) & {(1 << 30) - 1}L AS INT)").alias("size"),
                 F.expr(f"CAST({facts} & 7 AS INT) + 1").alias("shared"),
                 F.expr(f"CAST(shiftright({facts}, 33) AS INT)").alias("place")]
@@ -192,41 +195,77 @@ def _counts_for(a: str, b: str, percent: int, m: str | None = None) -> Column:
                   f" AND {b}.place < {_end(b, a, b, percent, m)}")
 
 
-def _whole_sets(text: str, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace texts by their whole shingle sets, a few megabytes at a time."""
+def _histogram(one: np.ndarray) -> np.ndarray:
+    """How many shingles of a set begin with each value of some bits, about three per value."""
+    bits = max(len(one).bit_length() - 2, 0)
+    return np.bincount((one >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int64),
+                       minlength=1 << bits).astype(np.uint32)
+
+
+def _most_common(x: np.ndarray, y: np.ndarray) -> int:
+    """The most shingles that two sets with these histograms can share."""
+    if len(x) < len(y):
+        x, y = y, x
+    return int(np.minimum(x.reshape(len(y), -1).sum(axis=1), y).sum())
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """Shingles that two sorted sets share."""
+    return int(np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y))
+
+
+def _encoded_sets(text: str, k: int, roughly: bool, batches: Iterator[pa.RecordBatch]
+                  ) -> Iterator[pa.RecordBatch]:
+    """Replace texts by their shingle sets or these sets' histograms, some at a time."""
     for batch in batches:
-        others, found = batch.drop_columns([text]), []
+        others, sizes, found = batch.drop_columns([text]), [], []
         for i, one in enumerate(_sets(batch.column(text), k), 1):
-            found.append(one.tobytes())
+            sizes.append(len(one))
+            found.append((_histogram(one) if roughly else one).tobytes())
             if i == len(batch) or i % 512 == 0:
                 part = others.slice(i - len(found), len(found))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
-                                                 [*part.schema.names, "whole"])
-                found = []
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(sizes), pa.array(found, pa.binary())],
+                    [*part.schema.names, "size", "shingles"])
+                sizes, found = [], []
 
 
-def _compare(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(percent: int, roughly: bool, batches: Iterator[pa.RecordBatch]
+             ) -> Iterator[pa.RecordBatch]:
     """Pairs of rows that are similar enough to their group's target, which comes first."""
-    target = np.zeros(0, np.uint64)
+    kind, shared = (np.uint32, _most_common) if roughly else (np.uint64, _common)
+    target, target_size = np.zeros(1, kind), 0
     for batch in batches:
         src, dst = [], []
-        for to, row, whole in zip(*(batch.column(c).to_pylist() for c in ("dst", "row_id", "whole"))):
-            one = np.frombuffer(whole, np.uint64)
+        for to, row, size, data in zip(*(batch.column(c).to_pylist()
+                                         for c in ("dst", "row_id", "size", "shingles"))):
+            one = np.frombuffer(data, kind)
             if row == to:
-                target = one
+                target, target_size = one, size
                 continue
-            at = np.minimum(np.searchsorted(target, one), len(target) - 1)
-            common = int(np.count_nonzero(target[at] == one))
-            if 100 * common >= percent * (len(one) + len(target) - common):
+            common = shared(target, one)
+            if 100 * common >= percent * (size + target_size - common):
                 src.append(row)
                 dst.append(to)
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())],
                                          ["src", "dst"])
 
 
-def _links(docs: DataFrame, pairs: DataFrame, text: str, k: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, steps: Steps, text: str, k: int, percent: int
+           ) -> DataFrame:
     """Those of the pairs (src, dst) whose whole sets are similar enough.
 
+    Histograms, a tenth of the sets' size, rule out most other pairs before whole sets travel.
+    """
+    for roughly in (True, False):
+        pairs = steps.materialize(_similar(docs, pairs, roughly, text, k, percent))
+    return pairs
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, roughly: bool, text: str, k: int, percent: int
+             ) -> DataFrame:
+    """The pairs that are similar enough, or with ``roughly`` may be.
+
     Each set travels once, to the row that it is compared with. Where many rows are compared with
     one, they are dealt over groups, and that row's set goes to each group.
     """
@@ -240,10 +279,11 @@ def _links(docs: DataFrame, pairs: DataFrame, text: str, k: int, percent: int) -
         F.col("dst").alias("row_id"), "dst",
         F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
     return (docs.select("row_id", text).join(small_side(asked.unionByName(targets)), "row_id")
-            .mapInArrow(partial(_whole_sets, text, k), "row_id bigint, dst bigint, part int, whole binary")
+            .mapInArrow(partial(_encoded_sets, text, k, roughly),
+                        "row_id bigint, dst bigint, part int, size bigint, shingles binary")
             .repartition("dst", "part")
             .sortWithinPartitions("dst", "part", F.col("row_id") != F.col("dst"))
-            .mapInArrow(partial(_compare, percent), "src bigint, dst bigint"))
+            .mapInArrow(partial(_compare, percent, roughly), "src bigint, dst bigint"))
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -285,7 +325,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("least(a.shared, p.shared)")).alias("m"))
              .filter("n >= m").select("src", "dst"))
     first = steps.materialize(first)
-    links = steps.materialize(_links(docs, first, text, words_per_shingle, percent))
+    links = _links(docs, first, steps, text, words_per_shingle, percent)
     labels = steps.materialize(component_labels(links, steps))
 
     apart = (post.drop("p").join(labels.withColumnRenamed("id", "row_id"), "row_id", "left")
@@ -316,7 +356,7 @@ def _groups(docs: DataFrame, steps: Steps, key: str, text: str, words_per_shingl
             .filter(f"size(array_intersect({compared.format('x')}, {compared.format('y')})) >= m")
             .select("src", "dst"))
     rest = steps.materialize(rest)
-    more = steps.materialize(_links(docs, rest, text, words_per_shingle, percent))
+    more = _links(docs, rest, steps, text, words_per_shingle, percent)
     labels = steps.materialize(component_labels(links.unionByName(more), steps))
 
     comps = (one.join(labels.withColumnRenamed("id", "row_id"), "row_id", "left")

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -194,3 +195,14 @@ def test_empty_tables_give_empty_results(spark, empty):
                   passages.remove_repeated_passages(empty), quality.judge_quality(empty, trusted),
                   licenses.find_licenses(empty)):
         assert found.count() == 0
+
+
+def test_histograms_never_understate_what_sets_share():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        pool = np.unique(rng.integers(0, 1 << 63, rng.integers(1, 900), dtype=np.uint64) * np.uint64(2))
+        x, y = (np.sort(rng.choice(pool, rng.integers(1, len(pool) + 1), replace=False)) for _ in "xy")
+        common = len(np.intersect1d(x, y))
+        assert near_duplicates._common(x, y) == common
+        assert common <= near_duplicates._most_common(
+            near_duplicates._histogram(x), near_duplicates._histogram(y)) <= min(len(x), len(y))
