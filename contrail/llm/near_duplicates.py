@@ -128,16 +128,19 @@ def _prefixes(docs: DataFrame, key: str, text: str, k: int, percent: int,
     return docs.select("row_id", key, text).mapInArrow(prefix, schema)
 
 
-def _with_partner(batches):
-    """Add the first row of its shingle to each row, of rows sorted by shingle; drop shingles that
-    only one row has. Rows pass one batch at a time, however many share a shingle."""
+WITH_FIRST = "value bigint, row bigint, facts bigint, first_row bigint, first_facts bigint"
+
+
+def with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the first row of its value to each row (value, row, facts), of rows sorted by value;
+    drop values that only one row has. Rows pass one batch at a time, however many share a value."""
     held, first = np.zeros((3, 0), np.int64), None
     for batch in batches:
         rows = np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
         if not rows.size:
             continue
         begins = np.append(first is None or rows[0, 0] != first[0], rows[0, 1:] != rows[0, :-1])
-        # Whether a shingle's first row is its only one shows in the next batch.
+        # Whether a value's first row is its only one shows in the next batch.
         last = rows.shape[1] - int(begins[-1])
         held, rows, begins = rows[:, last:], rows[:, :last], begins[:last]
         if not last:
@@ -150,7 +153,7 @@ def _with_partner(batches):
         found = ~begins | np.append(~begins[1:], False)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c[found]) for c in (*rows, *partner[1:])],
-            ["shingle", "row", "facts", "p_row", "p_facts"])
+            ["value", "row", "facts", "first_row", "first_facts"])
 
 
 def _shared_shingles(table: DataFrame) -> DataFrame:
@@ -175,10 +178,9 @@ def _shared_shingles(table: DataFrame) -> DataFrame:
                 F.expr(f"CAST(shiftright({facts}, 33) AS INT)").alias("place")]
 
     return (packed.repartition("shingle").sortWithinPartitions("shingle", F.desc("row"))
-            .mapInArrow(_with_partner, "shingle bigint, row bigint, facts bigint, p_row bigint, "
-                                       "p_facts bigint")
-            .select("shingle", *unpacked("row", "facts"),
-                    F.struct(*unpacked("p_row", "p_facts")).alias("p")))
+            .mapInArrow(with_first, WITH_FIRST)
+            .select(F.col("value").alias("shingle"), *unpacked("row", "facts"),
+                    F.struct(*unpacked("first_row", "first_facts")).alias("p")))
 
 
 def _end(row: str, a: str, b: str, percent: int, m: str) -> str:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.near_duplicates import stored_rows
+from contrail.llm.near_duplicates import WITH_FIRST, stored_rows, with_first
 from contrail.llm.text_arrays import WHITE_SPACE, TextGroup, byte_codes, span_hashes, text_groups
+from contrail.operators.enrich import small_side
 from contrail.operators.graph import Steps
 
 
@@ -25,8 +26,8 @@ def chunk_starts(group: TextGroup, bits: int = 2) -> np.ndarray:
 
     The gear hash shifts left by one with each byte and adds that byte's code; after 16 bytes a
     code has left its 16-bit state. A chunk begins where a word does if the state before it has
-    its top ``bits`` clear, and never in the first 16 bytes of a text. Scripts without spaces may be cut before any character of three or
-    more bytes, at a quarter of that rate.
+    its top ``bits`` clear, and never in the first 16 bytes of a text. Scripts without spaces may
+    be cut before any character of three or more bytes, at a quarter of that rate.
     """
     data, bounds = group.data, group.bounds
     if not len(data):
@@ -106,13 +107,16 @@ def _repeats(docs: DataFrame, steps: Steps, key: str, text: str, min_bytes: int)
     """The result of repeated_passages for stored rows (row_id, key, text)."""
     rows = docs.select("row_id", key)
     windows = _windows(docs, text, min_bytes)
-    firsts = (windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
-              .filter("n > 1").select("digest", "first_row"))
-    firsts = steps.materialize(firsts)
-    repeats = (windows.join(firsts, "digest")
-               .filter("row_id <> first_row OR again")
-               .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "length")))
-                                      .alias("at")))
+    # Windows cross the network once, in the order of places, so each one's first place comes first.
+    places = windows.select("digest", "row_id", F.expr(
+        "shiftleft(start, 32) | shiftleft(CAST(length AS BIGINT), 1) | CAST(again AS BIGINT)")
+        .alias("facts"))
+    repeats = (places.repartition("digest").sortWithinPartitions("digest", "row_id", "facts")
+               .mapInArrow(with_first, WITH_FIRST).filter("row <> first_row OR facts & 1 = 1")
+               .groupBy(F.col("row").alias("row_id"))
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   F.expr("shiftright(facts, 32)").alias("start"),
+                   F.expr(f"shiftright(facts, 1) & {(1 << 31) - 1}L").alias("length")))).alias("at")))
 
     def join_runs(batches):
         for batch in batches:
@@ -132,7 +136,7 @@ def _repeats(docs: DataFrame, steps: Steps, key: str, text: str, min_bytes: int)
         join_runs, "row_id bigint, passages array<struct<start: bigint, end: bigint>>")
     size = F.aggregate("passages", F.lit(0).cast("long"),
                        lambda s, p: s + p["end"] - p["start"])
-    return (found.join(rows, "row_id")
+    return (rows.join(small_side(steps.materialize(found)), "row_id")
             .select("row_id", key, "passages", size.alias("repeated_bytes")))
 
 
@@ -145,7 +149,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     found = _repeats(stored.select(F.col("__row").alias("row_id"), key, text), steps, key, text,
                      min_bytes).select(F.col("row_id").alias("__row"), F.col("passages").alias("__cut"))
     names = docs.columns
-    joined = stored.join(found, "__row", "left").drop("__row")
+    joined = stored.join(small_side(steps.materialize(found)), "__row", "left").drop("__row")
     schema = T.StructType([docs.schema[c] for c in names])
 
     def cut(batches):
