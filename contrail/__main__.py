@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "convert":
             rows = jobs.convert_csv_to_parquet(spark, args.csv, args.out, args.files,
-                                               multi_line=args.multiline)
+                                               multi_line=args.multiline or None)
             print(f"rows processed: {rows}")
         elif args.command == "enrich":
             report = jobs.enrich_to_parquet(spark, args.fact, args.lookup, args.out,

@@ -42,9 +42,9 @@ def _write_counted(df: DataFrame, path: str, *, files: int | None = None,
 
 
 def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, files: int | None = None,
-                           *, multi_line: bool = False, **read_options) -> int:
+                           *, multi_line: bool | None = None, **read_options) -> int:
     """Read a CSV with a header and inferred types, spread it over ``files`` files and replace
-    ``target``. Returns the number of rows processed.
+    ``target``. Returns the number of rows processed. Line breaks within quotes do not end a row.
 
     ``files`` defaults to twice the session's default parallelism.
     """
@@ -282,7 +282,7 @@ def convert_enrich_report_audit(spark: SparkSession, flights_csv: str, carriers_
         log.info("%d. %s  %d", row["rank"], row["airline_name"], row["flights"])
 
     audit_in = AuditInputs(
-        raw_fact=read_csv_text(spark, flights_csv),
+        raw_fact=read_csv_text(spark, flights_csv, multi_line=None),
         raw_lookup=read_csv_text(spark, carriers_csv, multi_line=True),
         fact=spark.read.parquet(paths["flights"]),
         lookup=spark.read.parquet(paths["carriers"]),
@@ -438,7 +438,7 @@ def audit_existing_tables(spark: SparkSession, paths: TablePaths) -> AuditResult
         failed, failure = 0, f"step 0: no table at {', '.join(missing)}"
     else:
         rows = quality_suite(spark, AuditInputs(
-            raw_fact=read_csv_text(spark, paths.raw_flights, multi_line=True),
+            raw_fact=read_csv_text(spark, paths.raw_flights, multi_line=None),
             raw_lookup=read_csv_text(spark, paths.raw_carriers, multi_line=True),
             fact=spark.read.parquet(paths.flights), lookup=spark.read.parquet(paths.carriers),
             enriched=spark.read.parquet(paths.enriched)))

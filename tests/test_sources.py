@@ -7,11 +7,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators.compare import join_equivalence
 from contrail.operators.enrich import enrich
 from contrail.plans import jobs
 from contrail.sources.csv import inferred_types, read_csv_inferred, read_csv_text, write_csv
+from contrail.sources.csv_records import _lines
 from contrail.sources.parquet import check_output_path, sql_on_path, write_overwrite
 from contrail.tables import FLIGHT_COLUMNS, LABEL
 
@@ -48,6 +50,54 @@ def test_inference_reports_int_bigint_double_string(spark, scratch):
     assert read_csv_inferred(spark, path).first()["a"] == 7
 
 
+@pytest.fixture()
+def tiny_blocks(spark):
+    """Files are cut into blocks of 3000 bytes."""
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_records_over_several_lines_are_read_by_many_tasks(spark, scratch, tiny_blocks):
+    # Made-up rows: breaks in fields, some longer than a block, quotes, commas, repeated rows.
+    rows = [(i, ["plain", 'say "hi"\nand, "bye"', "a\n\n\nb", "x\r\ny", "long\n" * 800 + "end",
+                 None, '"'][i % 7]) for i in range(60)] + [(7, "plain")] * 3
+    df = spark.createDataFrame(rows, "n int, remark string")
+    write_csv(df.coalesce(2), f"{scratch}/records")
+    back = read_csv_inferred(spark, f"{scratch}/records", multi_line=None)
+    assert back.schema.simpleString() == df.schema.simpleString()
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    texts = read_csv_text(spark, f"{scratch}/records", multi_line=None)
+    assert join_equivalence(texts, df.withColumn("n", df["n"].cast("string"))).first()["identical"]
+    assert _lines(spark, f"{scratch}/records").rdd.getNumPartitions() > 5
+
+
+def test_windows_line_ends_do_not_join_values(spark, scratch):
+    with open(f"{scratch}/w.csv", "w", newline="") as fh:
+        fh.write('a,b\r\n1,"x\r\ny"\r\n2,z\r\n')
+    assert [tuple(r) for r in read_csv_inferred(spark, f"{scratch}/w.csv", multi_line=None)
+            .orderBy("a").collect()] == [(1, "x\r\ny"), (2, "z")]
+
+
+def test_a_file_that_ends_within_quotes_is_refused(spark, scratch):
+    with open(f"{scratch}/open.csv", "w") as fh:
+        fh.write('a,b\n1,"x\n2,y\n')
+    with pytest.raises(ValueError, match="ends within quotes"):
+        read_csv_text(spark, f"{scratch}/open.csv", multi_line=None)
+
+
+def test_flights_with_line_breaks_convert_to_one_row_a_record(spark, odd, scratch):
+    flights = (spark.read.parquet(f"{odd}/flight_legs.parquet")
+               .withColumn("TailNum", F.concat("TailNum", F.lit("\nspare"))))
+    write_csv(flights, f"{scratch}/broken")
+    rows = jobs.convert_csv_to_parquet(spark, f"{scratch}/broken", f"{scratch}/out", 4)
+    assert rows == flights.count()
+    assert join_equivalence(flights, spark.read.parquet(f"{scratch}/out")).first()["identical"]
+
+
 def test_flights_csv_round_trip_keeps_types(spark, odd, scratch):
     flights = spark.read.parquet(f"{odd}/flight_legs.parquet")
     write_csv(flights, f"{scratch}/f")
