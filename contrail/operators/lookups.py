@@ -93,7 +93,7 @@ def near_miss_codes(fact: DataFrame, lookup: DataFrame, fact_key: str = "UniqueC
     cleaning rule, since exact matching drops or nulls these flights.
     """
     unmatched = unmatched_codes(fact, lookup, fact_key, key).filter(F.col(fact_key).isNotNull())
-    norm = lambda c: F.upper(F.trim(c))
+    norm = lambda c: F.upper(F.trim(c))
     codes = (lookup.select(F.col(key).alias("match")).filter(F.col("match").isNotNull()).distinct()
              .withColumn("__norm", norm(F.col("match"))))
     return (unmatched.withColumn("__norm", norm(F.col(fact_key)))

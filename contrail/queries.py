@@ -7,17 +7,19 @@ write (enrichment, conversion, cleaning) write under a fresh folder of the sessi
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import approx, compare, flights as fl, graph, lookups, profile
 from contrail.operators import quality as q
-from contrail.operators import connections, models, planning, routes, runs
+from contrail.operators import connections, daily_figures, models, planning, routes, runs
 from contrail.operators.enrich import enrich
 from contrail.operators.report import (
     distinct_values, label_counts, numbered_preview, top_k_of_counts,
 )
-from contrail.plans import jobs
+from contrail.plans import jobs, publish
 from contrail.sources.eventlog import parse_events
 from contrail.sources.parquet import read_parquet, sql_on_path, write_overwrite
 from contrail.streaming import flights as streams
@@ -543,6 +545,27 @@ def run_core_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return runs.core_utilisation(_events(spark, folder))
 
 
+def job_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged runs that were cut off or took much longer than earlier runs of the same job."""
+    return runs.job_run_alerts(_events(spark, folder))
+
+
+def carrier_figures_for_dates(spark: SparkSession, folder: str,
+                              first: datetime.date = datetime.date(2015, 6, 1),
+                              last: datetime.date = datetime.date(2015, 8, 31)) -> DataFrame:
+    """Aircraft and delay percentiles per carrier for a range of dates, from daily summaries."""
+    stored = fresh_dir(spark, "daily-figures")
+    daily_figures.store_daily_figures(_flights(spark, folder), stored)
+    return daily_figures.carrier_figures(spark, stored, first, last)
+
+
+def publish_audited_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights with one airline name each, published after an audit; the rest are quarantined."""
+    table = fresh_dir(spark, "published-flights")
+    publish.publish_flights(_flights_in_place(spark, folder), _carriers(spark, folder), table)
+    return publish.published_flights(spark, table)
+
+
 def missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled connections per airport and how many of them delays and cancellations broke."""
     return connections.missed_connections(_flights(spark, folder))
