@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from contrail.operators.compare import run_metrics, strategy_comparison
+from contrail.operators.compare import join_equivalence, run_metrics, strategy_comparison
 from contrail.operators.runs import incomplete_event_logs, stage_task_skew, task_failures_per_run
 from contrail.sources.eventlog import parse_events, task_events
 
@@ -124,3 +124,18 @@ def test_compressed_rolling_logs_read_directly(spark, tmp_path):
     rows = run_metrics(parse_events(read_event_log_files(spark, str(tmp_path)))).collect()
     assert [(r["app_id"], r["strategy"], r["seconds"], r["peak_bytes"]) for r in rows] == [
         ("app-9", "shuffle", 2.0, 7)]
+
+
+def test_single_differences_are_found_among_many_equal_rows(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 AS n", "if(id % 3 = 0, null, 'x') AS s",
+                                          "if(id % 3 = 0, 'x', null) AS t")
+    assert tuple(join_equivalence(rows, rows.repartition(3)).first()) == (20_000, 20_000, 0, 0, True)
+    more = rows.union(rows.filter("n = 7").limit(1))
+    assert tuple(join_equivalence(rows, more).first()) == (20_000, 20_001, 0, 1, False)
+    swapped = rows.selectExpr("n", "if(n = 7, t, s) AS s", "if(n = 7, s, t) AS t")
+    exact = rows.exceptAll(swapped).count()
+    assert tuple(join_equivalence(rows, swapped).first()) == (20_000, 20_000, exact, exact, exact == 0)
+    for few in (1, 7):
+        assert join_equivalence(rows, more, buckets=few).first()["only_b"] == 1
+    none = rows.limit(0)
+    assert tuple(join_equivalence(none, none).first()) == (0, 0, 0, 0, True)
