@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
+_RESULTS = ("prompt_turns", "prompt", "chosen", "chosen_trained", "rejected", "rejected_trained")
 
 
 def conversations(turns: DataFrame, *, key: str = "conv_id") -> DataFrame:
@@ -29,9 +30,11 @@ def conversations(turns: DataFrame, *, key: str = "conv_id") -> DataFrame:
 
 
 def _rendered(turns: Column) -> Column:
-    """Each turn in its marks; marks within a text are split so that they can't end a turn."""
+    """Each turn in its marks. Marks within a text or role are split so that they can't end a turn,
+    and line breaks within a role become spaces."""
+    split = lambda c: F.replace(c, F.lit("<|im_"), F.lit("<| im_"))
     return F.transform(turns, lambda t: F.concat(
-        F.lit(BEGIN), t["role"], F.lit("\n"), F.replace(t["text"], F.lit("<|im_"), F.lit("<| im_")),
+        F.lit(BEGIN), F.translate(split(t["role"]), "\n", " "), F.lit("\n"), split(t["text"]),
         F.lit(END + "\n")))
 
 
@@ -55,10 +58,11 @@ def format_preferences(pairs: DataFrame, *, chosen: str = "chosen", rejected: st
     Takes arrays of (role, text) and gives ``prompt_turns``, ``prompt``, and for each side its
     completion as text and ``<side>_trained``, the ranges of it that count for the loss. If one
     conversation is the beginning of the other, its completion is empty; with equal ones both
-    are. A null conversation counts as one without turns.
+    are. A null conversation counts as one without turns. Other columns stay, but for those named
+    like a result, which it replaces.
     """
     empty = F.array().cast("array<struct<role:string,text:string>>")
-    own = [c for c in pairs.columns if c not in (chosen, rejected)]
+    own = [c for c in pairs.columns if c not in (chosen, rejected) and c.lower() not in _RESULTS]
     rows = pairs.select(*own, F.coalesce(chosen, empty).alias("__c"),
                         F.coalesce(rejected, empty).alias("__r"))
     shorter = F.least(F.size("__c"), F.size("__r"))
