@@ -24,21 +24,31 @@ def _clock(column: str) -> F.Column:
     return F.when(c.between(0, 2359) & (c % 100 < 60), hhmm_minutes(column))
 
 
-def airport_minutes(flights: DataFrame) -> DataFrame:
-    """Distinct legs counted by (airport, leaves, other, at, real).
+def scheduled_legs(flights: DataFrame) -> DataFrame:
+    """Distinct legs with their scheduled minutes since 1970-01-01 as ``out`` and ``back``, and
+    their delays as ``late_out`` and ``late_in``, null if no number.
 
-    Each leg counts at both ends; ``leaves`` tells which, and ``other`` is the airport at its other
-    end. ``at`` is the scheduled minute since 1970-01-01, ``real`` the minute with the delay added,
-    or null if the delay is no number.
+    A leg arrives on its date, or the day after if its arrival time is the smaller one. Legs
+    without a real date, time or airport are left out.
     """
     day = F.unix_date(flight_date()).cast("bigint") * DAY
     out, back = _clock("CRSDepTime"), _clock("CRSArrTime")
-    legs = (flights.distinct().select(
-        "Origin", "Dest", (day + out).alias("out"),
+    return (flights.distinct().select(
+        "TailNum", "Origin", "Dest", (day + out).alias("out"),
         (day + back + F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), DAY).otherwise(0)).alias("back"),
         measure("ArrDelay").alias("late_in"), measure("DepDelay").alias("late_out"))
         .dropna(subset=["Origin", "Dest", "out", "back"]))
 
+
+def airport_minutes(flights: DataFrame) -> DataFrame:
+    """Distinct legs counted by (airport, leaves, other, at, real).
+
+    Each leg counts at both ends; ``leaves`` tells which, and ``other`` is the airport at its other
+    end. ``at`` is the scheduled minute since 1970-01-01, ``real`` the minute with the delay added,
+    or null if the delay is no number.
+    """
+    legs = scheduled_legs(flights)
+
     def end(leaves: bool, airport: str, other: str, at: str, late: str) -> F.Column:
         return F.struct(F.lit(leaves).alias("leaves"), F.col(airport).alias("airport"),
                         F.col(other).alias("other"), F.col(at).alias("at"),
@@ -96,15 +106,17 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
 
 # --- cross-check SQL (DuckDB) over the view ``flight_legs``: every pair of legs ---
 
-MISSED_CONNECTIONS_BY_AIRPORT_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM flight_legs
+SCHEDULED_LEGS_SQL = f"""d AS (SELECT DISTINCT * FROM flight_legs
            WHERE Origin IS NOT NULL AND Dest IS NOT NULL
              AND CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60
              AND CRSArrTime BETWEEN 0 AND 2359 AND CRSArrTime % 100 < 60),
-t AS (SELECT Origin, Dest, {measure_sql('ArrDelay')} AS late_in, {measure_sql('DepDelay')} AS late_out,
+t AS (SELECT TailNum, Origin, Dest, {measure_sql('ArrDelay')} AS late_in, {measure_sql('DepDelay')} AS late_out,
              ({DATE_SQL} - DATE '1970-01-01') * 1440 + {MINUTES_SQL.format(c='CRSDepTime')} AS dep,
              ({DATE_SQL} - DATE '1970-01-01') * 1440 + {MINUTES_SQL.format(c='CRSArrTime')}
-                 + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arr FROM d),
+                 + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arr FROM d)"""
+
+MISSED_CONNECTIONS_BY_AIRPORT_SQL = f"""
+WITH {SCHEDULED_LEGS_SQL},
 p AS (SELECT a.Dest AS airport,
              coalesce((b.dep + b.late_out) - (a.arr + a.late_in) < 30, true) AS missed
       FROM t a JOIN t b ON a.Dest = b.Origin AND b.Dest <> a.Origin

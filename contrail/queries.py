@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import approx, compare, flights as fl, graph, lookups, profile
 from contrail.operators import quality as q
-from contrail.operators import connections, daily_figures, models, planning, routes, runs
+from contrail.operators import connections, daily_figures, knock_on, models, planning, routes, runs
 from contrail.operators.enrich import enrich
 from contrail.operators.report import (
     distinct_values, label_counts, numbered_preview, top_k_of_counts,
@@ -571,6 +571,11 @@ def missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame
     return connections.missed_connections(_flights(spark, folder))
 
 
+def knock_on_delays_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Late departures per airport, those that a late aircraft brought along, and their chains."""
+    return knock_on.knock_on_delays(_flights(spark, folder))
+
+
 # --- streaming ---------------------------------------------------------------------------------
 
 def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
