@@ -47,7 +47,23 @@ NOTICES = {
         License""",
 }
 
-SHORT, LONG = 2, 4  # words in a run, for phrases and for notices
+#: Lines that name a license with its version. One word tells versions apart, so all must be there.
+REFERENCES = {
+    "apache license version 2.0": "apache-2.0",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu lesser general public license version 2.1": "lgpl-2.1",
+    "gnu lesser general public license version 3": "lgpl-3.0",
+    "gnu affero general public license version 3": "agpl-3.0",
+    "mozilla public license version 2.0": "mpl-2.0",
+    "eclipse public license version 2.0": "epl-2.0",
+    "bsd 2 clause license": "bsd-2-clause",
+    "bsd 3 clause license": "bsd-3-clause",
+} | {f"cc {terms.replace('-', ' ')} {version}": f"cc-{terms}-{version}"
+     for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+     for version in ("2.0", "2.5", "3.0", "4.0")}
+
+SHORT, LONG = 2, 4  # words in a run, for phrases and for longer templates
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -60,19 +76,21 @@ def _runs(texts: pa.Array, k: int) -> list[np.ndarray]:
     return out
 
 
-def template_places(spark: SparkSession, phrases: Mapping[str, str],
-                    notices: Mapping[str, str]) -> DataFrame:
-    """(run, template, label, exact, runs, at): where each run of words stands in a template."""
-    templates = [(SHORT, True, label, text) for text, label in phrases.items()]
-    templates += [(LONG, False, label, text) for label, text in notices.items()]
+def template_places(spark: SparkSession, phrases: Mapping[str, str], references: Mapping[str, str],
+                    notices: Mapping[str, str], min_part: float) -> DataFrame:
+    """(run, template, label, exact, need, runs, at): where each run of words stands in a template,
+    and the part of its runs that a text must have."""
+    templates = [(SHORT, True, 1.0, label, text) for text, label in phrases.items()]
+    templates += [(LONG, False, 1.0, label, text) for text, label in references.items()]
+    templates += [(LONG, False, min_part, label, text) for label, text in notices.items()]
     rows = []
-    for number, (k, exact, label, text) in enumerate(templates):
+    for number, (k, exact, need, label, text) in enumerate(templates):
         runs = _runs(pa.array([text]), k)[0].view(np.int64).tolist()
         if not runs:
             raise ValueError(f"template {text!r} has fewer than {k} words")
-        rows += [(run, number, label, exact, len(runs), i) for i, run in enumerate(runs)]
-    return spark.createDataFrame(
-        rows, "run bigint, template int, label string, exact boolean, runs int, at int")
+        rows += [(run, number, label, exact, need, len(runs), i) for i, run in enumerate(runs)]
+    return spark.createDataFrame(rows, "run bigint, template int, label string, exact boolean,"
+                                       " need double, runs int, at int")
 
 
 def _document_runs(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -99,19 +117,22 @@ def _document_runs(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def find_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                   phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
-                  slack: int = 3, min_part: float = 0.6) -> DataFrame:
+                  references: Mapping[str, str] = REFERENCES, slack: int = 3,
+                  min_part: float = 0.6) -> DataFrame:
     """One row per document: (row_id, key, n_words, places).
 
-    ``places`` holds (start, end, label, exact, part), sorted, for each phrase (exact, part 1)
-    and each notice found; start and end count words from 0, and ``part`` is the share of the
-    notice's word runs that its span has. ``phrases`` map a text to its label, ``notices`` a
-    label to its text. Diagonals up to ``slack`` words apart belong to one span, which counts
-    from ``min_part`` on. Words are runs of ASCII letters and digits and of all characters
-    beyond ASCII; A-Z count as a-z. An empty or null text has no words and no places; equal rows
-    each get their own. ``docs`` must be read from files (see near_duplicates.with_row_id).
+    ``places`` holds (start, end, label, exact, part), sorted, for each phrase (exact, part 1),
+    reference and notice found; start and end count words from 0, and ``part`` is the share of the
+    template's word runs that its span has. ``phrases`` and ``references`` map a text to its label,
+    ``notices`` a label to its text. Diagonals up to ``slack`` words apart belong to one span; a
+    notice counts from ``min_part`` on, a reference if all of it is there. Words are runs of ASCII
+    letters and digits and of all characters beyond ASCII; A-Z count as a-z. An empty or null text
+    has no words and no places; equal rows each get their own. ``docs`` must be read from files (see
+    near_duplicates.with_row_id).
     """
     # The templates are an argument of this job and don't grow with the documents.
-    templates = F.broadcast(template_places(docs.sparkSession, phrases, notices))
+    templates = F.broadcast(template_places(docs.sparkSession, phrases, references, notices,
+                                            min_part))
     rows = _document_runs(with_row_id(docs.select(F.col(key), F.col(text))), key, text)
     short = F.greatest(F.col("n_words") - SHORT + 1, F.lit(0))
     hits = (rows.select("row_id", key, "n_words", F.posexplode_outer("runs").alias("i", "run"))
@@ -119,20 +140,20 @@ def find_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             # A document's first run stays even without a hit and stands for the document.
             .filter("template IS NOT NULL OR i IS NULL OR i = 0")
             .withColumn("i", F.col("i") - F.when(F.col("exact"), 0).otherwise(short)))
-    votes = (hits.groupBy("row_id", key, "n_words", "template", "label", "exact", "runs",
+    votes = (hits.groupBy("row_id", key, "n_words", "template", "label", "exact", "need", "runs",
                           (F.col("i") - F.col("at")).alias("diagonal"))
              .agg(F.count("at").alias("votes"), F.min("i").alias("low"), F.max("i").alias("high")))
     line = Window.partitionBy("row_id", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(line)
     spans = (votes.withColumn("new", F.when(F.col("exact") | (step > slack), 1).otherwise(0))
              .withColumn("span", F.sum("new").over(line))
-             .groupBy("row_id", key, "n_words", "template", "label", "exact", "runs", "span")
+             .groupBy("row_id", key, "n_words", "template", "label", "exact", "need", "runs", "span")
              .agg(F.sum("votes").alias("votes"), F.min("low").alias("start"),
                   F.max("high").alias("high")))
     part = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     width = F.when(F.col("exact"), SHORT).otherwise(LONG)
     whole = F.when(F.col("exact"), part == 1.0).otherwise(
-        (part >= min_part) & (F.col("high") - F.col("start") < 2 * F.col("runs")))
+        (part >= F.col("need")) & (F.col("high") - F.col("start") < 2 * F.col("runs")))
     place = F.struct("start", (F.col("high") + width).alias("end"), "label", "exact",
                      part.alias("part"))
     return (spans.groupBy("row_id", key, "n_words")

@@ -176,10 +176,21 @@ def test_licenses_match_a_plain_search(spark, tmp_path):
     spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/t")
     found = {r["doc_id"]: [(p["start"], p["end"], p["label"]) for p in r["places"]]
              for r in licenses.find_licenses(spark.read.parquet(f"{tmp_path}/t")).collect()}
-    assert found == {0: [(0, 2, "mit")], 1: [(1, 3, "mit"), (3, 5, "cc-by"), (8, 10, "apache")],
+    assert found == {0: [(0, 2, "mit")], 1: [(1, 3, "mit"), (3, 5, "cc-by"), (3, 7, "cc-by-4.0"), (8, 10, "apache")],
                      2: [], 3: [], 4: [], 5: [(1, 23, "bsd")], 6: [(3, 7, "gpl")]}
 
 
+def test_license_versions_are_told_apart(spark, tmp_path):
+    rows = ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0, not CC BY-SA 3.0",
+            "under the GNU General Public License, version 3.", "GNU Lesser General Public License version 3",
+            "Apache License, Version 1.1", "Apache License, Version 2.0", "general public license version 3"]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/t")
+    found = {r["doc_id"]: [p["label"] for p in r["places"] if not p["exact"]]
+             for r in licenses.find_licenses(spark.read.parquet(f"{tmp_path}/t")).collect()}
+    assert found == {0: ["cc-by-nc-4.0"], 1: ["cc-by-4.0", "cc-by-sa-3.0"], 2: ["gpl-3.0"],
+                     3: ["lgpl-3.0"], 4: [], 5: ["apache-2.0"], 6: []}
+
+
 def test_encoding_equals_the_library(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     sp = sentencepiece.SentencePieceProcessor(model_file=model)
