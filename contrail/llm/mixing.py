@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import Steps
 
-PARTS = 4096  # of a leaf's order, to find where its budget ends without sorting the leaf
+PART_BITS = 12  # of the hash that orders a leaf's documents, looked at in one step
 
 
 def share_budget(leaves: DataFrame, levels: Sequence[str], total: float | None,
@@ -61,6 +61,21 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], total: float | None,
     return nodes.select(*names, "supply", "budget")
 
 
+def _budget_end(leaves: DataFrame, drawn: DataFrame, names: Sequence[str], end: str) -> DataFrame:
+    """``leaves`` with the number of the part in which each leaf's budget ends, as ``end``, and the
+    tokens before it. A leaf that ends in none gets a number above all parts."""
+    run = Window.partitionBy(*names).orderBy("__part")
+    found = (drawn.groupBy(*names, "__part", "__rest", "__before").agg(F.sum("__tokens").alias("n"))
+             .withColumn("upto", F.col("__before") + F.sum("n").over(run))
+             .filter(F.col("upto") > F.col("__rest"))
+             .groupBy(*names).agg(F.min(F.struct("__part", (F.col("upto") - F.col("n"))
+                                                 .alias("before"))).alias("found")))
+    return leaves.join(found, names, "left").select(
+        *[c for c in leaves.columns if c != "__before"],
+        F.coalesce("found.__part", F.lit(1 << PART_BITS)).alias(end),
+        F.coalesce("found.before", "__before").alias("__before"))
+
+
 def mix_sources(docs: DataFrame, levels: Sequence[str],
                 weights: Mapping[tuple[str, ...], float], *, total: float | None = None,
                 max_epochs: float = 4, seed: int = 0, key: str = "doc_id", text: str = "text",
@@ -87,24 +102,25 @@ def mix_sources(docs: DataFrame, levels: Sequence[str],
         *names, epochs.cast("int").alias("__epochs"),
         F.greatest(F.col("budget") - epochs * F.col("supply"), F.lit(0.0)).alias("__rest")))
 
+    # Documents are drawn in the order of a hash. Its first bits say in which part of the leaf the
+    # budget ends, the next ones in which part of that part, so only a tiny rest is sorted.
     draw = F.xxhash64(F.lit(seed), "__epochs", key, text)
-    part = F.shiftrightunsigned(draw, 52).cast("int")
-    drawn = sized.join(plan, names).withColumn("__draw", draw).withColumn("__part", part)
-    run = Window.partitionBy(*names).orderBy("__part")
-    ends = (drawn.groupBy(*names, "__part", "__rest").agg(F.sum("__tokens").alias("n"))
-            .withColumn("upto", F.sum("n").over(run)).filter(F.col("upto") > F.col("__rest"))
-            .groupBy(*names).agg(F.min(F.struct("__part", (F.col("upto") - F.col("n"))
-                                                .alias("before"))).alias("end")))
-    ends = steps.materialize(plan.join(ends, names, "left").select(
-        *names, "__epochs", "__rest", F.coalesce("end.__part", F.lit(PARTS)).alias("__end"),
-        F.coalesce("end.before", F.lit(0.0)).alias("__before")))
-
-    drawn = sized.join(ends, names).withColumn("__draw", draw).withColumn("__part", part)
-    copies = F.col("__epochs") + (F.col("__part") < F.col("__end")).cast("int")
+    parts = [F.shiftrightunsigned("__draw", 64 - PART_BITS * i).bitwiseAND((1 << PART_BITS) - 1)
+             .cast("int") for i in (1, 2)]
+    ends, here = plan.withColumn("__before", F.lit(0.0)), F.lit(True)
+    for i, part in enumerate(parts):
+        drawn = sized.join(ends, names).withColumn("__draw", draw).filter(here)
+        ends = steps.materialize(_budget_end(ends, drawn.withColumn("__part", part), names, f"__end{i}"))
+        here = here & (part == F.col(f"__end{i}"))
+
+    drawn = sized.join(ends, names).withColumn("__draw", draw)
+    first, second = parts
+    inside = (first < F.col("__end0")) | ((first == F.col("__end0")) & (second < F.col("__end1")))
+    copies = F.col("__epochs") + inside.cast("int")
     whole = (drawn.filter(copies > 0)
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1))))
     upto = Window.partitionBy(*names).orderBy("__draw").rowsBetween(Window.unboundedPreceding, 0)
-    last = (drawn.filter(F.col("__part") == F.col("__end"))
+    last = (drawn.filter(here)
             .withColumn("__upto", F.col("__before") + F.sum("__tokens").over(upto))
             .filter(F.col("__upto") <= F.col("__rest")).withColumn("epoch", F.col("__epochs")))
     kept = [c for c in docs.columns if c != "epoch"]
