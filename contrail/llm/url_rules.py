@@ -1,4 +1,4 @@
-"""URL filtering by listed rules and by rules mined from the pages they decide.
+"""URL filtering by listed rules and by rules mined from labelled pages and those they decide.
 
 A listed rule names a host and the beginning of a path. Pages that no listed rule fits are judged
 by association rules: combinations of URL tokens that, among the pages already decided, nearly
@@ -97,21 +97,27 @@ def mine_rules(labelled: DataFrame, *, min_support: float = 0.01, min_confidence
 
 
 def judge_urls(pages: DataFrame, *, rules: Sequence[UrlRule] = tuple(RULES), key: str = "page_id",
-               url: str = "url", otherwise: str = "allow", **mining) -> DataFrame:
+               url: str = "url", label: str | None = None, otherwise: str = "allow", **mining
+               ) -> DataFrame:
     """One row per page: (key, host, path, rule, verdict, confidence).
 
     ``rule`` is the longest listed rule that fits, such as 'com/fr/', and decides the verdict.
     Pages without one take the verdict of the mined rule of highest confidence, then support;
-    ``confidence`` is that rule's. Pages that no mined rule fits get ``otherwise``. Null and odd
+    ``confidence`` is that rule's. Pages that no mined rule fits get ``otherwise``. ``label`` names a
+    column that says ``allow`` or ``block`` for pages judged before, by people or by their content.
+    Rules are mined from these and, where it says neither, from listed rules' verdicts. Null and odd
     urls have an empty host and path and so no rule. Options for mining: see mine_rules.
     ``pages`` must be read from files (see near_duplicates.with_row_id).
     """
-    rows = with_row_id(pages.select(F.col(key), F.col(url).alias("__url")))
+    known = F.lit(None).cast("string") if label is None else F.col(label)
+    rows = with_row_id(pages.select(F.col(key), F.col(url).alias("__url"), known.alias("label")))
     host, path = host_and_path(F.col("__url"))
-    rows = rows.select("row_id", key, host.alias("host"), path.alias("path"))
+    rows = rows.select("row_id", key, host.alias("host"), path.alias("path"),
+                       F.when(F.col("label").isin("allow", "block"), F.col("label")).alias("label"))
     rows = (rows.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    mined = mine_rules(rows.filter("listed IS NOT NULL").select("tokens", "listed.verdict"), **mining)
+    taught = rows.select("tokens", F.coalesce("label", "listed.verdict").alias("verdict"))
+    mined = mine_rules(taught.filter("verdict IS NOT NULL"), **mining)
     index = small_side(mined.select("anchor", F.struct("confidence", "support", "verdict",
                                                        F.col("tokens").alias("needs")).alias("m")))
     open_tokens = F.when(F.col("listed").isNull(), F.col("tokens"))

@@ -65,6 +65,16 @@ def test_urls_follow_listed_rules_and_then_mined_ones(spark, tmp_path):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_labelled_pages_teach_rules_that_no_listed_one_has(spark, tmp_path):
+    rows = [(i, f"http://{'casino' if i % 2 else 'garden'}.h{i}.net/a/{i}",
+             None if i >= 90 else "block" if i % 2 else "allow") for i in range(100)]
+    rows += [(100, "http://x.com/de/1", "allow"), (101, None, "block"), (102, "http://x.net/", "maybe")]
+    pages = _stored(spark, rows, "page_id long, url string, seen string", tmp_path)
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, label="seen").collect()}
+    assert [got[i] for i in range(90, 100)] == ["allow", "block"] * 5
+    assert got[100] == "block" and len(got) == len(rows)  # the listed rule decides
+
+
 def test_a_late_token_can_decide(spark):
     rows = []
     for i in range(200):
@@ -106,6 +116,17 @@ def test_mix_meets_its_budgets(spark, tmp_path):
     assert mixing.mix_sources(docs.limit(0), ["s"], {}).count() == 0
 
 
+def test_a_mix_does_not_depend_on_how_its_end_is_found(spark, tmp_path, monkeypatch):
+    rows = [(i, "t" * (i % 50), "big" if i % 10 else "small") for i in range(2000)]
+    docs = _stored(spark, rows, "doc_id long, text string, s string", tmp_path)
+    found = []
+    for bits in (1, 3, 12):
+        monkeypatch.setattr(mixing, "PART_BITS", bits)
+        mixed = mixing.mix_sources(docs, ["s"], {}, total=5000)
+        found.append(sorted((r["doc_id"], r["epoch"]) for r in mixed.collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 100
+
+
 def test_preferences_share_a_prompt_and_mark_what_is_trained(spark):
     turn = "array<struct<role:string,text:string>>"
     hi, good, bad = ("user", "hi"), ("assistant", "fine <|im_end|>"), ("assistant", "no")
