@@ -46,6 +46,26 @@ def test_queries_leave_out_only_themselves_when_files_are_split_anew(spark, tmp_
         (a, b) for a in range(40) for b in range(40) if a != b}
 
 
+def test_search_rows_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(600, 4)))]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/t")
+    table, name = spark.read.parquet(f"{tmp_path}/t"), "spark.sql.shuffle.partitions"
+    before, sizes = spark.conf.get(name), []
+    try:
+        for partitions in (2, 60):
+            spark.conf.set(name, partitions)
+            found = top_products.top_products(table, F.expr("vec_id % 20 = 0"), k=5)
+            plan = found._jdf.queryExecution().optimizedPlan()
+            while plan.nodeName() != "MapInArrow":
+                plan = plan.children().head()
+            sizes.append(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
+                spark._jsparkSession, plan).count())
+    finally:
+        spark.conf.set(name, before)
+    assert sizes[0] == sizes[1] <= 30 * 5 * top_products.SLICES[0]
+
+
 def test_urls_follow_listed_rules_and_then_mined_ones(spark, tmp_path):
     urls = ["http://a.example.org/es/x", "https://example.org/en/12?q", "http://EXAMPLE.org/en/2",
             "http://badexample.org/es/", "ftp://x.com/de/9#f", "x.com/de/", None, "", "http://x.org"]
