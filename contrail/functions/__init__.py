@@ -1,5 +1,6 @@
 """Column expressions shared by the operators."""
 
+from contrail.functions.rows import row_digest
 from contrail.functions.text import (
     flight_date,
     hhmm_minutes,
@@ -18,6 +19,7 @@ __all__ = [
     "is_integer_text",
     "measure",
     "operated",
+    "row_digest",
     "scheduled_departure",
     "truncate_label",
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import flight_date, hhmm_minutes, measure
+from contrail.functions import flight_date, hhmm_minutes, measure, row_digest
 from contrail.functions.text import DATE_SQL, MINUTES_SQL, measure_sql
 from contrail.operators.graph import Steps
 
@@ -29,15 +29,17 @@ def scheduled_legs(flights: DataFrame) -> DataFrame:
     their delays as ``late_out`` and ``late_in``, null if no number.
 
     A leg arrives on its date, or the day after if its arrival time is the smaller one. Legs
-    without a real date, time or airport are left out.
+    without a real date, time or airport are left out. Copies are found by a digest of all columns,
+    so only what is needed later is moved.
     """
+    digest = row_digest(flights.columns)
     day = F.unix_date(flight_date()).cast("bigint") * DAY
     out, back = _clock("CRSDepTime"), _clock("CRSArrTime")
-    return (flights.distinct().select(
+    return (flights.withColumns(digest).select(
         "TailNum", "Origin", "Dest", (day + out).alias("out"),
         (day + back + F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), DAY).otherwise(0)).alias("back"),
-        measure("ArrDelay").alias("late_in"), measure("DepDelay").alias("late_out"))
-        .dropna(subset=["Origin", "Dest", "out", "back"]))
+        measure("ArrDelay").alias("late_in"), measure("DepDelay").alias("late_out"), *digest)
+        .dropna(subset=["Origin", "Dest", "out", "back"]).distinct().drop(*digest))
 
 
 def airport_minutes(flights: DataFrame) -> DataFrame:
