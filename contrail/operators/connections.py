@@ -68,7 +68,6 @@ def _band_pairs(cells: DataFrame, keys: list[str], shortest: int, longest: int)
     Time is cut into slots as long as the band is wide, so each arrival looks into two at most.
     """
     width = longest - shortest + 1
-    cells = cells.groupBy("leaves", *keys, "at", "real").agg(F.sum("n").alias("n"))
     slot = lambda minute: F.floor(minute / width)
     first, last = slot(F.col("at") + shortest), slot(F.col("at") + longest)
     a = cells.filter("NOT leaves").select(
@@ -94,7 +93,8 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
     copies of a leg count once; legs without a real date, time or airport take no part.
     """
     cells = Steps(flights.sparkSession, "connections").materialize(airport_minutes(flights))
-    pairs = _band_pairs(cells, ["airport"], shortest, longest)
+    merged = cells.groupBy("leaves", "airport", "at", "real").agg(F.sum("n").alias("n"))
+    pairs = _band_pairs(merged, ["airport"], shortest, longest)
     back = _band_pairs(cells, ["airport", "other"], shortest, longest)
     total = (pairs.unionByName(back.select("airport", (-F.col("connections")).alias("connections"),
                                            (-F.col("kept")).alias("kept")))
