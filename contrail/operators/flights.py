@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions import flight_date, hhmm_minutes, measure, operated
+from contrail.functions import flight_date, hhmm_minutes, measure, operated, row_digest
 from contrail.functions.text import DATE_SQL, MINUTES_SQL, measure_sql
+from contrail.operators.graph import Steps
 
 ON_TIME_MINUTES = 15
 
@@ -120,7 +121,8 @@ def aircraft_turnaround_gaps(flights: DataFrame, partitions: int | None = None)
     """Scheduled ground time between consecutive legs of one aircraft on one day.
 
     Exact repeated rows count once. Legs are ordered by scheduled departure, then Origin, Dest
-    and flight number, with the remaining columns as a final tie-break so numbering is stable.
+    and flight number, then by the columns up to the scheduled arrival; legs that still tie give the
+    same result in any order. Later columns only tell copies apart, for which a digest stands in.
 
     No (tail, day) group is ever handled by one task as a whole, since junk tail numbers can
     gather many legs: the legs are range-partitioned by their full order, numbered and lagged
@@ -128,22 +130,25 @@ def aircraft_turnaround_gaps(flights: DataFrame, partitions: int | None = None)
     summary (rows and last leg per piece) that carries numbering offsets and the previous leg
     across partition boundaries.
     """
-    cols = flights.columns
-    legs = (flights.filter((F.col("Cancelled") == 0) & F.col("TailNum").isNotNull())
+    digest = row_digest(flights.columns)
+    cols = flights.columns[:flights.columns.index("CRSArrTime") + 1]
+    keys = ["CRSDepTime", "Origin", "Dest", "FlightNum"]
+    cols = keys + [c for c in cols if c not in [*keys, "TailNum"]]
+    legs = (flights.withColumns(digest).filter((F.col("Cancelled") == 0) & F.col("TailNum").isNotNull())
             .withColumn("flight_date", flight_date())
             .filter(F.col("flight_date").isNotNull())
-            .dropDuplicates(cols))
-    keys = ["CRSDepTime", "Origin", "Dest", "FlightNum"]
-    order = [F.asc_nulls_last(c) for c in keys + [c for c in cols if c not in keys]]
+            .select("TailNum", "flight_date", *cols, *digest).distinct().drop(*digest))
+    order = [F.asc_nulls_last(c) for c in cols]
     n = partitions or int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (legs.repartitionByRange(n, F.col("TailNum"), F.col("flight_date"), *order)
               .withColumn("piece", F.spark_partition_id()))
     group = ["TailNum", "flight_date"]
     w = Window.partitionBy("piece", *group).orderBy(*order)
-    local = ranged.select(*group, "piece", "Origin", "Dest", "CRSDepTime", "CRSArrTime",
-                          F.row_number().over(w).alias("pos"),
-                          F.lag("Dest").over(w).alias("prev_dest"),
-                          F.lag("CRSArrTime").over(w).alias("prev_arr"))
+    # Written once: both uses below need the same pieces, and neither sorts the legs again.
+    local = Steps(flights.sparkSession, "turnarounds").materialize(ranged.select(
+        *group, "piece", "Origin", "Dest", "CRSDepTime", "CRSArrTime",
+        F.row_number().over(w).alias("pos"), F.lag("Dest").over(w).alias("prev_dest"),
+        F.lag("CRSArrTime").over(w).alias("prev_arr")))
     pieces = local.groupBy("piece", *group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max_by(F.struct("Dest", "CRSArrTime"), "pos").alias("last"))

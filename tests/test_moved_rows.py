@@ -40,3 +40,9 @@ def test_copies_are_found_without_moving_whole_legs(legs, capsys):
     found = connections.scheduled_legs(legs)
     assert found.count() == 3
     assert not _wide_steps(found, capsys)
+
+
+def test_turnarounds_move_only_what_orders_legs(legs, capsys):
+    found = fl.aircraft_turnaround_gaps(legs)
+    assert sorted(r["leg_no"] for r in found.collect()) == [2, 3]
+    assert not _wide_steps(found, capsys)
