@@ -46,3 +46,9 @@ def test_turnarounds_move_only_what_orders_legs(legs, capsys):
     found = fl.aircraft_turnaround_gaps(legs)
     assert sorted(r["leg_no"] for r in found.collect()) == [2, 3]
     assert not _wide_steps(found, capsys)
+
+
+def test_outputs_are_compared_without_moving_whole_rows(legs, capsys):
+    found = compare.join_equivalence(legs, legs.filter("WeatherDelay IS NULL"))
+    assert tuple(found.first()) == (4, 3, 1, 0, False)
+    assert not _wide_steps(found, capsys)
