@@ -168,8 +168,8 @@ def validate_and_quarantine(spark: SparkSession, flights: DataFrame, carriers: D
 def enrich_by_month(spark: SparkSession, flights: DataFrame, carriers: DataFrame, target: str,
                     inputs: tuple[str, ...] = ()) -> None:
     """Write carrier-enriched flights (left join) partitioned by Year and Month, replacing only
-    the months present in ``flights``."""
-    joined = enrich(flights, carriers, FACT_KEY, LOOKUP_KEY, how="left", strategy="shuffle",
+    the months present in ``flights``. Flights stay where they are read while the lookup is small."""
+    joined = enrich(flights, carriers, FACT_KEY, LOOKUP_KEY, how="left", strategy="broadcast",
                     rename={LOOKUP_LABEL: LABEL})
     write_partitions_overwrite(joined, target, ["Year", "Month"], inputs=inputs)
 

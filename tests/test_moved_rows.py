@@ -52,3 +52,13 @@ def test_outputs_are_compared_without_moving_whole_rows(legs, capsys):
     found = compare.join_equivalence(legs, legs.filter("WeatherDelay IS NULL"))
     assert tuple(found.first()) == (4, 3, 1, 0, False)
     assert not _wide_steps(found, capsys)
+
+
+def test_monthly_tables_leave_flights_where_they_are_read(spark, legs, tmp_path, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(jobs, "write_partitions_overwrite", lambda df, *_, **__: written.append(df))
+    carriers = spark.createDataFrame([("XX", "Example Air")], "Code string, Description string")
+    jobs.enrich_by_month(spark, legs, carriers, f"{tmp_path}/months")
+    capsys.readouterr()
+    written[0].explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
