@@ -90,6 +90,8 @@ class _Cell:
             self.best["score"] = -np.inf
             if self.lengths.max() * lengths.max() < _SINGLE:
                 self.vectors = self.vectors.astype(np.float32)
+        if not len(self.queries):
+            return
         vectors = _matrix(packed, self.dim).astype(self.vectors.dtype)
         longest = lengths.max()
         for first in range(0, len(self.queries), BLOCK // 4):
