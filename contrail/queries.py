@@ -233,7 +233,7 @@ def rewrite_flights_into_files(spark: SparkSession, folder: str, files: int = 8)
     """The flights table rewritten as exactly ``files`` evenly filled Parquet files."""
     target = fresh_dir(spark, "flights-files")
     write_overwrite(_flights(spark, folder), target, files=files,
-                    inputs=(table_path(folder, FLIGHTS),))
+                    inputs=(table_path(folder, FLIGHTS),), as_read=True)
     return spark.read.parquet(target)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from contrail import queries
 from contrail.functions import row_digest
 from contrail.operators import compare, connections, flights as fl
 from contrail.plans import jobs
+from contrail.sources import parquet
 from contrail.tables import FLIGHT_COLUMNS
 
 NUMBERS = ("Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime", "FlightNum",
@@ -62,3 +64,12 @@ def test_monthly_tables_leave_flights_where_they_are_read(spark, legs, tmp_path,
     capsys.readouterr()
     written[0].explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_rewritten_flights_move_in_compressed_blocks(spark, legs, tmp_path, monkeypatch, capsys):
+    moved, spread = [], parquet.spread_evenly
+    monkeypatch.setattr(parquet, "spread_evenly", lambda *a: moved.append(spread(*a)) or moved[-1])
+    legs.write.parquet(f"{tmp_path}/flight_legs.parquet")
+    found = queries.rewrite_flights_into_files(spark, str(tmp_path), 3)
+    assert sorted(map(str, found.collect())) == sorted(map(str, legs.collect()))
+    assert len(moved) == 1 and not _wide_steps(moved[0], capsys)
