@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality as q
+from contrail.operators.copies import with_first_mark
 from contrail.operators.enrich import enrich
 from contrail.operators.profile import RULES, with_rule_failures
 from contrail.operators.report import top_k_report
@@ -100,8 +101,10 @@ def deduplicate_to_parquet(spark: SparkSession, source: str, target: str) -> Ded
     """Write one row per distinct row of ``source`` (all columns equal, null equal to null)."""
     check_output_path(target, (source,))
     src_obs = Observation("read")
-    df = read_parquet(spark, source).observe(src_obs, F.count(F.lit(1)).alias("rows"))
-    written = _write_counted(df.dropDuplicates(), target, inputs=(source,), name="dedup")
+    marked = with_first_mark(spark, read_parquet(spark, source))
+    firsts = (marked.observe(src_obs, F.count(F.lit(1)).alias("rows"))
+              .filter("__is_first").drop("__is_first"))
+    written = _write_counted(firsts, target, inputs=(source,), name="dedup")
     report = DedupReport(int(src_obs.get["rows"]), written)
     log.info("de-duplicated %s: %d rows read, %d removed", source, report.rows_read,
              report.rows_removed)

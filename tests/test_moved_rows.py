@@ -7,6 +7,7 @@ import pytest
 from contrail import queries
 from contrail.functions import row_digest
 from contrail.operators import compare, connections, flights as fl
+from contrail.operators.copies import with_first_mark
 from contrail.plans import jobs
 from contrail.sources import parquet
 from contrail.tables import FLIGHT_COLUMNS
@@ -73,3 +74,18 @@ def test_rewritten_flights_move_in_compressed_blocks(spark, legs, tmp_path, monk
     found = queries.rewrite_flights_into_files(spark, str(tmp_path), 3)
     assert sorted(map(str, found.collect())) == sorted(map(str, legs.collect()))
     assert len(moved) == 1 and not _wide_steps(moved[0], capsys)
+
+
+def test_repeated_rows_are_left_out_where_they_are_read(spark, legs, tmp_path, capsys):
+    legs.write.parquet(f"{tmp_path}/legs")
+    marked = with_first_mark(spark, spark.read.parquet(f"{tmp_path}/legs"))
+    assert marked.filter("__is_first").count() == 3
+    assert not _wide_steps(marked, capsys)
+
+
+def test_repeats_are_found_across_files_and_far_apart(spark, tmp_path):
+    rows = spark.range(0, 140_000, 1, 2).selectExpr("nullif(id % 50000, 7) AS n", "'x' AS text")
+    rows.write.parquet(f"{tmp_path}/rows")
+    report = jobs.deduplicate_to_parquet(spark, f"{tmp_path}/rows", f"{tmp_path}/once")
+    assert (report.rows_read, report.rows_written) == (140_000, 50_000)
+    assert spark.read.parquet(f"{tmp_path}/once").distinct().count() == 50_000
