@@ -10,6 +10,7 @@ from contrail.operators import compare, connections, flights as fl
 from contrail.operators.copies import with_first_mark
 from contrail.plans import jobs
 from contrail.sources import parquet
+from contrail.streaming import flights as streams
 from contrail.tables import FLIGHT_COLUMNS
 
 NUMBERS = ("Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime", "FlightNum",
@@ -89,3 +90,12 @@ def test_repeats_are_found_across_files_and_far_apart(spark, tmp_path):
     report = jobs.deduplicate_to_parquet(spark, f"{tmp_path}/rows", f"{tmp_path}/once")
     assert (report.rows_read, report.rows_written) == (140_000, 50_000)
     assert spark.read.parquet(f"{tmp_path}/once").distinct().count() == 50_000
+
+
+def test_stream_remembers_two_numbers_for_each_row(spark, legs, tmp_path):
+    legs.write.parquet(f"{tmp_path}/legs")
+    arriving = spark.readStream.schema(legs.schema).parquet(f"{tmp_path}/legs")
+    streams.dedup_stream(arriving, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select("key.*")
+    assert [kind for _, kind in state.dtypes] == ["bigint", "bigint"]
