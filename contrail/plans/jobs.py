@@ -23,6 +23,7 @@ from contrail.operators.enrich import enrich
 from contrail.operators.profile import RULES, with_rule_failures
 from contrail.operators.report import top_k_report
 from contrail.sources.csv import read_csv_inferred, read_csv_text
+from contrail.sources.csv_records import has_broken_records
 from contrail.sources.eventlog import parse_events, read_event_log_files, task_events
 from contrail.sources.folders import path_exists
 from contrail.sources.parquet import (
@@ -35,10 +36,11 @@ log = logging.getLogger(__name__)
 
 
 def _write_counted(df: DataFrame, path: str, *, files: int | None = None,
-                   inputs: tuple[str, ...] = (), name: str = "written") -> int:
+                   inputs: tuple[str, ...] = (), name: str = "written",
+                   as_read: bool = False) -> int:
     obs = Observation(name)
     write_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, files=files,
-                    inputs=inputs)
+                    inputs=inputs, as_read=as_read)
     return int(obs.get["rows"])
 
 
@@ -50,8 +52,12 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, files:
     ``files`` defaults to twice the session's default parallelism.
     """
     n = files if files is not None else 2 * spark.sparkContext.defaultParallelism
+    if multi_line is None and not has_broken_records(spark, source):
+        multi_line = False
     df = read_csv_inferred(spark, source, multi_line=multi_line, **read_options)
-    rows = _write_counted(df, target, files=n, inputs=(source,), name="converted")
+    # Records that span lines are put together by a shuffle, so their order may change.
+    rows = _write_counted(df, target, files=n, inputs=(source,), name="converted",
+                          as_read=multi_line is not None)
     log.info("converted %s -> %s: %d rows in %d files", source, target, rows, n)
     return rows
 
@@ -79,7 +85,7 @@ def enrich_to_parquet(spark: SparkSession, fact_path: str, lookup_path: str, out
     lookup = spark.read.parquet(lookup_path)
     rename = rename if rename is not None else {LOOKUP_LABEL: LABEL}
     joined = enrich(fact, lookup, fact_key, lookup_key, how=how, strategy=strategy,
-                    rename=rename)
+                    rename=rename, as_read=True)
     out_rows = _write_counted(joined, output, inputs=(fact_path, lookup_path), name="enriched")
     report = EnrichReport(fact.count(), lookup.count(), out_rows, strategy, how)
     log.info("enriched %s by %s (%s join): %d facts, %d lookup rows, %d output rows",
@@ -384,7 +390,7 @@ def compare_join_runs(spark: SparkSession, fact_path: str, lookup_path: str, wor
         with event_log(spark, f"{base}/events/{strategy}"):
             started = time.perf_counter()
             joined = enrich(fact, lookup, FACT_KEY, LOOKUP_KEY, how=how, strategy=strategy,
-                            rename={LOOKUP_LABEL: LABEL})
+                            rename={LOOKUP_LABEL: LABEL}, as_read=True)
             rows = _write_counted(joined, f"{base}/{strategy}", inputs=(fact_path, lookup_path),
                                   name=strategy)
             seconds = time.perf_counter() - started

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import queries
 from contrail.functions import row_digest
 from contrail.operators import compare, connections, flights as fl
 from contrail.operators.copies import with_first_mark
+from contrail.operators.enrich import enrich
 from contrail.plans import jobs
 from contrail.sources import parquet
+from contrail.sources.csv import write_csv
 from contrail.streaming import flights as streams
 from contrail.tables import FLIGHT_COLUMNS
 
@@ -77,6 +80,57 @@ def test_rewritten_flights_move_in_compressed_blocks(spark, legs, tmp_path, monk
     assert len(moved) == 1 and not _wide_steps(moved[0], capsys)
 
 
+def test_converted_flights_move_in_compressed_blocks(spark, legs, tmp_path, monkeypatch, capsys):
+    moved, spread = [], parquet.spread_evenly
+    monkeypatch.setattr(parquet, "spread_evenly", lambda *a: moved.append(spread(*a)) or moved[-1])
+    legs = legs.fillna("NA")
+    write_csv(legs, f"{tmp_path}/csv")
+    assert jobs.convert_csv_to_parquet(spark, f"{tmp_path}/csv", f"{tmp_path}/legs", 3) == 4
+    found = spark.read.parquet(f"{tmp_path}/legs")
+    assert sorted(map(str, found.collect())) == sorted(map(str, legs.collect()))
+    assert len(moved) == 1 and not _wide_steps(moved[0], capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_shuffled_flights_move_in_compressed_blocks(spark, legs, tmp_path, monkeypatch, capsys, how):
+    code = F.expr("CASE WHEN id % 2 = 0 THEN 'XX' WHEN id % 9 > 0 THEN concat('Y', id % 9) END")
+    (legs.limit(1).crossJoin(spark.range(30_000)).withColumn("UniqueCarrier", code)
+     .withColumn("FlightNum", F.col("id").cast("int")).drop("id").write.parquet(f"{tmp_path}/legs"))
+    names = [("XX", "Example Air"), ("Y1", "One"), ("Y1", "Uno"), ("Y2", None), (None, "No code")]
+    spark.createDataFrame(names, "Code string, Description string").write.parquet(f"{tmp_path}/names")
+    joined = []
+    monkeypatch.setattr(jobs, "enrich", lambda *a, **k: joined.append(enrich(*a, **k)) or joined[-1])
+    for strategy in ("shuffle", "broadcast"):
+        jobs.enrich_to_parquet(spark, f"{tmp_path}/legs", f"{tmp_path}/names", f"{tmp_path}/{strategy}",
+                               how=how, strategy=strategy)
+    found, plain = (spark.read.parquet(f"{tmp_path}/{s}") for s in ("shuffle", "broadcast"))
+    assert found.schema == plain.schema and compare.join_equivalence(found, plain).first()["identical"]
+    assert not _wide_steps(joined[0], capsys)
+
+
+def test_facts_with_many_keys_or_nested_columns_are_joined_row_by_row(spark, tmp_path):
+    lookup = spark.range(0, 900, 2).selectExpr("id AS c", "'even' AS name")
+    for column in ("id % 900 AS k", "id % 9 AS k, array(id) AS more"):
+        fact = spark.range(3000).selectExpr("id", *column.split(", "))
+        found = enrich(fact, lookup, "k", "c", how="left", strategy="shuffle", as_read=True)
+        plain = enrich(fact, lookup, "k", "c", how="left")
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_blocks_keep_every_type(spark):
+    fact = spark.sql("""
+        SELECT * FROM VALUES
+          (date'1582-10-04', timestamp'1600-01-01 00:00:00', 1.50BD, X'00ff', true, 1Y, 2S, float('nan'), -0D),
+          (date'2014-01-02', timestamp'2900-12-31 23:59:59.999999', null, X'', false, null, 3S, 0F, null)
+        AS t(day, at, price, raw, flag, tiny, small, real, wide)""")
+    for key in fact.columns:
+        lookup = fact.select(F.col(key).alias("c"), F.col("at").alias("seen"), F.lit(7).alias("n"))
+        found = enrich(fact, lookup, key, "c", how="left", strategy="shuffle", as_read=True)
+        plain = enrich(fact, lookup, key, "c", how="left")
+        assert found.dtypes == plain.dtypes
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_repeated_rows_are_left_out_where_they_are_read(spark, legs, tmp_path, capsys):
     legs.write.parquet(f"{tmp_path}/legs")
     marked = with_first_mark(spark, spark.read.parquet(f"{tmp_path}/legs"))
